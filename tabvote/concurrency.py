@@ -1,7 +1,8 @@
 """Submit independent Spark jobs side by side, so that one's idle executors serve another."""
 
+import threading
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,15 +25,22 @@ def map_concurrently(
     The threads inherit the caller's job group and tags. The first failure is raised, and items
     that have not started by then never do.
     """
-    pool = ThreadPoolExecutor(parallelism)
-    try:
-        # Wrapped once per item, so that no two threads share one set of local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        for future in as_completed(futures):
-            future.result()
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+    stopped = threading.Event()
+
+    def attempt(item: Item) -> Result | None:
+        try:
+            return None if stopped.is_set() else action(item)
+        except BaseException:
+            stopped.set()
+            raise
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        try:
+            # Wrapped once per item, so that no two threads share one set of local properties.
+            futures = [pool.submit(inheritable_thread_target(spark)(attempt), i) for i in items]
+            return [future.result() for future in futures]
+        finally:
+            stopped.set()
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

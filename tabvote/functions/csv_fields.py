@@ -50,7 +50,15 @@ def parse_field(field: Column, data_type: str) -> Column:
 
 
 def narrowest_type(field: Column) -> Column:
-    """The position in WIDENING_TYPES of the first type that holds the field."""
-    *numeric, _ = WIDENING_TYPES
-    fits = [F.when(parse_field(field, name).isNotNull(), at) for at, name in enumerate(numeric)]
-    return F.coalesce(*fits, F.lit(len(numeric)))
+    """The position in WIDENING_TYPES of the first type that holds the field.
+
+    A number that is too large for any integer type counts as a double, whatever its size.
+    """
+    position = WIDENING_TYPES.index
+    return (
+        F.when(~field.rlike(_DECIMAL), position("string"))
+        .when(field.contains("."), position("double"))
+        .when(field.try_cast("int").isNotNull(), position("int"))
+        .when(field.try_cast("bigint").isNotNull(), position("bigint"))
+        .otherwise(position("double"))
+    )

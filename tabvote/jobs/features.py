@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabvote import presets
-from tabvote.concurrency import map_concurrently
+from tabvote.concurrency import map_concurrently, run_concurrently
+from tabvote.models.storage import save_model
 from tabvote.operators.profile import column_profile
 from tabvote.operators.relational import select_present, stack
 from tabvote.passengers import KEY, LABEL
@@ -15,6 +15,7 @@ from tabvote.sources.files import replace_parquet
 
 FEATURE_COLUMNS = (KEY, LABEL, "pclass", "sex", "accompanied", "title", "embarked", "fare", "age")
 STAGED_COLUMNS = (KEY, LABEL, "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked")
+MAX_ROWS_PER_FILE = 10_000_000
 
 Datasets = Mapping[str, DataFrame]
 
@@ -25,13 +26,22 @@ def extract(fills: PipelineModel, passengers: DataFrame) -> DataFrame:
 
 
 def write_feature_tables(datasets: Datasets, output_path: str) -> dict[str, DataFrame]:
-    """Fit the fills on the dataset 'train', and replace each dataset's table in the folder."""
+    """Fit the fills on the dataset 'train', and replace each dataset's table in the folder.
+
+    The fills are stored beside the tables, so that later arrivals can get the same ones.
+    """
+    spark = datasets["train"].sparkSession
     fills = presets.BATCH_FILLS.fit(datasets["train"])
 
     def write(name: str) -> DataFrame:
         return replace_parquet(extract(fills, datasets[name]), f"{output_path}/{name}")
 
-    return dict(zip(datasets, map_concurrently(datasets["train"].sparkSession, write, datasets)))
+    tables, _ = run_concurrently(
+        spark,
+        lambda: map_concurrently(spark, write, datasets),
+        lambda: save_model(spark, fills, f"{output_path}/fills"),
+    )
+    return dict(zip(datasets, tables))
 
 
 def audit_nulls(datasets: Datasets) -> DataFrame:
@@ -50,9 +60,14 @@ def stage_datasets(
 ) -> DataFrame:
     """Replace one narrow table of all datasets, with a folder per ``dataset``.
 
-    Rebalancing lets Spark split and merge the shuffle's output by size, so that the files come out
-    alike however uneven the inputs are.
+    Each dataset is dealt out evenly over a number of files that follows its size, so the files
+    come out alike however lumpy the inputs or repeated their rows.
     """
-    narrow = {name: select_present(rows, columns) for name, rows in datasets.items()}
-    balanced = stack(narrow, "dataset").hint("rebalance", F.col("dataset"))
-    return replace_parquet(balanced, output_path, partition_by=["dataset"])
+    sizes = {name: rows.count() for name, rows in datasets.items()}
+    n_cores = next(iter(datasets.values())).sparkSession.sparkContext.defaultParallelism
+    rows_per_file = min(MAX_ROWS_PER_FILE, sum(sizes.values()) // n_cores + 1)
+    spread = {
+        name: select_present(rows, columns).repartition(sizes[name] // rows_per_file + 1)
+        for name, rows in datasets.items()
+    }
+    return replace_parquet(stack(spread, "dataset"), output_path, partition_by=["dataset"])

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabvote import presets
 from tabvote.concurrency import map_concurrently
 from tabvote.jobs.service import MODEL_NAME, fit_model
 from tabvote.jobs.uploads import passenger_files
@@ -32,9 +31,7 @@ class UploadService:
     answered once however often runs stop and restart. Models that a stopped run saved are reused.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, classifier: Classifier = presets.SERVICE_CLASSIFIER
-    ):
+    def __init__(self, spark: SparkSession, folder: str, classifier: Classifier | None = None):
         self.spark = spark
         self.folder = folder
         self.classifier = classifier

@@ -25,7 +25,7 @@ WEIGHT = "weight"
 # As many cut candidates per numeric feature as Spark's tree learners use by default.
 N_BINS = 32
 
-_MIN_ROWS_PER_TASK = 1_000
+_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _SHARD_SEED = 23
 

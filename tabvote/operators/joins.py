@@ -11,9 +11,9 @@ from tabvote.session import materialize
 MAX_BROADCAST_ROWS = 100_000
 
 # The probe only chooses which way each key is joined. Every row is joined either way.
-_PROBE_FRACTION = 0.01
-_MIN_HOT_ROWS = 10_000
-_MAX_HOT_KEYS = 1_000
+PROBE_FRACTION = 0.01
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 1_000
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -38,12 +38,12 @@ class Lookup:
         """Find the hot keys, null included. Pass the cheapest table that shows their spread."""
         heaviest = (
             rows.select(F.xxhash64(*keys).alias("key_hash"))
-            .sample(_PROBE_FRACTION, seed=0)
+            .sample(PROBE_FRACTION, seed=0)
             .groupBy("key_hash")
             .count()
-            .where(F.col("count") >= _MIN_HOT_ROWS * _PROBE_FRACTION)
+            .where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION)
             .orderBy(F.desc("count"))
-            .take(_MAX_HOT_KEYS)
+            .take(MAX_HOT_KEYS)
         )
         return cls(tuple(keys), tuple(row.key_hash for row in heaviest))
 
