@@ -1,4 +1,4 @@
-"""The command line. Each command is a function whose parameters after the session are its arguments."""
+"""The command line. A command is a function of the session and of its arguments."""
 
 import argparse
 import inspect
@@ -19,10 +19,10 @@ from tabvote.jobs.serve import UploadService
 from tabvote.jobs.study import study_and_submit
 from tabvote.jobs.submit import train_and_submit
 from tabvote.jobs.tune import tune_member
-from tabvote.jobs.uploads import merge_load
+from tabvote.jobs.uploads import import_records, merge_load
 from tabvote.models.storage import load_model
 from tabvote.passengers import LABELLED, UNLABELLED
-from tabvote.session import build_session
+from tabvote.session import build_session, discarding_work_folders
 from tabvote.sources.files import replace_parquet
 from tabvote.streaming import passengers as passenger_streams
 from tabvote.streaming import scores as score_streams
@@ -76,6 +76,12 @@ def stage(spark: SparkSession, train_csv: str, test_csv: str, output: str) -> No
     stage_datasets(load_train_and_test(spark, train_csv, test_csv), output)
 
 
+def import_uploads(spark: SparkSession, lines: str, output: str) -> None:
+    """Write the uploads' good records as typed rows, and the bad lines with their reason."""
+    records = import_records(spark.read.parquet(lines), f"{output}/quarantine")
+    replace_parquet(records, f"{output}/records")
+
+
 def merge_uploads(spark: SparkSession, requests: str, lines: str, folder: str) -> None:
     """Merge the accepted uploads into the stored passenger table."""
     merge_load(spark.read.parquet(requests), spark.read.parquet(lines), folder)
@@ -114,7 +120,7 @@ def stream_statistics(
 def stream_uploads(
     spark: SparkSession, arrivals: str, lines: str, folder: str, every: str | None = None
 ) -> None:
-    """Judge uploads as their requests arrive, and keep daily totals."""
+    """Validate uploads as their requests arrive, and keep daily totals."""
     stream = read_arrivals(spark, arrivals, upload_streams.REQUEST_SCHEMA)
     upload_streams.start_validating(stream, lines, folder, every).awaitTermination()
 
@@ -175,6 +181,7 @@ COMMANDS = (
     explore,
     features,
     stage,
+    import_uploads,
     merge_uploads,
     answer_uploads,
     stream_predict,
@@ -226,8 +233,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Bad arguments end the program before a session is started."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
+    spark = build_session(f"tabvote {command.__name__}")
     try:
-        command(build_session(f"tabvote {command.__name__}"), **arguments)
+        with discarding_work_folders(spark):
+            command(spark, **arguments)
     except TabvoteError as error:
         print(f"tabvote: {error}", file=sys.stderr)
         return 1

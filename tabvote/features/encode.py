@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 
 from tabvote.features.steps import Learner, Step
 from tabvote.features.summary import Needs, Summary
-from tabvote.functions.categories import array_literal, indicators, slot_of
+from tabvote.functions.categories import array_literal, indicator_digits, indicators, slot_of
 
 FEATURES = "features"
 
@@ -21,9 +21,10 @@ ZERO_TOLERANCE = 1e-9
 
 @dataclass(eq=False)
 class OneHot(Step):
-    """Adds ``<column>_slots``, an array with one indicator per category.
+    """Adds ``<column>_slot``: a block of indicators, held as the position of its 1.
 
-    Null and unseen values set a spare last slot if there is one, and no slot otherwise.
+    Null and unseen values set a spare last slot if there is one, and no slot otherwise. The slots'
+    names are the column's metadata, from which ``Assemble`` and ``block_digits`` spell it out.
     """
 
     categories: dict[str, list]
@@ -34,19 +35,23 @@ class OneHot(Step):
         for column, categories in self.categories.items():
             names = [f"{column}={category}" for category in categories]
             names += [f"{column} other"] if self.spare_slot else []
-            slot = slot_of(F.col(column), array_literal(categories, rows.schema[column].dataType))
-            block = indicators(slot, len(names))
-            blocks.append(block.alias(f"{column}_slots", metadata={"slot_names": names}))
+            slot = slot_of(F.col(column), rows.schema[column].dataType, categories)
+            blocks.append(slot.alias(f"{column}_slot", metadata={"slot_names": names}))
         return rows.select("*", *blocks)
 
 
+def block_digits(rows: DataFrame, block: str) -> Column:
+    """One of the table's indicator blocks as a run of digits, such as '0100'."""
+    return indicator_digits(F.col(block), len(rows.schema[block].metadata["slot_names"]))
+
+
 @dataclass(eq=False)
 class _OneHotEncoder(Learner):
     columns: Sequence[str]
 
     @property
     def new_columns(self) -> list[str]:
-        return [f"{column}_slots" for column in self.columns]
+        return [f"{column}_slot" for column in self.columns]
 
     def needs(self) -> Needs:
         return Needs(groupings=tuple((column,) for column in self.columns))
@@ -137,13 +142,14 @@ class Assemble(Step):
                 blocks.append(F.array(F.col(column).cast("double")))
                 slots.append(("numeric", column))
             else:
-                blocks.append(F.col(column))
+                blocks.append(indicators(F.col(column), len(names)))
                 slots += [("binary", name) for name in names]
         attributes = {}
         for at, (kind, name) in enumerate(slots):
             attributes.setdefault(kind, []).append({"idx": at, "name": name})
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
-        return rows.select("*", array_to_vector(F.concat(*blocks)).alias(FEATURES, metadata=metadata))
+        vector = array_to_vector(F.concat(*blocks))
+        return rows.select("*", vector.alias(FEATURES, metadata=metadata))
 
 
 def vector_slots(rows: DataFrame, kind: str | None = None) -> dict[int, str]:

@@ -1,4 +1,4 @@
-"""Judge ways of filling a column by how close they come to known values they have not seen."""
+"""Rate ways of filling a column by how close they come to known values they have not seen."""
 
 from collections.abc import Mapping
 

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tabvote.errors import InvalidInputError
 from tabvote.features.steps import Learner, Step
 from tabvote.features.summary import Cell, Moments, Needs, Summary
-from tabvote.functions.categories import array_literal, slot_of
+from tabvote.functions.categories import translate
 from tabvote.functions.numbers import total
 
 
@@ -56,17 +55,20 @@ class AdditiveFill(Step):
 
     def estimate(self, rows: DataFrame) -> Column:
         """The value that a null would get, for every row."""
-        terms = [F.lit(self.intercept)]
-        for factor, levels in self.levels.items():
-            slot = slot_of(F.col(factor), array_literal(levels, rows.schema[factor].dataType))
-            terms.append(F.get(array_literal(self.effects[factor], DoubleType()), slot))
-        return total(terms)
+        effects = (
+            translate(F.col(factor), rows.schema[factor].dataType, known, self.effects[factor][-1])
+            for factor, known in self._effects_by_level().items()
+        )
+        return total([F.lit(self.intercept), *effects])
+
+    def _effects_by_level(self) -> dict[str, dict]:
+        return {f: dict(zip(levels, self.effects[f])) for f, levels in self.levels.items()}
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.column, F.coalesce(self.column, self.estimate(rows)))
 
     def summary_after(self, summary: Summary) -> Summary:
-        known = {f: dict(zip(levels, self.effects[f])) for f, levels in self.levels.items()}
+        known = self._effects_by_level()
 
         def value_for(cell: Cell) -> float:
             effects = (known[f].get(cell.values[f], self.effects[f][-1]) for f in known)
@@ -146,7 +148,7 @@ class RegressionImputer(Learner):
         levels = {f: sorted({cell.values[f] for cell in cells} - {None}) for f in self.factors}
         terms = [(factor, level) for factor in self.factors for level in (*levels[factor], None)]
 
-        design = np.array([[cell.values[f] == level for f, level in terms] for cell in cells], float)
+        design = np.array([[c.values[f] == level for f, level in terms] for c in cells], float)
         counts = np.array([cell.moments[self.column].n for cell in cells], float)
         residuals = np.array([cell.moments[self.column].mean - overall.mean for cell in cells])
         shares = counts @ design / overall.n

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tabvote.features.steps import Step, StepReader, StepWriter
-from tabvote.functions.categories import array_literal, slot_of
+from tabvote.functions.categories import slot_of
 from tabvote.operators.joins import Lookup
 from tabvote.operators.ordering import with_row_number
 from tabvote.operators.profile import category_counts
@@ -34,7 +34,7 @@ class FrequencyIndex(Step):
         for column, size in self.sizes.items():
             text = F.col(column).cast("string")
             if column in self.inlined:
-                index = slot_of(text, array_literal(self.inlined[column], StringType()))
+                index = slot_of(text, StringType(), self.inlined[column])
             else:
                 lookup = Lookup.probe(rows.select(text.alias("_category")), ["_category"])
                 numbers = self.numbering.where(F.col("feature") == column).select(
@@ -68,7 +68,8 @@ class FrequencyIndexer(Estimator):
         counts = category_counts(rows, self.columns).where(F.col("category").isNotNull())
         ranked = with_row_number(counts, ["feature"], [F.desc("n"), "category"], "rank")
         numbering = materialize(ranked.drop("n"))
-        sizes = dict.fromkeys(self.columns, 0) | dict(numbering.groupBy("feature").count().collect())
+        sizes = dict.fromkeys(self.columns, 0)
+        sizes.update(numbering.groupBy("feature").count().collect())
         inlined = {column: [] for column, size in sizes.items() if size <= self.max_inlined}
         few = numbering.where(F.col("feature").isin(list(inlined))).collect()
         for row in sorted(few, key=lambda row: row.rank):

@@ -47,12 +47,13 @@ class AffineFill(Step):
     weights: dict[str, list[list[float]]]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        inputs = [*_zero_filled(self.targets + self.predictors), F.lit(1.0)]
+        inputs = F.array(*_zero_filled(self.targets + self.predictors), F.lit(1.0))
         pattern = _pattern(self.targets)
         filled = {}
         for target, table in self.weights.items():
             weights = F.get(array_literal(table, ArrayType(DoubleType())), pattern)
-            estimate = total(weights[at] * value for at, value in enumerate(inputs))
+            products = F.zip_with(weights, inputs, lambda weight, value: weight * value)
+            estimate = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
             filled[target] = F.coalesce(F.col(target).cast("double"), estimate)
         return rows.withColumns(filled)
 
@@ -100,7 +101,7 @@ class IterativeImputer(Estimator):
         return AffineFill(list(self.targets), list(self.predictors), weights)
 
     def _pattern_moments(self, rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per pattern, the count, mean and covariance of the zero-filled values and a trailing 1."""
+        """Per pattern: count, mean and covariance of the zero-filled values and a trailing 1."""
         values = _zero_filled([*self.targets, *self.predictors])
         left, right = np.triu_indices(len(values))
         pairs = F.array(*(F.covar_pop(values[i], values[j]) for i, j in zip(left, right)))

@@ -37,7 +37,8 @@ class Recipe(Estimator):
         return [*steps, Assemble(list(self.vector))] if self.vector else steps
 
     def _fit(self, rows: DataFrame) -> PipelineModel:
-        return PipelineModel([*self.derive, *self.learn(summarize(self.inputs(rows), self.needs()))])
+        summary = summarize(self.inputs(rows), self.needs())
+        return PipelineModel([*self.derive, *self.learn(summary)])
 
 
 @dataclass(eq=False)

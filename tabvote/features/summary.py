@@ -204,7 +204,7 @@ def _moments(aggregates: Row, n_rows: int) -> Moments:
 def _find_modes(
     rows: DataFrame, columns: Sequence[str], held_out: Sequence[int | None]
 ) -> dict[int | None, dict[str, object]]:
-    """Modes stay on the cluster until they are decided, as a column may have any number of values."""
+    """Modes are decided on the cluster, because a column may have any number of values."""
     modes = defaultdict(dict)
     if not columns:
         return modes

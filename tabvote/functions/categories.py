@@ -1,25 +1,50 @@
-"""Positions and indicators of values in a short list of known categories."""
+"""Lookups in short constant lists.
+
+Each is a small expression over one constant, however long the list. A chain of conditions would
+grow the generated code past the size that the JVM compiles, and run many times slower.
+"""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType
 
 
-def array_literal(values: Sequence, element_type: DataType) -> Column:
+def array_literal(values: Iterable, element_type: DataType) -> Column:
     """A constant array. Unlike ``lit``, it takes one call into the JVM however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))
 
 
-def slot_of(value: Column, categories: Column) -> Column:
+def translate(
+    value: Column, value_type: DataType, numbers: Mapping, default: int | float
+) -> Column:
+    """The value's number in the mapping, or the default if it is null or not listed."""
+    number_type = DoubleType() if isinstance(default, float) else IntegerType()
+    keys, results = array_literal(numbers, value_type), array_literal(numbers.values(), number_type)
+    return F.coalesce(F.try_element_at(F.map_from_arrays(keys, results), value), F.lit(default))
+
+
+def slot_of(value: Column, value_type: DataType, categories: Sequence) -> Column:
     """The value's position among the categories, from 0; their number if it is null or unseen."""
-    position = F.array_position(categories, value).cast("int")
-    return F.when(position > 0, position - 1).otherwise(F.array_size(categories))
+    positions = {category: at for at, category in enumerate(categories)}
+    return translate(value, value_type, positions, len(categories))
 
 
 def indicators(slot: Column, width: int) -> Column:
     """An array of ``width`` zeros with a 1 at the slot. The slot just past the end sets none."""
-    with_spare = F.array_insert(F.array_repeat(F.lit(0.0), width), slot + 1, F.lit(1.0))
-    return F.slice(with_spare, 1, width)
+    one_amid_zeros = array_literal([0.0] * width + [1.0] + [0.0] * width, DoubleType())
+    return F.slice(one_amid_zeros, width + 1 - slot, width)
+
+
+def indicator_digits(slot: Column, width: int) -> Column:
+    """The same indicators as one run of digits, such as '0100'."""
+    return F.substring(F.lit("0" * width + "1" + "0" * width), width + 1 - slot, width)
+
+
+def nearest(number: Column, points: Sequence[float]) -> Column:
+    """The one of the ascending points that is nearest to the number; the lower one on a tie."""
+    middles = array_literal(((a + b) / 2 for a, b in zip(points, points[1:])), DoubleType())
+    place = F.array_position(F.sort_array(F.array_append(middles, number)), number)
+    return F.element_at(array_literal(points, DoubleType()), place.cast("int"))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 
 def _any_of(tokens: Sequence[str]) -> str:
-    return "|".join(map(re.escape, tokens))
+    # Checking the first character up front spares trying every token at every position.
+    starts = "".join(sorted({re.escape(token[0]) for token in tokens}))
+    return f"(?=[{starts}])(?:{'|'.join(map(re.escape, tokens))})"
 
 
 def contains_any(text: Column, tokens: Sequence[str]) -> Column:
@@ -44,8 +46,3 @@ def rewrite_by_first_rule(text: Column, rules: Mapping[str, Sequence[str]]) -> C
 def first_character(text: Column, if_null: str) -> Column:
     """The first code point as it stands, with a category of its own for missing text."""
     return F.coalesce(F.substring(text, 1, 1), F.lit(if_null))
-
-
-def digits(indicators: Column) -> Column:
-    """An array of 0/1 indicators as one run of digits, such as '0100'."""
-    return F.array_join(indicators.cast("array<int>").cast("array<string>"), "")

@@ -45,16 +45,13 @@ class UploadService:
         return self.spark.read.parquet(*(f"{run.path}/requests" for run in self._runs.current()))
 
     def refusals(self) -> DataFrame:
-        """The refused requests, each with its ``reason``."""
-        status = F.col("status")
-        reason = F.when(status == "rejected", F.col("verdict")).otherwise(status)
-        refused = self.handled().where(status.isin("rejected", "not_trained"))
-        return refused.withColumn("reason", reason)
+        """The refused requests, each with its reason in ``refusal``."""
+        return self.handled().where(F.col("refusal").isNotNull())
 
     def predictions(self, upload_id: int | None = None) -> DataFrame:
-        """All predictions, or one upload's. They are stored in upload order, so lookups skip most."""
+        """All predictions, or one upload's. They lie in upload order, so a lookup skips most."""
         folders = [f"{run.path}/predictions" for run in self._runs.current()]
-        paths = [f"{folder}/{name}" for folder in folders for name in list_folder(self.spark, folder)]
+        paths = [f"{path}/{name}" for path in folders for name in list_folder(self.spark, path)]
         rows = self.spark.read.schema(_PREDICTION_SCHEMA).parquet(*paths)
         return rows if upload_id is None else rows.where(F.col("upload_id") == upload_id)
 

@@ -44,6 +44,10 @@ class Classifier(ABC):
     def fit(self, data: TrainingSet, name: str) -> list[Transformer]:
         """Stages that add ``<name>_score`` and ``<name>_prediction`` to rows with a vector."""
 
+    def test_rows(self, data: TrainingSet) -> DataFrame:
+        """The fewest weighted rows that give this classifier's exact accuracy on the data."""
+        return data.distinct_rows()
+
 
 def _mean_probability(
     name: str, *weighted_models: tuple[ProbabilisticClassificationModel, int]
@@ -94,7 +98,8 @@ class RandomForest(Classifier):
     DEEP_TREES_PER_FIT: ClassVar[int] = 13
 
     def fit(self, data: TrainingSet, name: str) -> list[Transformer]:
-        # Every task of a fit is sent all of its trees so far, so deep ones are grown in groves.
+        # Deep trees cost by the node, not by the row, and few cells make few tasks. So they are
+        # grown side by side in groves, whose tasks track node ids instead of being sent the trees.
         is_deep = self.max_depth > self.MAX_SHALLOW_DEPTH
         n_groves = math.ceil(self.n_trees / self.DEEP_TREES_PER_FIT) if is_deep else 1
         # Spark reads "1" as one feature and "1.0" as all of them.
@@ -107,6 +112,7 @@ class RandomForest(Classifier):
                 numTrees=n_trees,
                 maxDepth=self.max_depth,
                 featureSubsetStrategy=strategy,
+                cacheNodeIds=is_deep,
                 # Spark adds the partition number to the seed, so the groves' seeds lie far apart.
                 seed=self.seed + number * 1_000_003,
                 **_TREE_SETTINGS,
@@ -172,6 +178,9 @@ class PriorBaseline(Classifier):
     def fit(self, data: TrainingSet, name: str) -> list[Transformer]:
         return [RandomDraw(name, data.key, data.positive_rate(), self.seed)]
 
+    def test_rows(self, data: TrainingSet) -> DataFrame:
+        return data.keyed_rows()
+
 
 @dataclass(frozen=True)
 class SparkClassifier(Classifier):

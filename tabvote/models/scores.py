@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +40,8 @@ class ReadScore(Step):
     threshold: float
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        entries = (vector_to_array(column)[1] * weight for column, weight in self.weights.items())
+        # These vectors are always dense, so their entries can be read without a conversion.
+        entries = (F.unwrap_udt(name)["values"][1] * n for name, n in self.weights.items())
         mean = total(entries) / sum(self.weights.values())
         scored = with_outputs(rows, self.name, mean, score_of(self.name) > self.threshold)
         return scored.drop(*self.weights)

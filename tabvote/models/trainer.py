@@ -5,17 +5,16 @@ from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.concurrency import DEFAULT_PARALLELISM, map_concurrently
 from tabvote.errors import InvalidInputError
-from tabvote.features.encode import FEATURES
 from tabvote.features.recipe import Recipe
 from tabvote.features.summary import Summary, summarize_by_fold
 from tabvote.models.classifiers import Classifier
 from tabvote.models.scores import Vote, prediction_of, score_of
-from tabvote.models.training_set import TrainingSet
+from tabvote.models.training_set import TARGET, WEIGHT, TrainingSet
 from tabvote.operators.folds import FOLD, Folds
 from tabvote.operators.metrics import evaluate
 from tabvote.operators.relational import union_all
@@ -43,7 +42,7 @@ class _Split:
 
     steps: list[Transformer]
     training: TrainingSet
-    held_out: DataFrame
+    held_out: TrainingSet
 
 
 class Trainer:
@@ -63,6 +62,8 @@ class Trainer:
         folds: Folds | None = None,
         parallelism: int = DEFAULT_PARALLELISM,
     ):
+        if not recipe.vector:
+            raise ValueError("the recipe must name the columns of its vector")
         self.spark = rows.sparkSession
         self.recipe = recipe
         self.key = key
@@ -74,6 +75,7 @@ class Trainer:
         whole, without = summarize_by_fold(inputs, recipe.needs(), folds.n_folds if folds else 0)
         if not whole.n_rows:
             raise InvalidInputError("there are no rows to train on")
+        self.n_rows = whole.n_rows
         self._whole = self._split(inputs, None, whole)
         self._folds = {fold: self._split(inputs, fold, without[fold]) for fold in without}
 
@@ -91,9 +93,11 @@ class Trainer:
         def try_on_fold(task: tuple[Classifier, int]) -> FoldResult:
             classifier, fold = task
             split = self._folds[fold]
-            scored = PipelineModel(classifier.fit(split.training, "tried")).transform(split.held_out)
-            is_correct = prediction_of("tried") == F.col(self.label)
-            return FoldResult(fold, *scored.agg(F.count("*"), F.count_if(is_correct)).first())
+            model = PipelineModel(classifier.fit(split.training, "tried"))
+            scored = model.transform(classifier.test_rows(split.held_out))
+            is_correct = (prediction_of("tried") == F.col(TARGET)).cast("int")
+            n_correct = scored.agg(F.sum(is_correct * F.col(WEIGHT))).first()[0]
+            return FoldResult(fold, split.held_out.n_rows, int(n_correct))
 
         folds = self._fold_numbers()
         tasks = [(classifier, fold) for classifier in classifiers for fold in folds]
@@ -101,8 +105,9 @@ class Trainer:
         return [[next(results) for _ in folds] for _ in classifiers]
 
     def held_out_scores(self, members: Members, vote: type[Vote] | None = None) -> DataFrame:
-        """(key, label, fold_no, model_name, score, prediction), by models that never saw the row."""
-        splits = [self._folds[fold] for fold in self._fold_numbers()]
+        """(key, label, fold_no, model_name, score, prediction), by models of the other folds."""
+        folds = self._fold_numbers()
+        splits = [self._folds[fold] for fold in folds]
         outputs = [
             F.struct(
                 F.lit(name).alias("model_name"),
@@ -113,9 +118,9 @@ class Trainer:
         ]
         return union_all(
             PipelineModel(stages)
-            .transform(split.held_out)
-            .select(self.key, self.label, FOLD, F.inline(F.array(*outputs)))
-            for split, stages in zip(splits, self._fit_members(splits, members, vote))
+            .transform(split.held_out.with_vectors())
+            .select(self.key, self.label, F.lit(fold).alias(FOLD), F.inline(F.array(*outputs)))
+            for fold, split, stages in zip(folds, splits, self._fit_members(splits, members, vote))
         )
 
     def cross_validate(self, members: Members, vote: type[Vote] | None = None) -> DataFrame:
@@ -129,11 +134,18 @@ class Trainer:
         return list(self._folds)
 
     def _split(self, inputs: DataFrame, fold: int | None, summary: Summary) -> _Split:
-        steps = self.recipe.learn(summary)
-        vectors = PipelineModel(steps).transform(inputs).select(self.key, self.label, FOLD, FEATURES)
+        *steps, assemble = self.recipe.learn(summary)
+        encoded = PipelineModel(steps).transform(inputs)
         is_held_out = F.col(FOLD).eqNullSafe(fold)
-        training = TrainingSet(vectors.where(~is_held_out), self.key, self.label, summary.n_rows)
-        return _Split(steps, training, vectors.where(is_held_out))
+
+        def subset(condition: Column, n_rows: int) -> TrainingSet:
+            return TrainingSet(encoded.where(condition), self.key, self.label, assemble, n_rows)
+
+        return _Split(
+            steps=[*steps, assemble],
+            training=subset(~is_held_out, summary.n_rows),
+            held_out=subset(is_held_out, self.n_rows - summary.n_rows),
+        )
 
     def _fit_members(
         self, splits: Sequence[_Split], members: Members, vote: type[Vote] | None

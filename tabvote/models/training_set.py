@@ -1,4 +1,4 @@
-"""Labelled vectors, and the reduced forms of them that the classifiers train on.
+"""Labelled feature rows, and the reduced forms of them that the classifiers train on.
 
 Spark ML reads its input once per tree level or gradient step, hundreds of times per model. So the
 rows are first aggregated as far as each kind of model allows, and every model of a search reuses
@@ -8,21 +8,21 @@ and spares a lost executor from going back to the source.
 
 import math
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import wraps
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabvote.features.encode import FEATURES, vector_slots
+from tabvote.features.encode import FEATURES, Assemble, vector_slots
+from tabvote.functions.categories import nearest
 from tabvote.functions.numbers import random_bucket
 from tabvote.session import materialize
 
 TARGET = "label"
-WEIGHT = "weight"
+WEIGHT = "_weight"
 
-# As many cut candidates per numeric feature as Spark's tree learners use by default.
+# As many values per numeric feature as Spark's tree learners tell apart by default.
 N_BINS = 32
 
 _MIN_ROWS_PER_TASK = 10_000
@@ -45,37 +45,49 @@ def _computed_once(method: Callable) -> Callable:
 
 
 class TrainingSet:
-    """The ``n_rows`` rows that one model may learn from, with key, label and feature vector."""
+    """The ``n_rows`` rows that one model may learn from, or is tested on.
 
-    def __init__(self, rows: DataFrame, key: str, label: str, n_rows: int):
+    They are shuffled and grouped as the few narrow columns that ``assemble`` reads, and only then
+    widened into vectors.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, label: str, assemble: Assemble, n_rows: int):
         self.spark = rows.sparkSession
         self.key = key
         self.n_rows = n_rows
-        self.width = len(vector_slots(rows))
-        self._numeric_slots = list(vector_slots(rows, "numeric"))
-        self._rows = rows.select(
-            F.col(key).alias("key"),
-            F.col(label).cast("double").alias(TARGET),
-            vector_to_array(FEATURES).alias("slots"),
-        )
+        self._label = label
+        self._assemble = assemble
+        self._rows = rows.select(key, label, *assemble.columns)
+        vectors = self.with_vectors()
+        self.width = len(vector_slots(vectors))
+        self._numeric = list(vector_slots(vectors, "numeric").values())
         self._locks, self._results = {}, {}
 
+    def with_vectors(self) -> DataFrame:
+        """Every row with its key, label and vector, computed as it is read."""
+        return self._assemble.transform(self._rows)
+
     @_computed_once
     def positive_rate(self) -> float:
-        return self._rows.agg(F.avg(TARGET)).first()[0]
+        return self._rows.agg(F.avg(self._label)).first()[0]
 
     @_computed_once
     def all_rows(self) -> DataFrame:
         """Every row, spread evenly over the cores, for learners that take no weights."""
         wanted = max(self.spark.sparkContext.defaultParallelism, self.n_rows // _MAX_ROWS_PER_TASK)
         n_tasks = min(wanted, math.ceil(self.n_rows / _MIN_ROWS_PER_TASK))
-        spread = self._rows.repartition(n_tasks, "key").sortWithinPartitions("key")
-        return _for_learners(spread)
+        spread = self._rows.repartition(n_tasks, self.key)
+        return self._as_vectors(spread.sortWithinPartitions(self.key))
 
     @_computed_once
     def distinct_rows(self) -> DataFrame:
         """Each distinct vector and label, weighted by its count. Any summed loss is unchanged."""
-        return self._weighted(F.col("slots"))
+        return self._weighted(self._rows)
+
+    @_computed_once
+    def keyed_rows(self) -> DataFrame:
+        """Every row with its key and a weight of 1."""
+        return self._as_vectors(self._rows.withColumn(WEIGHT, F.lit(1.0)), WEIGHT, self.key)
 
     @_computed_once
     def cells(self, n_shards: int) -> DataFrame:
@@ -87,39 +99,29 @@ class TrainingSet:
 
         Each cell is split at random into up to ``n_shards`` parts, for a bootstrap to draw from.
         """
-        slots = [f"slots[{at}]" for at in range(self.width)]
-        for at, points in self._quantiles().items():
-            slots[at] = _nearest(slots[at], points)
-        shard = random_bucket(F.col("key"), n_shards, _SHARD_SEED)
-        return self._weighted(F.expr(f"array({', '.join(slots)})"), shard)
+        binned = {name: nearest(F.col(name), points) for name, points in self._quantiles().items()}
+        shard = random_bucket(F.col(self.key), n_shards, _SHARD_SEED)
+        return self._weighted(self._rows.withColumns(binned), shard)
 
     @_computed_once
-    def _quantiles(self) -> dict[int, list[float]]:
-        if not self._numeric_slots:
+    def _quantiles(self) -> dict[str, list[float]]:
+        if not self._numeric:
             return {}
         shares = [(at + 0.5) / N_BINS for at in range(N_BINS)]
-        estimates = [F.percentile_approx(F.col("slots")[at], shares) for at in self._numeric_slots]
-        found = self._rows.agg(*estimates).first()
-        return {at: sorted(set(points)) for at, points in zip(self._numeric_slots, found)}
-
-    def _weighted(self, slots: Column, *further_keys: Column) -> DataFrame:
-        counts = self._rows.groupBy(slots.alias("slots"), TARGET, *further_keys).agg(
-            F.count("*").cast("double").alias(WEIGHT)
-        )
-        return _for_learners(counts.sortWithinPartitions("slots", TARGET, WEIGHT), WEIGHT)
-
-
-def _for_learners(rows: DataFrame, *further_columns: str) -> DataFrame:
-    # Declaring two classes saves each fit a pass, and holds even if only one of them occurs.
-    target = F.col(TARGET).alias(TARGET, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    vector = array_to_vector(F.col("slots")).alias(FEATURES)
-    return materialize(rows.select(target, vector, *further_columns))
-
-
-def _nearest(value: str, points: Sequence[float]) -> str:
-    """SQL for the sorted point that is nearest to the value, by binary search."""
-    if len(points) == 1:
-        return f"{points[0]!r}D"
-    lower, upper = points[: len(points) // 2], points[len(points) // 2 :]
-    middle = (lower[-1] + upper[0]) / 2
-    return f"if({value} <= {middle!r}D, {_nearest(value, lower)}, {_nearest(value, upper)})"
+        numbers = (F.col(name).cast("double") for name in self._numeric)
+        found = self._rows.agg(*(F.percentile_approx(number, shares) for number in numbers)).first()
+        return {name: sorted(set(points)) for name, points in zip(self._numeric, found)}
+
+    def _weighted(self, rows: DataFrame, *further_keys: Column) -> DataFrame:
+        columns = [*self._assemble.columns, self._label]
+        weight = F.count("*").cast("double").alias(WEIGHT)
+        counts = rows.groupBy(*columns, *further_keys).agg(weight)
+        return self._as_vectors(counts.sortWithinPartitions(*columns, WEIGHT), WEIGHT)
+
+    def _as_vectors(self, rows: DataFrame, *further_columns: str) -> DataFrame:
+        # Declaring two classes saves each fit a pass, and holds even if only one of them occurs.
+        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        target = F.col(self._label).cast("double").alias(TARGET, metadata=two_classes)
+        # Trees split an indicator faster as a plain number than as a declared category.
+        vector = F.col(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": self.width}})
+        return materialize(self._assemble.transform(rows).select(target, vector, *further_columns))

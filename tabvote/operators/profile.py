@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.operators.ordering import with_row_number
-from tabvote.operators.relational import as_categories
+from tabvote.operators.relational import as_categories, column_named
 
 
 def per_column(
@@ -33,7 +33,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
             "column_no": F.lit(positions[column]),
             "column_type": F.lit(types[column]),
             "n_rows": F.count("*"),
-            "n_filled": F.count(column),
+            "n_filled": F.count(column_named(column)),
         }
 
     described = per_column(rows, list(types), describe)
@@ -42,7 +42,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """One row that holds the number of nulls under each column's name."""
-    return rows.agg(*((F.count("*") - F.count(name)).alias(name) for name in rows.columns))
+    return rows.agg(*(F.count_if(column_named(name).isNull()).alias(name) for name in rows.columns))
 
 
 def category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _COPIES_PER_BLOCK = 10_000
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, which may hold dots or any other character."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def select_present(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Those of the listed columns that the table has, so that a label can be optional."""
     return rows.select(*(column for column in columns if column in rows.columns))
@@ -33,7 +38,7 @@ def as_categories(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
 
 def all_filled(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
-    return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
+    return reduce(operator.and_, (column_named(column).isNotNull() for column in columns))
 
 
 def first_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
@@ -43,7 +48,7 @@ def first_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """Each key's last row in the order of ``recency``, reduced within each task before the shuffle."""
+    """Each key's last row in the order of ``recency``, reduced in each task before the shuffle."""
     others = [column for column in rows.columns if column not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*recency)).alias("latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.operators.profile import per_column
-from tabvote.operators.relational import as_categories
+from tabvote.operators.relational import as_categories, column_named
 
 
 def distinct_estimates(rows: DataFrame, log2_registers: int = 14) -> DataFrame:
@@ -16,9 +16,10 @@ def distinct_estimates(rows: DataFrame, log2_registers: int = 14) -> DataFrame:
     The standard error is 1.04 / sqrt(2 ** log2_registers), 0.8% by default.
     """
 
-    def describe(column: str) -> dict[str, Column]:
+    def describe(name: str) -> dict[str, Column]:
+        column = column_named(name)
         # The sketch takes no doubles and skips empty text, so it is fed each value's hash.
-        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+        hashed = F.when(column.isNotNull(), F.xxhash64(column))
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log2_registers))
         return {"n_filled": F.count(column), "n_distinct": F.least(estimate, F.count(column))}
 

@@ -1,4 +1,4 @@
-"""Parse and judge many uploaded CSV files at once.
+"""Parse and validate many uploaded CSV files at once.
 
 The files are one table of (upload_id, line_no, line_text), in which line 1 is a file's header and
 every other non-empty line is a record. Lines are the unit of work, so one huge file spreads over
@@ -192,7 +192,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
 
 def replay_requests(verdicts: DataFrame) -> DataFrame:
-    """Add each request's ``status``, ``model_upload_id`` and ``n_rows``.
+    """Add each request's ``status``, ``model_upload_id``, ``n_rows`` and ``refusal`` reason.
 
     In order of arrival, an accepted training file replaces the model in force and any other
     request is answered by that model. This is a running maximum and not a join, so it does not
@@ -209,9 +209,11 @@ def replay_requests(verdicts: DataFrame) -> DataFrame:
         .otherwise("rejected")
     )
     n_rows = F.when(status.isin("trained", "predicted"), F.col("n_records")).otherwise(0)
+    refusal = F.when(status == "rejected", F.col("verdict")).when(status == "not_trained", status)
     return replayed.select(
         *verdicts.columns,
         status.alias("status"),
         F.when(status == "predicted", F.col("in_force.upload_id")).alias("model_upload_id"),
         n_rows.alias("n_rows"),
+        refusal.alias("refusal"),
     )

@@ -2,14 +2,17 @@
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabvote.features.encode import FrequencyOneHotEncoder, SortedOneHotEncoder, Standardizer
+from tabvote.features.encode import (
+    FrequencyOneHotEncoder,
+    SortedOneHotEncoder,
+    Standardizer,
+    block_digits,
+)
 from tabvote.features.impute import MeanImputer, ModeImputer
 from tabvote.features.index import FrequencyIndexer
 from tabvote.features.recipe import Route, column_router
 from tabvote.features.steps import FunctionStep, JointLearner, Learner, NullNonFinite
-from tabvote.functions.text import digits
 from tabvote.models.storage import load_model, save_model
 from tabvote.operators.relational import stack
 from tabvote.passengers import KEY
@@ -44,7 +47,8 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def _index_sql(column: str) -> str:
     return f"""coalesce(
         (SELECT number FROM (
-            SELECT {column} AS level, row_number() OVER (ORDER BY count(*) DESC, {column}) - 1 AS number
+            SELECT {column} AS level,
+                   row_number() OVER (ORDER BY count(*) DESC, {column}) - 1 AS number
             FROM passengers_train WHERE {column} IS NOT NULL GROUP BY {column}
         ) WHERE level = everyone.{column}),
         (SELECT count(DISTINCT {column}) FROM passengers_train)
@@ -63,7 +67,8 @@ FROM (
 def _encode_scoring_table(spark: SparkSession, data_dir: str, encoder: Learner) -> DataFrame:
     tables = read_passengers(spark, data_dir)
     encoded = encoder.fit(tables["train"]).transform(tables["test"])
-    return encoded.select(KEY, *(digits(F.col(name)).alias(name) for name in encoder.new_columns))
+    blocks = (block_digits(encoded, f"{name}_slot").alias(f"{name}_slots") for name in _ONE_HOT)
+    return encoded.select(KEY, *blocks)
 
 
 def one_hot_keep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +138,9 @@ def route_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         passthrough=["o_orderkey", "o_custkey"],
     )
-    renamed = {"o_totalprice_z": "price_z", "o_orderpriority_slots": "priority_slots"}
+    renamed = {"o_totalprice_z": "price_z", "o_orderpriority_slot": "priority_slots"}
     routed = router.fit(orders).transform(orders).withColumnsRenamed(renamed)
-    return routed.withColumn("priority_slots", digits(F.col("priority_slots")))
+    return routed.withColumn("priority_slots", block_digits(routed, "priority_slots"))
 
 
 ROUTE_COLUMNS_SQL = f"""

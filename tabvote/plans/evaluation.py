@@ -1,4 +1,4 @@
-"""Queries that judge stored scores against reported outcomes, and logged searches by their folds."""
+"""Queries that measure stored scores against reported outcomes, and report on logged searches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ FROM {DISTINCT_SCORES} LEFT JOIN {LABELS} USING (passenger_id)
 
 
 def positive_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A check that needs no labels: is each member's share of 1s in a run near the training rate?"""
+    """A check without labels: is each member's share of 1s in a run near the training rate?"""
     rate = metrics.positive_rate(read_table(spark, data_dir, TRAIN), LABEL)
     scores = voting.distinct_scores(read_scores(spark, data_dir), CASE, "prediction")
     return metrics.positive_rate_check(scores, _MEMBER_IN_RUN, "prediction", rate, RATE_TOLERANCE)

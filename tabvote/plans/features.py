@@ -1,14 +1,12 @@
 """Queries that run whole feature recipes, and the folds in which those are refitted."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote import presets
-from tabvote.features.encode import FEATURES, slot_statistics, vector_slots
+from tabvote.features.encode import block_digits, slot_statistics, vector_slots
 from tabvote.features.recipe import Recipe
 from tabvote.features.summary import summarize_by_fold
-from tabvote.functions.text import digits
 from tabvote.jobs import features as feature_jobs
 from tabvote.operators.folds import FOLD
 from tabvote.operators.relational import stack
@@ -66,12 +64,9 @@ def _scoring_vectors(spark: SparkSession, data_dir: str, recipe: Recipe) -> Data
     """The scoring table's vectors, shown as their numbers and one run of indicator digits."""
     tables = read_passengers(spark, data_dir)
     vectors = recipe.fit(tables["train"]).transform(tables["test"])
-    slots = F.col("slots")
-    indicators = F.array(*(slots[at] for at in vector_slots(vectors, "binary")))
-    numbers = [slots[at].alias(name) for at, name in vector_slots(vectors, "numeric").items()]
-    return vectors.select(KEY, vector_to_array(FEATURES).alias("slots")).select(
-        KEY, digits(indicators).alias("indicators"), *numbers
-    )
+    numbers = list(vector_slots(vectors, "numeric").values())
+    blocks = (block_digits(vectors, column) for column in recipe.vector if column not in numbers)
+    return vectors.select(KEY, F.concat(*blocks).alias("indicators"), *numbers)
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:

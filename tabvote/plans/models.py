@@ -13,7 +13,7 @@ from tabvote.operators.metrics import positive_rate
 from tabvote.passengers import KEY, LABEL
 from tabvote.sources.tables import TRAIN, read_passengers, read_table
 
-# Passengers whose id ends in one of these digits are held out to judge a model.
+# Passengers whose id ends in one of these digits are held out to test a model.
 HELD_OUT_DIGITS = (7, 8, 9)
 
 
@@ -28,31 +28,31 @@ def score_with_hold_out(train: DataFrame, recipe: Recipe, classifier: Classifier
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled passenger as scored by a random forest, with a hold-out to judge it."""
+    """Every labelled passenger as scored by a random forest, with a hold-out to test it."""
     train = read_table(spark, data_dir, TRAIN)
     return score_with_hold_out(train, presets.BATCH_FEATURES, presets.BATCH_MEMBERS["rf"])
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled passenger as scored by boosted trees, with a hold-out to judge them."""
+    """Every labelled passenger as scored by boosted trees, with a hold-out to test them."""
     train = read_table(spark, data_dir, TRAIN)
     return score_with_hold_out(train, presets.BATCH_FEATURES, presets.BATCH_MEMBERS["gbt"])
 
 
 def perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled passenger as scored by a feed-forward network, with a hold-out to judge it."""
+    """Every labelled passenger as scored by a feed-forward network, with a hold-out to test it."""
     train = read_table(spark, data_dir, TRAIN)
     return score_with_hold_out(train, presets.BATCH_FEATURES, presets.BATCH_MEMBERS["mlp"])
 
 
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled passenger's margin under a linear machine, with a hold-out to judge it."""
+    """Every labelled passenger's margin under a linear machine, with a hold-out to test it."""
     train = read_table(spark, data_dir, TRAIN)
     return score_with_hold_out(train, presets.STUDY_FEATURES, LinearSvm())
 
 
 def sigmoid_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled passenger's margin under a kernel machine, with a hold-out to judge it."""
+    """Every labelled passenger's margin under a kernel machine, with a hold-out to test it."""
     train = read_table(spark, data_dir, TRAIN)
     return score_with_hold_out(train, presets.STUDY_FEATURES, SigmoidKernelSvm())
 

@@ -54,7 +54,7 @@ SELECT passenger_id, full_name FROM passengers_train WHERE NOT regexp_matches(fu
 
 
 def accompanied_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who travels with family, with a missing count giving null in one column and 0 in the other."""
+    """Who travels with family. A missing count gives null in one column and 0 in the other."""
     return read_table(spark, data_dir, TEST).select(
         KEY,
         passengers.accompanied().alias("accompanied"),

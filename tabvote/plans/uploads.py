@@ -7,7 +7,7 @@ from tabvote.jobs.serve import UploadService
 from tabvote.jobs.uploads import import_records, merge_load, passenger_files, passenger_table
 from tabvote.operators.uploads import TRAIN_ROUTE, infer_schemas, replay_requests
 from tabvote.passengers import LABEL, LABELLED
-from tabvote.session import materialize, work_folder
+from tabvote.session import work_folder
 from tabvote.sources.layout import CsvColumn
 from tabvote.sources.tables import read_table
 
@@ -148,7 +148,7 @@ GROUP BY upload_id, named.field_no, field_name
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request trained, was scored or was refused, and which model served it."""
-    outcomes = replay_requests(materialize(_verdicts(spark, data_dir).drop("file_name")))
+    outcomes = replay_requests(_verdicts(spark, data_dir).drop("file_name"))
     return outcomes.select("upload_id", "status", "model_upload_id", "n_rows")
 
 

@@ -34,11 +34,11 @@ BATCH_FEATURES = Recipe(
         Standardizer(["age", "fare"], ddof=1),
     ],
     vector=[
-        "pclass_slots",
-        "sex_slots",
-        "embarked_slots",
-        "accompanied_slots",
-        "title_slots",
+        "pclass_slot",
+        "sex_slot",
+        "embarked_slot",
+        "accompanied_slot",
+        "title_slot",
         "age_z",
         "fare_z",
     ],
@@ -47,12 +47,12 @@ FAMILY_COUNT_FEATURES = Recipe(
     derive=BATCH_FILLS.derive,
     learners=[*BATCH_FEATURES.learners, MeanImputer(["sibsp", "parch"])],
     vector=[
-        "pclass_slots",
-        "sex_slots",
-        "embarked_slots",
+        "pclass_slot",
+        "sex_slot",
+        "embarked_slot",
         "sibsp",
         "parch",
-        "title_slots",
+        "title_slot",
         "age_z",
         "fare_z",
     ],
@@ -68,11 +68,11 @@ STUDY_FEATURES = Recipe(
     vector=[
         "fare_z",
         "age_z",
-        "title_slots",
-        "accompanied_slots",
-        "embarked_slots",
-        "pclass_slots",
-        "sex_slots",
+        "title_slot",
+        "accompanied_slot",
+        "embarked_slot",
+        "pclass_slot",
+        "sex_slot",
     ],
 )
 

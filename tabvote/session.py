@@ -3,10 +3,13 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabvote.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -14,10 +17,12 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _root_lock = threading.Lock()
+_own_folders: list[str] = []
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,7 +51,24 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
+
+
+@contextmanager
+def discarding_work_folders(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the work folders that were made inside the block, and nothing else.
+
+    Wrap a whole job in it: results that still read those folders are of no use afterwards.
+    """
+    n_before = len(_own_folders)
+    try:
+        yield
+    finally:
+        while len(_own_folders) > n_before:
+            file_system, folder = locate(spark, _own_folders.pop())
+            file_system.delete(folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tabvote.errors import OccupiedOutputError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects for a path or URL."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist, and its own name for a file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -22,13 +24,13 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is not a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It appears at once or not at all, on object stores too."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 

@@ -50,7 +50,8 @@ def start_tracking_statistics(
     An exact mode needs a count per value, so those counts are the state and all else follows.
     """
     numbers = passengers.select(*(F.col(name).cast("double").alias(name) for name in features))
-    counts = numbers.unpivot([], list(features), "feature", "value").groupBy("feature", "value").count()
+    values = numbers.unpivot([], list(features), "feature", "value")
+    counts = values.groupBy("feature", "value").count()
     table = statistics_table(passengers.sparkSession, folder)
 
     def store(all_counts: DataFrame, number: int) -> None:

@@ -12,8 +12,15 @@ from tabvote.sources.files import is_file
 
 DEFAULT_FILES_PER_BATCH = 1_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The jobs accept rows however late, so their state only grows and is best kept on disk. These
+# apply to a query that starts while the session has no value of its own for them.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_arrivals(
@@ -61,20 +68,20 @@ def start_batches(
     """Hand each batch and its number to a function that is safe to repeat.
 
     A batch is computed in full before that, so its state is committed exactly once whether the
-    function reads it several times or, on a replay, not at all. The jobs accept rows however late,
-    so their state only grows; unless the session chose a state store, it is kept on disk.
+    function reads it several times or, on a replay, not at all.
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(
         lambda batch, number: handle(materialize(batch), number)
     )
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return _start(writer, folder, every)
-    settings.set(_STATE_STORE, _ROCKSDB)
+    unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
     try:
+        for name in unset:
+            settings.set(name, _STATE_DEFAULTS[name])
         return _start(writer, folder, every)
     finally:
-        settings.unset(_STATE_STORE)
+        for name in unset:
+            settings.unset(name)
 
 
 def count_copies_locally(stream: DataFrame) -> DataFrame:

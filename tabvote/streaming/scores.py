@@ -23,8 +23,8 @@ OUTCOME_SCHEMA = "passenger_id bigint, survived int, reported_at timestamp_ntz"
 
 
 def _new_predictions(scores: DataFrame) -> DataFrame:
-    day = F.to_date("scored_at").alias("scored_on")
-    return drop_repeats(flatten_scores(scores).select("run_id", KEY, "model_name", "prediction", day))
+    dated = flatten_scores(scores).withColumn("scored_on", F.to_date("scored_at"))
+    return drop_repeats(dated.select("run_id", KEY, "model_name", "prediction", "scored_on"))
 
 
 def votes_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -60,7 +60,9 @@ def latest_predictions_table(spark: SparkSession, folder: str) -> LatestTable:
     return LatestTable(spark, f"{folder}/latest", [KEY, "model_name"], ["scored_at", "run_id"])
 
 
-def start_keeping_latest(scores: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_keeping_latest(
+    scores: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Upsert each batch of scores. A late score never replaces a newer one."""
     probability = F.col("p_positive").alias("p_survived")
     rows = flatten_scores(scores).select(
@@ -89,6 +91,9 @@ def start_tracking_accuracy(
     matched = predictions.join(drop_repeats(outcomes.select(KEY, LABEL)), KEY)
     n_correct = F.when(F.col("prediction") == F.col(LABEL), F.col("n_copies")).otherwise(0)
     amounts = matched.select(
-        "scored_on", "model_name", F.col("n_copies").alias("n_labelled"), n_correct.alias("n_correct")
+        "scored_on",
+        "model_name",
+        F.col("n_copies").alias("n_labelled"),
+        n_correct.alias("n_correct"),
     )
     return start_batches(amounts, _daily_counts(scores.sparkSession, folder).add, folder, every)

@@ -1,4 +1,4 @@
-"""A stream of upload requests: judge each file as its request arrives, and keep daily totals."""
+"""A stream of upload requests: validate each file as its request arrives, and keep daily totals."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,10 @@ def daily_totals_table(spark: SparkSession, folder: str) -> TotalsTable:
 def start_validating(
     requests: DataFrame, lines_path: str, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Judge each new request. Its file must be complete in the table of lines by then."""
+    """Validate each new request. Its file must be complete in the table of lines by then."""
     spark = requests.sparkSession
 
-    def judge(batch: DataFrame, number: int) -> None:
+    def validate(batch: DataFrame, number: int) -> None:
         # Listed anew for each batch, to see the files that have come since the last one.
         lines = spark.read.parquet(lines_path)
         verdicts = materialize(passenger_files(lines, only=batch).verdicts(batch))
@@ -39,4 +39,4 @@ def start_validating(
         amounts = verdicts.select(day, "route", "verdict", one, "n_records", "n_bad")
         daily_totals_table(spark, folder).add(amounts, number)
 
-    return start_batches(drop_repeats(requests), judge, folder, every)
+    return start_batches(drop_repeats(requests), validate, folder, every)

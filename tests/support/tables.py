@@ -1,4 +1,4 @@
-"""Small tables for tests. Every name, file and score here is made up, and much is broken on purpose."""
+"""Small tables. Every name, file and score is made up for the tests, some broken on purpose."""
 
 import csv
 import io
@@ -247,7 +247,7 @@ def _orders() -> list[dict]:
 
 
 def odd_tables() -> dict[str, list[dict]]:
-    """All tables in no particular order. The scoring rows keep their label, which is not written."""
+    """All tables, shuffled. The scoring rows keep their label, which is not written."""
     rng = random.Random(5)
     unseen = [
         passenger(9001) | {"pclass": 4, "sex": "FEMALE", "embarked": "X", "age": None},

@@ -5,17 +5,20 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import functions as F
 
 from tabvote import presets
 from tabvote.errors import InvalidInputError
 from tabvote.features import summary
-from tabvote.features.encode import FrequencyOneHotEncoder, SortedOneHotEncoder, Standardizer
+from tabvote.features.encode import (
+    FrequencyOneHotEncoder,
+    SortedOneHotEncoder,
+    Standardizer,
+    block_digits,
+)
 from tabvote.features.impute import MeanImputer, ModeImputer, RegressionImputer
 from tabvote.features.index import FrequencyIndexer
 from tabvote.features.recipe import Route, column_router
 from tabvote.features.steps import FunctionStep, JointLearner
-from tabvote.functions.text import digits
 from tabvote.jobs.features import FEATURE_COLUMNS
 from tabvote.plans import features
 from tabvote.sources.tables import read_passengers, report_table
@@ -43,7 +46,8 @@ def test_slot_order_for_text_and_numbers(spark, encoder, expected):
     train = report_table(spark, [("b", 10), ("a", 9), ("c", 1), ("c", 1)], "t string, n int")
     scoring = report_table(spark, [("a", 9), ("z", 0), (None, None)], "t string, n bigint")
     encoded = encoder(["t", "n"]).fit(train).transform(scoring)
-    assert_same_rows(encoded.select(digits(F.col("t_slots")), digits(F.col("n_slots"))), expected)
+    blocks = [block_digits(encoded, name) for name in ("t_slot", "n_slot")]
+    assert_same_rows(encoded.select(*blocks), expected)
 
 
 def test_too_many_categories_for_slots_are_refused(spark, monkeypatch):
@@ -126,6 +130,19 @@ def test_the_studys_vectors(spark, odd, odd_dir):
     assert_same_rows(found.select("passenger_id", "indicators", "age_z", "fare_z"), expected)
 
 
+@pytest.mark.parametrize("study", [False, True])
+def test_the_numeric_vector_holds_the_blocks_in_order(spark, odd, odd_dir, study):
+    train, test = read_passengers(spark, odd_dir).values()
+    recipe = presets.STUDY_FEATURES if study else presets.BATCH_FEATURES
+    found = recipe.fit(train).transform(test).collect()
+    vectors = brute.vectors(odd["passengers_train"], odd["passengers_test"], study)
+    expected = [
+        (key, fare, age, *map(float, flags)) if study else (key, *map(float, flags), age, fare)
+        for key, flags, age, fare in vectors
+    ]
+    assert_same_rows([(r.passenger_id, *r.features.toArray().tolist()) for r in found], expected)
+
+
 def test_vector_description(spark, odd, odd_dir):
     expected = []
     for name in ("train", "test"):

@@ -25,7 +25,8 @@ def test_random_folds_are_even_on_regular_keys(spark, step):
 
 
 def test_a_class_with_fewer_rows_than_folds(spark):
-    expected = [(key, 0, fold) for key, fold in zip([-5, 1, 2, 9, 10, 11, 2**62], [0, 0, 1, 1, 2, 3, 4])]
+    folds = {-5: 0, 1: 0, 2: 1, 9: 1, 10: 2, 11: 3, 2**62: 4}
+    expected = [(key, 0, fold) for key, fold in folds.items()]
     expected += [(3, 1, 0), (2**62 + 1, 1, 1)]
     rows = report_table(spark, [row[:2] for row in reversed(expected)], "k bigint, label int")
     assert_same_rows(StratifiedFolds().assign(rows, "k", "label"), expected)

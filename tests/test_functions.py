@@ -95,9 +95,17 @@ def test_a_tie_is_one_by_majority_and_zero_by_probability(check):
     ],
 )
 def test_indicators(check, known, width, expected):
-    slot = categories.slot_of(F.col("v"), categories.array_literal(known, StringType()))
+    slot = categories.slot_of(F.col("v"), StringType(), known)
     cases = list(zip(["a", '"\\', "z", None], expected))
-    check(text.digits(categories.indicators(slot, width)), "v string", cases)
+    check(categories.indicator_digits(slot, width), "v string", cases)
+    as_arrays = [(value, list(map(float, digits))) for value, digits in cases]
+    check(categories.indicators(slot, width), "v string", as_arrays)
+
+
+def test_the_nearest_point_is_the_lower_one_on_a_tie(check):
+    cases = [(-9.0, -1.0), (-0.5, -1.0), (-0.4, 0.0), (2.0, 0.0), (2.1, 4.0), (9.0, 4.0)]
+    check(categories.nearest(F.col("x"), [-1.0, 0.0, 4.0]), "x double", cases)
+    check(categories.nearest(F.col("x"), [3.0]), "x int", [(7, 3.0)])
 
 
 def test_splitting_agrees_with_the_csv_module_on_every_short_line(check):

@@ -23,7 +23,8 @@ def _fit_and_fill(imputer, rows):
 
 def test_the_mode_is_never_null_and_ties_go_to_the_smallest(spark):
     values = [("b", 10.0), ("a", 9.0), (None, None), (None, None)]
-    filled = _fit_and_fill(ModeImputer(["t", "x"]), report_table(spark, values, "t string, x double"))
+    rows = report_table(spark, values, "t string, x double")
+    filled = _fit_and_fill(ModeImputer(["t", "x"]), rows)
     assert_same_rows(filled, [("b", 10.0)] + [("a", 9.0)] * 3)
 
 
@@ -55,8 +56,8 @@ def test_regression_on_a_constant_target(spark):
 def test_regression_equals_a_fit_on_every_row(spark, odd, odd_dir):
     estimate = brute.age_estimator(odd["passengers_train"])
     expected = [
-        (row["passenger_id"], estimate(row) if row["age"] is None else row["age"], row["age"] is None)
-        for row in odd["passengers_test"]
+        (r["passenger_id"], estimate(r) if r["age"] is None else r["age"], r["age"] is None)
+        for r in odd["passengers_test"]
     ]
     assert_same_rows(imputation.impute_regression(spark, odd_dir), expected)
 

@@ -65,6 +65,14 @@ def test_a_query_can_be_saved(spark, run, paths, odd_dir):
     assert spark.read.parquet(paths["output"]).count() == 100
 
 
+def test_imported_uploads_are_split_into_good_and_bad(spark, odd, odd_dir, run, paths):
+    run("import-uploads", f"{odd_dir}/upload_lines.parquet", "output")
+    good, bad = (spark.read.parquet(f"{paths['output']}/{n}") for n in ("records", "quarantine"))
+    lines = {(row["upload_id"], row["line_no"]) for row in odd["upload_lines"] if row["line_text"]}
+    found = [row[:2] for row in good.collect() + bad.collect()]
+    assert_same_rows(found, [line for line in lines if line[1] != 1])
+
+
 def test_the_service_from_untrained_to_predicting(spark, odd, paths, tmp_path, monkeypatch):
     def predict(name="test"):
         service.predict(spark, paths["model"], paths[name], paths["output"])

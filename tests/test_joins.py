@@ -18,7 +18,7 @@ def skewed(spark):
 
 @pytest.fixture
 def table(spark):
-    return spark.range(1000).select(F.col("id").cast("int").alias("key"), F.col("id").alias("value"))
+    return spark.range(1000).selectExpr("CAST(id AS int) AS key", "id AS value")
 
 
 def _largest_task(rows) -> int:

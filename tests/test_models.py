@@ -24,7 +24,7 @@ from tabvote.models.kernel import SigmoidKernelSvm
 from tabvote.models.scores import HardVote, SoftVote
 from tabvote.models.storage import load_model, save_model
 from tabvote.models.trainer import Trainer
-from tabvote.models.training_set import N_BINS, TrainingSet
+from tabvote.models.training_set import N_BINS, WEIGHT, TrainingSet
 from tabvote.passengers import KEY, LABEL
 from tabvote.plans import models
 from tabvote.sources.tables import TEST, TRAIN, read_table
@@ -50,7 +50,7 @@ def _trainer(rows):
 
 
 def _training_set(rows, *columns):
-    return TrainingSet(Assemble(columns).transform(rows), "id", "y", rows.count())
+    return TrainingSet(rows, "id", "y", Assemble(columns), rows.count())
 
 
 @pytest.mark.parametrize(
@@ -121,7 +121,7 @@ def test_cells_stay_few_and_keep_every_rows_weight(spark):
     rows = spark.range(200_000).withColumns({"x": F.rand(1), "y": F.col("id") % 2})
     cells = _training_set(rows, "x").cells(1).collect()
     assert len(cells) == 2 * N_BINS
-    assert sum(cell.weight for cell in cells) == 200_000
+    assert sum(cell[WEIGHT] for cell in cells) == 200_000
 
 
 def test_boosting_on_cells_equals_boosting_on_rows(spark):

@@ -1,4 +1,4 @@
-"""Every query that has a SQL statement beside it must return what DuckDB makes of that statement."""
+"""A query with a SQL statement beside it must return what DuckDB makes of that statement."""
 
 import importlib
 import pkgutil

@@ -4,7 +4,13 @@ from unittest.mock import Mock
 import pytest
 
 from tabvote.concurrency import map_concurrently
-from tabvote.session import CHECKPOINT_SETTING, materialize, shared_root, stage
+from tabvote.session import (
+    CHECKPOINT_SETTING,
+    discarding_work_folders,
+    materialize,
+    shared_root,
+    stage,
+)
 
 
 def _session_on(master: str, folder: str | None) -> Mock:
@@ -23,6 +29,17 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(str(root) in file for file in stage(checkpointed, "copy").inputFiles())
 
 
+def test_only_the_blocks_own_work_folders_are_discarded(spark):
+    root = Path(shared_root(spark))
+    earlier = stage(spark.range(3), "earlier")
+    before = set(root.iterdir())
+    with discarding_work_folders(spark):
+        stage(earlier, "own")
+        assert set(root.iterdir()) > before
+    assert set(root.iterdir()) == before
+    assert earlier.count() == 3
+
+
 def test_the_folder_that_a_cluster_names_is_used():
     session = _session_on("yarn", "hdfs:///shared/")
     assert shared_root(session) == "hdfs:///shared"

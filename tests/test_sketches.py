@@ -32,7 +32,8 @@ def test_deciles(spark, odd, odd_dir):
     found = sorted(profiling.approx_deciles_by_label(spark, odd_dir).collect())
     assert [row.decile for row in found] == list(range(1, 10)) * 4
     for feature, label, decile, n, cut in found:
-        values = brute.known([r for r in odd["passengers_train"] if r["survived"] == label], feature)
+        rows = [row for row in odd["passengers_train"] if row["survived"] == label]
+        values = brute.known(rows, feature)
         assert n == len(values) and cut in values
         assert sum(value < cut for value in values) <= (decile / 10 + 0.01) * n + 1
         assert sum(value <= cut for value in values) >= (decile / 10 - 0.01) * n - 1
@@ -50,8 +51,8 @@ def test_frequent_values(spark, odd, odd_dir):
 
 
 def test_frequent_values_beyond_the_sketch_size(spark):
-    slot = F.col("id") % 1000
-    value = F.when(slot < 10, "common").when(slot < 14, "rare").otherwise(F.col("id").cast("string"))
+    slot, unique = F.col("id") % 1000, F.col("id").cast("string")
+    value = F.when(slot < 10, "common").when(slot < 14, "rare").otherwise(unique)
     rows = spark.range(300_000).select(value.alias("v"))
     [found] = sketches.frequent_estimates(rows, ["v"], share=0.01).collect()
     assert (found.category, found.n_estimate) == ("common", pytest.approx(3000, abs=750))

@@ -70,5 +70,5 @@ def test_no_request_is_answered_twice(spark, requests, lines, tmp_path, monkeypa
     assert _tally(service.predictions()) == RECORDS_BY_UPLOAD_MODEL_AND_CLASS
     assert _tally(service.predictions(upload_id=7)) == {(7, 4, 0): 4}
     assert sorted(path.parent.name for path in tmp_path.glob("models/*/*.done")) == ["4", "9"]
-    reasons = Counter(row.reason for row in service.refusals().collect())
+    reasons = Counter(row.refusal for row in service.refusals().collect())
     assert reasons == {"not_trained": 4, "bad_rows": 2, "bad_header": 6, "empty": 2}
