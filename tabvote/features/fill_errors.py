@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabvote.features.impute import GroupMeanImputer, RegressionImputer
+from tabvote.features.impute import GroupMeanImputer, RegressionImputer, no_training_value
 from tabvote.features.steps import JointLearner
 from tabvote.features.summary import summarize_by_fold
 from tabvote.operators.folds import FOLD
@@ -24,6 +24,8 @@ def cross_validate_fills(
     stands for the plain mean.
     """
     _, without = summarize_by_fold(rows, JointLearner(list(imputers.values())).needs(), n_folds)
+    if not without:
+        raise no_training_value(column)
 
     def error(imputer: GroupMeanImputer | RegressionImputer) -> Column:
         estimates = [

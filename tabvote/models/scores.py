@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabvote.errors import InvalidInputError
 from tabvote.features.steps import Step
 from tabvote.functions.numbers import total, uniform_draw
 from tabvote.functions.votes import likelier_class, majority, vote_confidence
@@ -56,6 +57,11 @@ class RandomDraw(Step):
     rate: float
     seed: int
 
+    def __post_init__(self):
+        super().__post_init__()
+        if self.rate is None:
+            raise InvalidInputError("there are no labels to learn a class frequency from")
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         drawn = uniform_draw(F.col(self.key), self.seed) < self.rate
         return with_outputs(rows, self.name, F.lit(self.rate), drawn)

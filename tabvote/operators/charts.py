@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabvote.functions.numbers import equal_width_bin, sturges_bins
 from tabvote.operators.relational import as_categories
+from tabvote.session import materialize
 
 
 def count_by(rows: DataFrame, *columns: str) -> DataFrame:
@@ -17,7 +18,7 @@ def count_by(rows: DataFrame, *columns: str) -> DataFrame:
 def category_shares(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Rows per feature, value and label, and their share of the feature's non-null rows."""
     known = as_categories(rows, features, [label]).where(F.col("category").isNotNull())
-    counts = count_by(known, "feature", "category", label)
+    counts = materialize(count_by(known, "feature", "category", label))
     one_per_feature = counts.groupBy("feature").agg(F.sum("n").alias("n_known"))
     return counts.join(F.broadcast(one_per_feature), "feature").select(
         *counts.columns, (F.col("n") / F.col("n_known")).alias("proportion")

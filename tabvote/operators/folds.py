@@ -1,15 +1,21 @@
 """Cross-validation folds. A row's fold is an expression on its key, so it needs no join."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from tabvote.functions.numbers import random_bucket
-from tabvote.operators.ordering import with_row_number
+from tabvote.functions.numbers import random_bucket, total
+from tabvote.operators.ordering import with_running_sums
 
 FOLD = "fold_no"
 
+# The sketch errs by at most 1 / accuracy in rank. A bracket reaches twice as far to either side,
+# which also covers the few rows by which uneven blocks move a cut, once blocks exceed this size.
+_SKETCH_ACCURACY = 2_000
+
 
 @dataclass(frozen=True)
 class RandomFolds:
@@ -26,25 +32,51 @@ class RandomFolds:
 class StratifiedFolds:
     """Each class, 0 and 1, is cut in key order into blocks whose sizes differ by one at most.
 
-    The larger blocks come first. Only label and key are sorted, to find where each block starts.
+    The larger blocks come first. The cuts are exact, yet the table is not sorted: a quantile sketch
+    brackets each cut, the keys inside the brackets are ranked, and those between are only counted.
     """
 
     n_folds: int = 5
 
     def assign(self, rows: DataFrame, key: str, label: str) -> DataFrame:
-        keys = rows.select(label, key).where(F.col(label).isin(0, 1))
-        ranked = with_row_number(keys, [label], [key], "rank")
-        starts_block = F.lit(False)
-        for value, n_rows in keys.groupBy(label).count().collect():
-            starts_block |= (F.col(label) == value) & self._is_block_start(F.col("rank"), n_rows)
+        keys = rows.select(label, key).toDF("label", "key").where(F.col("label").isin(0, 1))
         fold = F.lit(0)
-        for value, first_key in ranked.where(starts_block).select(label, key).collect():
+        for value, first_key in self._block_starts(keys):
             fold += ((F.col(label) == value) & (F.col(key) >= first_key)).cast("int")
         return rows.withColumn(FOLD, fold)
 
-    def _is_block_start(self, rank: Column, n_rows: int) -> Column:
-        size, n_larger = divmod(n_rows, self.n_folds)
-        return rank.isin([at * size + min(at, n_larger) + 1 for at in range(1, self.n_folds)])
+    def _block_starts(self, keys: DataFrame) -> list[tuple]:
+        """The label and first key of every block but the first of each class."""
+        label, key = F.col("label"), F.col("key")
+        is_numeric = isinstance(keys.schema["key"].dataType, NumericType)
+        number = key.cast("double") if is_numeric else F.lit(0.0)
+        cuts = [at / self.n_folds for at in range(1, self.n_folds)]
+        lows, highs = (
+            F.percentile_approx(number, [cut + margin for cut in cuts], _SKETCH_ACCURACY)
+            for margin in (-2 / _SKETCH_ACCURACY, 2 / _SKETCH_ACCURACY)
+        )
+
+        # Zones follow the key's order. Odd ones are brackets, even ones the stretches between.
+        zone, ranks = F.lit(1), []
+        for value, n_rows, *edges in keys.groupBy(label).agg(F.count("*"), lows, highs).collect():
+            size, n_larger = divmod(n_rows, self.n_folds)
+            ranks += [(value, at * size + min(at, n_larger) + 1) for at in range(1, self.n_folds)]
+            if size > _SKETCH_ACCURACY:
+                zone = F.when(label == value, _zone(number, *edges)).otherwise(zone)
+
+        zoned = keys.withColumn("zone", zone).withColumn("key", F.when(F.col("zone") % 2 == 1, key))
+        counts = zoned.groupBy("label", "zone", "key").count()
+        ranked = with_running_sums(counts, ["label"], ["zone", "key"], {"last": "count"})
+        first, last = F.col("last") - F.col("count") + 1, F.col("last")
+        holders = [F.when((label == v) & F.lit(r).between(first, last), key) for v, r in ranks]
+        found = ranked.agg(*map(F.max, holders)).first() if ranks else []
+        return [(value, start) for (value, _), start in zip(ranks, found) if start is not None]
+
+
+def _zone(number: Column, lows: Sequence[float], highs: Sequence[float]) -> Column:
+    n_entered = total((number >= low).cast("int") for low in lows)
+    n_passed = total((number > high).cast("int") for high in highs)
+    return 2 * n_passed + (n_entered > n_passed).cast("int")
 
 
 Folds = RandomFolds | StratifiedFolds

@@ -153,5 +153,5 @@ def positive_rate_check(
 
 
 def positive_rate(rows: DataFrame, label: str) -> float | None:
-    """The share of 1s in a column, or None for an empty table."""
+    """The share of 1s in a column, or None if it has no values."""
     return rows.agg(F.avg(label)).first()[0]

@@ -13,6 +13,7 @@ from tabvote.models.scores import prediction_of, score_of
 from tabvote.models.storage import load_model
 from tabvote.passengers import KEY, LABEL
 from tabvote.sources.store import StoredTable
+from tabvote.sources.tables import report_table
 from tabvote.streaming.runner import start_appending, start_batches
 
 NUMERIC_FEATURES = ("age", "fare", "sibsp", "parch")
@@ -55,12 +56,15 @@ def start_tracking_statistics(
     table = statistics_table(passengers.sparkSession, folder)
 
     def store(all_counts: DataFrame, number: int) -> None:
-        table.replace(_statistics(all_counts), number)
+        table.replace(_statistics(all_counts, features), number)
 
     return start_batches(counts, store, folder, every, mode="complete")
 
 
-def _statistics(counts: DataFrame) -> DataFrame:
+def _statistics(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    # A count of zero gives each feature its row even before the first passenger has arrived.
+    zeros = [(feature, None, 0) for feature in features]
+    counts = counts.unionByName(report_table(counts.sparkSession, zeros, counts.schema.toDDL()))
     value, count = F.col("value"), F.col("count")
     n_filled = F.sum(F.when(value.isNotNull(), count).otherwise(0))
     one_per_feature = counts.groupBy("feature").agg(

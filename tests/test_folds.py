@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabvote.operators.folds import RandomFolds, StratifiedFolds
@@ -30,3 +31,22 @@ def test_a_class_with_fewer_rows_than_folds(spark):
     expected += [(3, 1, 0), (2**62 + 1, 1, 1)]
     rows = report_table(spark, [row[:2] for row in reversed(expected)], "k bigint, label int")
     assert_same_rows(StratifiedFolds().assign(rows, "k", "label"), expected)
+
+
+@pytest.mark.parametrize(
+    "key",
+    ["id * id - 5000", "id + 4611686018427387904", "CAST(id AS string)"],
+    ids=["uneven gaps", "too close for doubles", "text"],
+)
+def test_bracketed_cuts_are_exact(spark, many_partitions, key):
+    rows = spark.range(100_003).selectExpr(f"{key} AS k", "CAST(hash(id) % 3 = 0 AS int) AS label")
+    expected = F.ntile(5).over(Window.partitionBy("label").orderBy("k")) - 1
+    found = StratifiedFolds().assign(rows, "k", "label").withColumn("expected", expected)
+    assert found.where("fold_no <> expected").isEmpty()
+
+
+def test_copies_of_a_key_share_their_fold(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 45000, id) AS k", "1 AS label")
+    folds = StratifiedFolds().assign(rows, "k", "label")
+    assert folds.where("k = 45000").select("fold_no").distinct().count() == 1
+    assert folds.where("fold_no = 0").count() == 18_000
