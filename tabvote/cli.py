@@ -13,17 +13,16 @@ from tabvote import presets
 from tabvote.errors import TabvoteError
 from tabvote.jobs import service
 from tabvote.jobs.explore import write_report
-from tabvote.jobs.features import stage_datasets, write_feature_tables
+from tabvote.jobs.features import load_fills, stage_datasets, write_feature_tables
 from tabvote.jobs.inputs import load_labelled, load_train_and_test
 from tabvote.jobs.serve import UploadService
 from tabvote.jobs.study import study_and_submit
 from tabvote.jobs.submit import train_and_submit
 from tabvote.jobs.tune import tune_member
 from tabvote.jobs.uploads import import_records, merge_load
-from tabvote.models.storage import load_model
 from tabvote.passengers import LABELLED, UNLABELLED
 from tabvote.session import build_session, discarding_work_folders
-from tabvote.sources.files import replace_parquet
+from tabvote.sources.store import StoredTable
 from tabvote.streaming import passengers as passenger_streams
 from tabvote.streaming import scores as score_streams
 from tabvote.streaming import uploads as upload_streams
@@ -79,7 +78,7 @@ def stage(spark: SparkSession, train_csv: str, test_csv: str, output: str) -> No
 def import_uploads(spark: SparkSession, lines: str, output: str) -> None:
     """Write the uploads' good records as typed rows, and the bad lines with their reason."""
     records = import_records(spark.read.parquet(lines), f"{output}/quarantine")
-    replace_parquet(records, f"{output}/records")
+    StoredTable(spark, f"{output}/records").replace(records)
 
 
 def merge_uploads(spark: SparkSession, requests: str, lines: str, folder: str) -> None:
@@ -105,7 +104,7 @@ def stream_features(
 ) -> None:
     """Turn arriving passengers into feature rows."""
     stream = read_arrivals(spark, arrivals, UNLABELLED.schema)
-    fitted = load_model(spark, fills)
+    fitted = load_fills(spark, fills)
     passenger_streams.start_extracting(stream, fitted, folder, every).awaitTermination()
 
 
@@ -153,7 +152,7 @@ def query(spark: SparkSession, plan: Callable, data_dir: str, save: str | None =
     """Run a ready-made query over a folder of Parquet tables."""
     result: DataFrame = plan(spark, data_dir)
     if save:
-        replace_parquet(result, save)
+        result.write.parquet(save)
     else:
         result.show(truncate=40)
 
@@ -200,7 +199,7 @@ ARGUMENTS = {
     "output": {"help": "folder for the result, which replaces an earlier one"},
     "tuning": {"help": "true or false", "type": _true_or_false},
     "model": {"help": "folder of the stored model"},
-    "fills": {"help": "the folder 'fills' in the output of the features command"},
+    "fills": {"help": "the output folder of the features command"},
     "member": {"help": "the classifier to tune", "choices": list(presets.BATCH_GRIDS)},
     "requests": {"help": "Parquet table of upload requests"},
     "lines": {"help": "Parquet table of the uploaded files' lines"},
@@ -210,7 +209,7 @@ ARGUMENTS = {
     "every": {"help": "keep running with this batch interval, such as '1 minute'"},
     "plan": {"help": "module and query, such as evaluation.roc_auc", "type": _plan},
     "data_dir": {"help": "folder of <table>.parquet files or folders"},
-    "save": {"help": "write the result here as Parquet instead of showing it"},
+    "save": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
 

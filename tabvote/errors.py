@@ -14,4 +14,4 @@ class NotTrainedError(TabvoteError):
 
 
 class OccupiedOutputError(TabvoteError):
-    """An output folder holds something other than an earlier output of the same kind."""
+    """An output folder holds something other than an earlier export."""

@@ -11,6 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType
 
+# Up to this width, a table of all indicator blocks is small, and saves building one per row.
+_MAX_TABULATED_WIDTH = 64
+
 
 def array_literal(values: Iterable, element_type: DataType) -> Column:
     """A constant array. Unlike ``lit``, it takes one call into the JVM however long it is."""
@@ -34,6 +37,9 @@ def slot_of(value: Column, value_type: DataType, categories: Sequence) -> Column
 
 def indicators(slot: Column, width: int) -> Column:
     """An array of ``width`` zeros with a 1 at the slot. The slot just past the end sets none."""
+    if width <= _MAX_TABULATED_WIDTH:
+        blocks = [[float(at == one) for at in range(width)] for one in range(width + 1)]
+        return F.get(array_literal(blocks, ArrayType(DoubleType())), slot)
     one_amid_zeros = array_literal([0.0] * width + [1.0] + [0.0] * width, DoubleType())
     return F.slice(one_amid_zeros, width + 1 - slot, width)
 

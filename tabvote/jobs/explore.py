@@ -1,6 +1,6 @@
 """The exploration job: the profile and the chart tables from which the features were chosen."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote import passengers
@@ -9,7 +9,7 @@ from tabvote.operators import charts
 from tabvote.operators.profile import column_profile
 from tabvote.operators.relational import all_filled, stack
 from tabvote.passengers import LABEL
-from tabvote.sources.files import replace_parquet
+from tabvote.sources.store import Store
 
 # What the charts show: these features, these travel classes, and fares below this limit.
 DISCRETE_FEATURES = ("pclass", "sex", "sibsp", "parch", "embarked")
@@ -65,10 +65,20 @@ REPORT_TABLES = {
 }
 
 
-def write_report(train: DataFrame, report_path: str) -> dict[str, DataFrame]:
-    """Replace each table in the report folder, and return them by name as read back."""
+def write_report(train: DataFrame, report_path: str) -> None:
+    """Write one table per chart and the profile, which replace the previous report together."""
+    spark = train.sparkSession
 
-    def write(name: str) -> DataFrame:
-        return replace_parquet(REPORT_TABLES[name](train), f"{report_path}/{name}")
+    def write_tables(folder: str) -> None:
+        def write_table(name: str) -> None:
+            REPORT_TABLES[name](train).write.parquet(f"{folder}/{name}")
 
-    return dict(zip(REPORT_TABLES, map_concurrently(train.sparkSession, write, REPORT_TABLES)))
+        map_concurrently(spark, write_table, REPORT_TABLES)
+
+    Store(spark, report_path).publish(write_tables, whole=True)
+
+
+def read_report(spark: SparkSession, report_path: str) -> dict[str, DataFrame]:
+    """The current report's tables by name."""
+    folder = Store(spark, report_path).latest_path()
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in REPORT_TABLES}

@@ -1,17 +1,17 @@
 """Jobs that write tables for later fitting and scoring."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabvote import presets
-from tabvote.concurrency import map_concurrently, run_concurrently
-from tabvote.models.storage import save_model
+from tabvote.concurrency import run_concurrently
 from tabvote.operators.profile import column_profile
 from tabvote.operators.relational import select_present, stack
 from tabvote.passengers import KEY, LABEL
-from tabvote.sources.files import replace_parquet
+from tabvote.sources.store import Store, StoredTable
 
 FEATURE_COLUMNS = (KEY, LABEL, "pclass", "sex", "accompanied", "title", "embarked", "fare", "age")
 STAGED_COLUMNS = (KEY, LABEL, "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked")
@@ -25,23 +25,32 @@ def extract(fills: PipelineModel, passengers: DataFrame) -> DataFrame:
     return select_present(fills.transform(passengers), FEATURE_COLUMNS)
 
 
-def write_feature_tables(datasets: Datasets, output_path: str) -> dict[str, DataFrame]:
-    """Fit the fills on the dataset 'train', and replace each dataset's table in the folder.
+def write_feature_tables(datasets: Datasets, output_path: str) -> None:
+    """Fit the fills on the dataset 'train', and write them and each dataset's feature table.
 
-    The fills are stored beside the tables, so that later arrivals can get the same ones.
+    They replace the earlier ones together, so the tables always match each other and the fills.
     """
     spark = datasets["train"].sparkSession
     fills = presets.BATCH_FILLS.fit(datasets["train"])
 
-    def write(name: str) -> DataFrame:
-        return replace_parquet(extract(fills, datasets[name]), f"{output_path}/{name}")
+    def write(folder: str) -> None:
+        tables = [
+            partial(extract(fills, rows).write.parquet, f"{folder}/{name}")
+            for name, rows in datasets.items()
+        ]
+        run_concurrently(spark, partial(fills.save, f"{folder}/fills"), *tables)
 
-    tables, _ = run_concurrently(
-        spark,
-        lambda: map_concurrently(spark, write, datasets),
-        lambda: save_model(spark, fills, f"{output_path}/fills"),
-    )
-    return dict(zip(datasets, tables))
+    Store(spark, output_path).publish(write, whole=True)
+
+
+def read_feature_table(spark: SparkSession, output_path: str, dataset: str) -> DataFrame:
+    """A dataset's current feature table."""
+    return spark.read.parquet(f"{Store(spark, output_path).latest_path()}/{dataset}")
+
+
+def load_fills(spark: SparkSession, output_path: str) -> PipelineModel:
+    """The fills behind the current feature tables, for passengers who arrive later."""
+    return PipelineModel.load(f"{Store(spark, output_path).latest_path()}/fills")
 
 
 def audit_nulls(datasets: Datasets) -> DataFrame:
@@ -58,16 +67,19 @@ def audit_nulls(datasets: Datasets) -> DataFrame:
 def stage_datasets(
     datasets: Datasets, output_path: str, columns: Sequence[str] = STAGED_COLUMNS
 ) -> DataFrame:
-    """Replace one narrow table of all datasets, with a folder per ``dataset``.
+    """Replace one narrow table of all datasets, with a folder per ``dataset``, and read it back.
 
     Each dataset is dealt out evenly over a number of files that follows its size, so the files
     come out alike however lumpy the inputs or repeated their rows.
     """
     sizes = {name: rows.count() for name, rows in datasets.items()}
-    n_cores = next(iter(datasets.values())).sparkSession.sparkContext.defaultParallelism
+    spark = next(iter(datasets.values())).sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
     rows_per_file = min(MAX_ROWS_PER_FILE, sum(sizes.values()) // n_cores + 1)
     spread = {
         name: select_present(rows, columns).repartition(sizes[name] // rows_per_file + 1)
         for name, rows in datasets.items()
     }
-    return replace_parquet(stack(spread, "dataset"), output_path, partition_by=["dataset"])
+    staged, table = stack(spread, "dataset"), StoredTable(spark, output_path)
+    table.publish(staged.write.partitionBy("dataset").parquet, whole=True)
+    return spark.read.schema(staged.schema).parquet(table.latest_path()).select(*staged.columns)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tabvote.operators.joins import broadcast_if_small
 from tabvote.operators.uploads import ACCEPTED, UploadedFiles
 from tabvote.passengers import KEY, LABEL, LABELLED
-from tabvote.sources.files import replace_parquet
-from tabvote.sources.store import LatestTable
+from tabvote.sources.store import LatestTable, StoredTable
 
 
 def passenger_files(lines: DataFrame, only: DataFrame | None = None) -> UploadedFiles:
@@ -20,7 +19,7 @@ def import_records(lines: DataFrame, quarantine_path: str) -> DataFrame:
     records = passenger_files(lines).staged_records()
     is_good = F.col("reason").isNull()
     bad = records.where(~is_good).select("upload_id", "line_no", "line_text", "reason")
-    replace_parquet(bad, quarantine_path)
+    StoredTable(lines.sparkSession, quarantine_path).replace(bad)
     return records.where(is_good).drop("line_text", "reason")
 
 

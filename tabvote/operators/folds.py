@@ -47,36 +47,37 @@ class StratifiedFolds:
 
     def _block_starts(self, keys: DataFrame) -> list[tuple]:
         """The label and first key of every block but the first of each class."""
-        label, key = F.col("label"), F.col("key")
         is_numeric = isinstance(keys.schema["key"].dataType, NumericType)
-        number = key.cast("double") if is_numeric else F.lit(0.0)
-        cuts = [at / self.n_folds for at in range(1, self.n_folds)]
-        lows, highs = (
-            F.percentile_approx(number, [cut + margin for cut in cuts], _SKETCH_ACCURACY)
-            for margin in (-2 / _SKETCH_ACCURACY, 2 / _SKETCH_ACCURACY)
-        )
-
-        # Zones follow the key's order. Odd ones are brackets, even ones the stretches between.
-        zone, ranks = F.lit(1), []
-        for value, n_rows, *edges in keys.groupBy(label).agg(F.count("*"), lows, highs).collect():
+        number = F.col("key").cast("double") if is_numeric else F.lit(0.0)
+        later_blocks, reach = range(1, self.n_folds), 2 / _SKETCH_ACCURACY
+        shares = [at / self.n_folds + side for at in later_blocks for side in (-reach, reach)]
+        brackets = F.percentile_approx(number, shares, _SKETCH_ACCURACY)
+
+        zone, places = F.lit(1), []
+        for label, n_rows, edges in keys.groupBy("label").agg(F.count("*"), brackets).collect():
             size, n_larger = divmod(n_rows, self.n_folds)
-            ranks += [(value, at * size + min(at, n_larger) + 1) for at in range(1, self.n_folds)]
+            places += [(label, at * size + min(at, n_larger) + 1) for at in later_blocks]
             if size > _SKETCH_ACCURACY:
-                zone = F.when(label == value, _zone(number, *edges)).otherwise(zone)
-
-        zoned = keys.withColumn("zone", zone).withColumn("key", F.when(F.col("zone") % 2 == 1, key))
-        counts = zoned.groupBy("label", "zone", "key").count()
-        ranked = with_running_sums(counts, ["label"], ["zone", "key"], {"last": "count"})
-        first, last = F.col("last") - F.col("count") + 1, F.col("last")
-        holders = [F.when((label == v) & F.lit(r).between(first, last), key) for v, r in ranks]
-        found = ranked.agg(*map(F.max, holders)).first() if ranks else []
-        return [(value, start) for (value, _), start in zip(ranks, found) if start is not None]
+                zone = F.when(F.col("label") == label, _zone(number, edges)).otherwise(zone)
+        return _keys_at(keys.withColumn("zone", zone), places) if places else []
 
 
-def _zone(number: Column, lows: Sequence[float], highs: Sequence[float]) -> Column:
-    n_entered = total((number >= low).cast("int") for low in lows)
-    n_passed = total((number > high).cast("int") for high in highs)
+def _zone(number: Column, edges: Sequence[float]) -> Column:
+    """A number that never falls as the key rises: odd inside a bracket, even between them."""
+    n_entered = total((number >= low).cast("int") for low in edges[::2])
+    n_passed = total((number > high).cast("int") for high in edges[1::2])
     return 2 * n_passed + (n_entered > n_passed).cast("int")
 
 
+def _keys_at(zoned: DataFrame, places: Sequence[tuple[int, int]]) -> list[tuple]:
+    """(label, key) for each (label, rank) that exists, given that all lie in odd zones."""
+    key = F.when(F.col("zone") % 2 == 1, F.col("key")).alias("key")
+    counts = zoned.groupBy("label", "zone", key).count()
+    ranked = with_running_sums(counts, ["label"], ["zone", "key"], {"last": "count"})
+    first, last = F.col("last") - F.col("count") + 1, F.col("last")
+    holds = [(F.col("label") == label) & F.lit(rank).between(first, last) for label, rank in places]
+    found = ranked.agg(*(F.max(F.when(condition, F.col("key"))) for condition in holds)).first()
+    return [(label, key) for (label, _), key in zip(places, found) if key is not None]
+
+
 Folds = RandomFolds | StratifiedFolds

@@ -142,7 +142,9 @@ FROM passengers_train WHERE {FULLY_COMPLETE} GROUP BY ALL
 
 def explore_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exploration report, and return every bar of its charts as read back."""
-    report = explore.write_report(read_table(spark, data_dir, TRAIN), work_folder(spark, "report"))
+    path = work_folder(spark, "report")
+    explore.write_report(read_table(spark, data_dir, TRAIN), path)
+    report = explore.read_report(spark, path)
     no_facet, feature, category = F.lit("all"), F.col("feature"), F.col("category")
     axes = {
         "category_share_by_label": (no_facet, feature, category),

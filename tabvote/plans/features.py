@@ -31,8 +31,9 @@ SELECT 'test' AS dataset, * EXCLUDE (full_name, ticket, cabin) FROM passengers_t
 
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training and scoring feature tables, and read both back."""
-    tables = read_passengers(spark, data_dir)
-    written = feature_jobs.write_feature_tables(tables, work_folder(spark, "features"))
+    tables, path = read_passengers(spark, data_dir), work_folder(spark, "features")
+    feature_jobs.write_feature_tables(tables, path)
+    written = {name: feature_jobs.read_feature_table(spark, path, name) for name in tables}
     return stack(written, "dataset")
 
 

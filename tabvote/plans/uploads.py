@@ -9,6 +9,7 @@ from tabvote.operators.uploads import TRAIN_ROUTE, infer_schemas, replay_request
 from tabvote.passengers import LABEL, LABELLED
 from tabvote.session import work_folder
 from tabvote.sources.layout import CsvColumn
+from tabvote.sources.store import StoredTable
 from tabvote.sources.tables import read_table
 
 
@@ -100,7 +101,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine as read back: each bad line with its text and the first fault found in it."""
     path = work_folder(spark, "quarantine")
     import_records(_lines(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return StoredTable(spark, path).read()
 
 
 CSV_QUARANTINE_SQL = f"""

@@ -16,7 +16,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression dominates building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM does not compile longer methods, and a whole ensemble can fuse into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -48,6 +48,16 @@ class Store:
         start = max((at for at, version in enumerate(versions) if version.whole), default=0)
         return versions[start:]
 
+    def latest_path(self) -> str:
+        """The folder of the last finished write."""
+        return self._current_paths()[-1]
+
+    def _current_paths(self) -> list[str]:
+        paths = [version.path for version in self.current()]
+        if not paths:
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        return paths
+
     def publish(self, write: Callable[[str], None], whole: bool, number: int | None = None) -> None:
         """Let ``write`` fill a new folder, then make it count.
 
@@ -70,10 +80,7 @@ class StoredTable(Store):
         return bool(self.versions())
 
     def read(self) -> DataFrame:
-        paths = [version.path for version in self.current()]
-        if not paths:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*self._current_paths())
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         self.publish(rows.write.parquet, whole=True, number=number)

@@ -90,6 +90,7 @@ def test_a_tie_is_one_by_majority_and_zero_by_probability(check):
     [
         (["c", "a", '"\\'], 4, ["0100", "0010", "0001", "0001"]),
         (["c", "a", '"\\'], 3, ["010", "001", "000", "000"]),
+        ([*map(str, range(99)), "a"], 100, ["0" * 99 + "1"] + ["0" * 100] * 3),
         ([], 1, ["1"] * 4),
         ([], 0, [""] * 4),
     ],

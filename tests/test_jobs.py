@@ -1,5 +1,6 @@
 import json
 import statistics
+from pathlib import Path
 
 import pytest
 
@@ -7,22 +8,24 @@ from tabvote import presets
 from tabvote.cli import COMMANDS, build_parser, main
 from tabvote.errors import InvalidInputError, NotTrainedError
 from tabvote.jobs import explore, service
-from tabvote.jobs.features import stage_datasets
+from tabvote.jobs.features import read_feature_table, stage_datasets
 from tabvote.models.classifiers import PriorBaseline
 from tabvote.models.scores import RandomDraw
 from tabvote.passengers import LABELLED, SUBMISSION, UNLABELLED
 from tabvote.plans import submissions
 from tabvote.sources.csv import read_csv
+from tabvote.sources.store import StoredTable
 from tests.support import brute, tables
 from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture
 def paths(odd, tmp_path):
-    """Paths by name: the two CSV inputs, a file that is corrupted on purpose, and free paths."""
+    """Paths by name: good CSV inputs, a file that is corrupted on purpose, and free paths."""
     contents = {
         "train": tables.csv_lines(odd["passengers_train"], LABELLED),
         "test": tables.csv_lines(odd["passengers_test"], list(UNLABELLED)[::-1]),
+        "few": tables.csv_lines(tables.passengers(1, 5), LABELLED),
         "broken": tables.csv_lines([tables.passenger(1) | {"age": "old"}], LABELLED),
     }
     for name, lines in contents.items():
@@ -67,7 +70,8 @@ def test_a_query_can_be_saved(spark, run, paths, odd_dir):
 
 def test_imported_uploads_are_split_into_good_and_bad(spark, odd, odd_dir, run, paths):
     run("import-uploads", f"{odd_dir}/upload_lines.parquet", "output")
-    good, bad = (spark.read.parquet(f"{paths['output']}/{n}") for n in ("records", "quarantine"))
+    good = StoredTable(spark, f"{paths['output']}/records").read()
+    bad = StoredTable(spark, f"{paths['output']}/quarantine").read()
     lines = {(row["upload_id"], row["line_no"]) for row in odd["upload_lines"] if row["line_text"]}
     found = [row[:2] for row in good.collect() + bad.collect()]
     assert_same_rows(found, [line for line in lines if line[1] != 1])
@@ -101,19 +105,20 @@ def test_the_service_from_untrained_to_predicting(spark, odd, paths, tmp_path, m
     assert sorted(predict()) != sorted(first)
 
 
-def test_a_second_report_replaces_the_first(spark, odd, run, tmp_path):
-    for _ in range(2):
-        run("explore", "train", "output")
-    assert {path.name for path in (tmp_path / "output").iterdir()} == set(explore.REPORT_TABLES)
-    profile = spark.read.parquet(str(tmp_path / "output" / "profile")).collect()
+def test_a_second_report_replaces_the_first(spark, odd, run, paths):
+    for source in ("few", "train"):
+        run("explore", source, "output")
+    report = explore.read_report(spark, paths["output"])
+    assert len(report) == 6 and not any(table.isEmpty() for table in report.values())
+    profile = report["profile"].collect()
     assert [row.n_rows for row in profile] == [len(odd["passengers_train"])] * 12
 
 
 def test_second_feature_tables_replace_the_first(spark, odd, run, paths):
-    for _ in range(2):
-        run("features", "train", "test", "output")
+    for source in ("few", "train"):
+        run("features", source, "test", "output")
     for name in ("train", "test"):
-        table = spark.read.parquet(f"{paths['output']}/{name}")
+        table = read_feature_table(spark, paths["output"], name)
         assert table.count() == len(odd[f"passengers_{name}"])
         assert ("survived" in table.columns) == (name == "train")
 
@@ -123,7 +128,8 @@ def test_staging_evens_out_uneven_input(spark, tmp_path):
     lumpy = spark.range(300_000, numPartitions=1).union(spark.range(50, numPartitions=10))
     staged = stage_datasets({"train": lumpy, "test": spark.range(100_000)}, str(tmp_path), ["id"])
     assert_same_rows(staged.groupBy("dataset").count(), [("train", 300_050), ("test", 100_000)])
-    sizes = [file.stat().st_size for file in tmp_path.glob("dataset=*/*.parquet")]
+    current = Path(StoredTable(spark, str(tmp_path)).latest_path())
+    sizes = [file.stat().st_size for file in current.glob("dataset=*/*.parquet")]
     assert len(sizes) > 2 and max(sizes) < 2 * min(sizes)
 
 

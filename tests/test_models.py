@@ -112,6 +112,12 @@ def test_an_ensemble_scores_in_place_even_if_trained_on_one_class(spark, odd_dir
     assert not [word for word in ("Exchange", "Python", "Join") if word in physical_plan(scored)]
 
 
+def test_a_single_row_is_enough_for_a_model(spark, odd_dir, one_of_each):
+    train = read_table(spark, odd_dir, TRAIN).where("survived = 1").dropna().orderBy(KEY).limit(1)
+    scored = _trainer(train).fit(one_of_each, SoftVote).transform(read_table(spark, odd_dir, TEST))
+    assert {row.soft_vote_prediction for row in scored.collect()} == {1}
+
+
 def test_training_needs_rows(spark, odd_dir):
     with pytest.raises(InvalidInputError, match="no rows"):
         _trainer(read_table(spark, odd_dir, TRAIN).limit(0))
