@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabvote.features.encode import FEATURES, Assemble, vector_slots
 from tabvote.functions.categories import nearest
-from tabvote.functions.numbers import random_bucket
+from tabvote.functions.numbers import leading_bits, random_bucket
 from tabvote.session import materialize
 
 TARGET = "label"
@@ -27,6 +27,7 @@ N_BINS = 32
 
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_QUANTILE_BITS = 12
 _SHARD_SEED = 23
 
 
@@ -57,10 +58,12 @@ class TrainingSet:
         self.n_rows = n_rows
         self._label = label
         self._assemble = assemble
-        self._rows = rows.select(key, label, *assemble.columns)
-        vectors = self.with_vectors()
+        vectors = assemble.transform(rows)
         self.width = len(vector_slots(vectors))
         self._numeric = list(vector_slots(vectors, "numeric").values())
+        # The last bits of a fitted mean depend on row order, and a fit would magnify them.
+        steady = {name: F.col(name).cast("float").cast("double") for name in self._numeric}
+        self._rows = rows.select(key, label, *assemble.columns).withColumns(steady)
         self._locks, self._results = {}, {}
 
     def with_vectors(self) -> DataFrame:
@@ -108,8 +111,9 @@ class TrainingSet:
         if not self._numeric:
             return {}
         shares = [(at + 0.5) / N_BINS for at in range(N_BINS)]
-        numbers = (F.col(name).cast("double") for name in self._numeric)
-        found = self._rows.agg(*(F.percentile_approx(number, shares) for number in numbers)).first()
+        # Counts of coarsened values are bounded like a sketch, but do not depend on row order.
+        numbers = (leading_bits(F.col(name), _QUANTILE_BITS) for name in self._numeric)
+        found = self._rows.agg(*(F.percentile(number, shares) for number in numbers)).first()
         return {name: sorted(set(points)) for name, points in zip(self._numeric, found)}
 
     def _weighted(self, rows: DataFrame, *further_keys: Column) -> DataFrame:

@@ -75,6 +75,11 @@ def test_bands_include_their_lower_edge(check):
     check(numbers.band(F.col("x"), [8, 16]), "x double", cases)
 
 
+def test_leading_bits(check):
+    cases = [(7.0, 7.0), (15.0, 14.0), (-0.2, -0.1875), (0.0, 0.0), (None, None)]
+    check(numbers.leading_bits(F.col("x"), 3), "x double", cases)
+
+
 def test_finite_or_null(check):
     cases = [(1.5, 1.5), (math.nan, None), (math.inf, None), (-math.inf, None), (None, None)]
     check(numbers.finite_or_null(F.col("x")), "x double", cases)

@@ -82,12 +82,13 @@ def test_a_model_beats_the_rate_per_sex_and_class(spark, odd, odd_dir, query, th
     assert brute.auc(labels, scores) >= brute.auc(labels, rates) + lead
 
 
-def test_held_out_labels_affect_no_score(spark, odd_dir):
+@pytest.mark.parametrize("name", ["gbt", "rf", "mlp", "kernel"])
+def test_neither_held_out_labels_nor_row_order_affect_a_score(spark, odd_dir, one_of_each, name):
     train = read_table(spark, odd_dir, TRAIN)
     flipped = F.when(F.col(KEY) % 10 >= 7, 1 - F.col(LABEL)).otherwise(F.col(LABEL))
     before, after = (
-        models.score_with_hold_out(rows, presets.BATCH_FEATURES, RandomForest()).drop(LABEL)
-        for rows in (train, train.withColumn(LABEL, flipped))
+        models.score_with_hold_out(rows, presets.BATCH_FEATURES, one_of_each[name]).drop(LABEL)
+        for rows in (train, train.withColumn(LABEL, flipped).repartition(5))
     )
     assert_same_rows(after, before)
 
@@ -128,6 +129,7 @@ def test_cells_stay_few_and_keep_every_rows_weight(spark):
     cells = _training_set(rows, "x").cells(1).collect()
     assert len(cells) == 2 * N_BINS
     assert sum(cell[WEIGHT] for cell in cells) == 200_000
+    assert _training_set(rows.repartition(3), "x").cells(1).collect() == cells
 
 
 def test_boosting_on_cells_equals_boosting_on_rows(spark):
