@@ -28,10 +28,9 @@ from tabvote.session import stage
 
 MATCHES_TYPE = "array<struct<item_id: long, n_shared: long, n_shingles: long>>"
 
-SMALLEST_PARTITION = 16
 INDEX_BLOCK_BYTES = 16 << 20
-# Signature slots are compared for this many windows at a time.
-WINDOWS_AT_ONCE = 2048
+# Windows are signed for about this many shingles at a time, however long the text.
+SHINGLES_AT_ONCE = 32_768
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,8 @@ class Containment:
     """A document contains an item if it has at least the ``threshold`` of the item's shingles.
 
     The search misses such an item at most at the ``miss_rate`` if those shingles stand in a passage
-    no longer than the item. Shingles scattered over a long document are found less surely.
+    no longer than the item. Shingles scattered over a long document are found less surely, and so
+    is an item that mostly repeats itself.
     """
 
     shingle_words: int = 5
@@ -120,10 +120,7 @@ def _sign_items(containment: Containment, chunk: pa.RecordBatch) -> Columns:
     terms = Terms(chunk["text"])
     shingles = terms.shingles(width).distinct(len(chunk))
     bounds = shingles.bounds(len(chunk))
-    partitions = [
-        max(SMALLEST_PARTITION, 1 << (count - width).bit_length())
-        for count in terms.counts.tolist()
-    ]
+    partitions = [1 << (count - width).bit_length() for count in terms.counts.tolist()]
     needed = list(map(cache(containment.slots_needed), np.diff(bounds).tolist(), partitions))
     signatures = minima(shingles.values, bounds[:-1], containment.n_hashes)
     return chunk["item_id"], chunk["text"], partitions, needed, pack_rows(signatures)
@@ -134,33 +131,37 @@ def _slot_keys(signatures: np.ndarray) -> np.ndarray:
     return (signatures ^ random_odd_numbers(signatures.shape[1], np.uint32) >> 1).ravel()
 
 
-def _stride_signatures(shingles: Hashes, n_texts: int, n_hashes: int) -> tuple[np.ndarray, ...]:
-    """The signature of every run of SMALLEST_PARTITION shingles, its text and its place there."""
-    bounds = shingles.bounds(n_texts)
-    counts = -(-np.diff(bounds) // SMALLEST_PARTITION)
-    owners = np.repeat(np.arange(n_texts), counts)
+def _stride_signatures(shingles: Hashes, stride: int, n_hashes: int) -> tuple[np.ndarray, ...]:
+    """The signature of every run of ``stride`` shingles, its text and its place there."""
+    bounds = shingles.bounds(shingles.owners[-1] + 1)
+    counts = -(-np.diff(bounds) // stride)
+    owners = np.repeat(np.arange(len(counts)), counts)
     places = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
-    positions = (bounds[owners] + places * SMALLEST_PARTITION)[:, None]
+    positions = (bounds[owners] + places * stride)[:, None]
     # A text's last run is filled up with its last shingle, which changes no minimum.
-    positions = np.minimum(positions + np.arange(SMALLEST_PARTITION), bounds[owners + 1, None] - 1)
+    positions = np.minimum(positions + np.arange(stride), bounds[owners + 1, None] - 1)
     return row_minima(shingles.values[positions], n_hashes), owners, places
 
 
 def _window_signatures(
-    shingles: Hashes, n_texts: int, n_hashes: int, partitions: Collection[int]
+    shingles: Hashes, n_hashes: int, partitions: Collection[int]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per partition, the signatures and texts of its windows. Each size is merged from the last."""
-    signatures, owners, places = _stride_signatures(shingles, n_texts, n_hashes)
-    stride = SMALLEST_PARTITION
-    while stride <= max(partitions, default=0):
-        following = np.arange(len(owners))
-        following[:-1] += owners[1:] == owners[:-1]
-        windows = np.minimum(signatures, signatures[following])
-        if stride in partitions:
-            yield stride, windows, owners
-        even = places % 2 == 0
-        signatures, owners, places = windows[even], owners[even], places[even] // 2
-        stride *= 2
+    largest = max(partitions)
+    step = max(SHINGLES_AT_ONCE, largest)
+    for first in range(0, len(shingles.values), step):
+        segment = Hashes(*(column[first : first + step + largest] for column in shingles))
+        stride = min(partitions)
+        signatures, owners, places = _stride_signatures(segment, stride, n_hashes)
+        while stride <= largest:
+            following = np.arange(len(owners))
+            following[:-1] += owners[1:] == owners[:-1]
+            windows = np.minimum(signatures, signatures[following])
+            if stride in partitions:
+                yield stride, windows, owners
+            even = places % 2 == 0
+            signatures, owners, places = windows[even], owners[even], places[even] // 2
+            stride *= 2
 
 
 class _Index:
@@ -179,6 +180,8 @@ class _Index:
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the items in it with their shared and total numbers of shingles."""
+        if not self._partitions:
+            return [[]] * len(texts)
         terms = Terms(texts)
         candidates = self._candidates(terms)
         return [
@@ -190,17 +193,15 @@ class _Index:
         candidates: list[set[int]] = [set() for _ in range(terms.n_texts)]
         shingles = terms.shingles(self._containment.shingle_words)
         n_hashes = self._containment.n_hashes
-        levels = _window_signatures(shingles, terms.n_texts, n_hashes, self._partitions)
-        for size, windows, owners in levels:
+        for size, windows, owners in _window_signatures(shingles, n_hashes, self._partitions):
             table, item_rows = self._partitions[size]
-            for first in range(0, len(windows), WINDOWS_AT_ONCE):
-                asked, found = table.find(_slot_keys(windows[first : first + WINDOWS_AT_ONCE]))
-                pairs = (first + asked // n_hashes) * len(self._items) + item_rows[found]
-                pairs, n_agreeing = np.unique(pairs, return_counts=True)
-                window, row = np.divmod(pairs, len(self._items))
-                enough = n_agreeing >= self._needed[row]
-                for text, item in zip(owners[window[enough]], row[enough].tolist(), strict=True):
-                    candidates[text].add(item)
+            asked, found = table.find(_slot_keys(windows))
+            pairs = asked // n_hashes * len(self._items) + item_rows[found]
+            pairs, n_agreeing = np.unique(pairs, return_counts=True)
+            window, row = np.divmod(pairs, len(self._items))
+            enough = n_agreeing >= self._needed[row]
+            for text, item in zip(owners[window[enough]], row[enough].tolist(), strict=True):
+                candidates[text].add(item)
         return candidates
 
     def _verified(self, words: list[bytes], rows: list[int]) -> Iterator[tuple]:
