@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote import passengers
-from tabvote.concurrency import map_concurrently
 from tabvote.operators import charts
 from tabvote.operators.profile import column_profile
 from tabvote.operators.relational import all_filled, stack
 from tabvote.passengers import LABEL
-from tabvote.sources.store import Store
+from tabvote.sources.store import StoredReport
 
 # What the charts show: these features, these travel classes, and fares below this limit.
 DISCRETE_FEATURES = ("pclass", "sex", "sibsp", "parch", "embarked")
@@ -67,18 +66,11 @@ REPORT_TABLES = {
 
 def write_report(train: DataFrame, report_path: str) -> None:
     """Write one table per chart and the profile, which replace the previous report together."""
-    spark = train.sparkSession
-
-    def write_tables(folder: str) -> None:
-        def write_table(name: str) -> None:
-            REPORT_TABLES[name](train).write.parquet(f"{folder}/{name}")
-
-        map_concurrently(spark, write_table, REPORT_TABLES)
-
-    Store(spark, report_path).publish(write_tables, whole=True)
+    tables = {name: make_table(train) for name, make_table in REPORT_TABLES.items()}
+    StoredReport(train.sparkSession, report_path).replace(tables)
 
 
 def read_report(spark: SparkSession, report_path: str) -> dict[str, DataFrame]:
     """The current report's tables by name."""
-    folder = Store(spark, report_path).latest_path()
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in REPORT_TABLES}
+    tables = StoredReport(spark, report_path).read()
+    return {name: tables[name] for name in REPORT_TABLES}

@@ -2,30 +2,56 @@
 
 Every write goes to a new folder and counts only once its marker file exists. Nothing is renamed
 or deleted, which makes this safe on object stores. A store has one writer at a time.
+
+A stream may write millions of versions. All but the first lie in a tree of small folders that is
+searched from its newest end, so finding the current ones lists only a few of them.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabvote.concurrency import map_concurrently
 from tabvote.operators.relational import latest_per_key
 from tabvote.sources.files import create_marker, list_folder
 
-_MARKER = re.compile(r"(?P<folder>(?P<number>\d+)-(?P<kind>whole|part)-[0-9a-f]+)\.done")
+# A folder holds this many versions, or this many folders.
+FAN_OUT = 16
+# This many appended parts of about the same span are merged into one.
+PARTS_PER_MERGE = 8
+
+_MARKER = re.compile(
+    r"(?P<folder>(?P<number>\d+)-(?:(?P<whole>whole)|part|since(?P<first>\d+))-[0-9a-f]+)\.done"
+)
+_BRANCH = re.compile(r"v[0-9]+")
 
 
 @dataclass(frozen=True)
 class Version:
-    """A finished write. A whole version supersedes the earlier ones; a part adds to them."""
+    """A finished write, which stands for all the numbers from ``first`` to its own."""
 
     number: int
-    whole: bool
+    first: int
     path: str
 
+    @property
+    def span(self) -> int:
+        return self.number - self.first + 1
+
+
+def _branch_of(number: int) -> list[str]:
+    """The folders above a version: how many follow, then its leading digits. They sort in order."""
+    digits = []
+    while number := number // FAN_OUT:
+        digits.insert(0, number % FAN_OUT)
+    return [f"v{value:02d}" for value in (len(digits), *digits)] if digits else []
+
 
 class Store:
     """A folder of numbered versions."""
@@ -36,48 +62,67 @@ class Store:
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, list_folder(self.spark, self.path)))
-        return [
-            Version(int(m["number"]), m["kind"] == "whole", f"{self.path}/{m['folder']}")
-            for m in markers
-        ]
+        return self._chain(lambda version: version.number)
 
     def current(self) -> list[Version]:
-        """The last whole version and the parts that came after it."""
-        versions = self.versions()
-        start = max((at for at, version in enumerate(versions) if version.whole), default=0)
-        return versions[start:]
+        """The writes that no later one supersedes, oldest first."""
+        return self._chain(lambda version: version.first)
 
     def latest_path(self) -> str:
         """The folder of the last finished write."""
         return self._current_paths()[-1]
 
-    def _current_paths(self) -> list[str]:
-        paths = [version.path for version in self.current()]
-        if not paths:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        return paths
-
     def publish(self, write: Callable[[str], None], whole: bool, number: int | None = None) -> None:
-        """Let ``write`` fill a new folder, then make it count.
+        """Let ``write`` fill a new folder, then make it count. A whole one supersedes all others.
 
         A stream passes its batch id as the number. A batch that is replayed finds that number
         taken and is skipped.
         """
-        following = max((version.number + 1 for version in self.versions()), default=0)
+        self._publish(write, "whole" if whole else "part", number)
+
+    def _publish(self, write: Callable[[str], None], kind: str, number: int | None) -> None:
+        following = max((version.number + 1 for version in self._chain(lambda _: 0)), default=0)
         number = following if number is None else number
         if number < following:
             return
-        folder = f"{self.path}/{number:012d}-{'whole' if whole else 'part'}-{uuid.uuid4().hex}"
+        name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
+        folder = "/".join([self.path, *_branch_of(number), name])
         write(folder)
         create_marker(self.spark, f"{folder}.done")
 
+    def _current_paths(self) -> list[str]:
+        paths = [version.path for version in self.current()]
+        if not paths:
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        return paths
+
+    def _chain(self, bound_from: Callable[[Version], int]) -> list[Version]:
+        """The newest version, the newest below the bound that it sets, and so on; oldest first."""
+        listing = cache(partial(list_folder, self.spark))
+
+        def newest(branch: list[str], bound: int) -> Version | None:
+            folder = "/".join([self.path, *branch])
+            for name in reversed(listing(folder)):
+                if _BRANCH.fullmatch(name) and [*branch, name] <= _branch_of(bound - 1):
+                    if found := newest([*branch, name], bound):
+                        return found
+                elif (marker := _MARKER.fullmatch(name)) and int(marker["number"]) < bound:
+                    first = 0 if marker["whole"] else int(marker["first"] or marker["number"])
+                    return Version(int(marker["number"]), first, f"{folder}/{marker['folder']}")
+            return None
+
+        chain, bound = [], 2**63
+        while bound and (version := newest([], bound)):
+            chain.append(version)
+            bound = bound_from(version)
+        return chain[::-1]
+
 
 class StoredTable(Store):
     """A Parquet table that is replaced or appended to in all-or-nothing steps."""
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return bool(self.current())
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(*self._current_paths())
@@ -86,7 +131,37 @@ class StoredTable(Store):
         self.publish(rows.write.parquet, whole=True, number=number)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        self.publish(rows.write.parquet, whole=False, number=number)
+        """Add the rows, merged with the latest parts once enough of a like span have gathered.
+
+        Both the folders to read and the rewrites of a row grow with the logarithm of the appends.
+        """
+        older, merged, span = self.current(), [], PARTS_PER_MERGE
+        while len(alike := _trailing(older, span)) >= PARTS_PER_MERGE - 1:
+            older, merged, span = older[: -len(alike)], merged + alike, span * PARTS_PER_MERGE
+        if merged:
+            earlier = self.spark.read.parquet(*(version.path for version in merged))
+            rows = earlier.unionByName(rows).hint("rebalance")
+        self._publish(rows.write.parquet, f"since{merged[-1].first}" if merged else "part", number)
+
+
+def _trailing(versions: Sequence[Version], span: int) -> list[Version]:
+    """The last versions that each stand for fewer than ``span`` numbers, newest first."""
+    return list(takewhile(lambda version: version.span < span, reversed(versions)))
+
+
+class StoredReport(Store):
+    """Named Parquet tables that are replaced together."""
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        def write(folder: str) -> None:
+            map_concurrently(self.spark, lambda n: tables[n].write.parquet(f"{folder}/{n}"), tables)
+
+        self.publish(write, whole=True)
+
+    def read(self) -> dict[str, DataFrame]:
+        folder = self.latest_path()
+        names = list_folder(self.spark, folder)
+        return {name: self.spark.read.parquet(f"{folder}/{name}") for name in names}
 
 
 class LatestTable:
@@ -111,7 +186,7 @@ class LatestTable:
 
     def upsert(self, load: DataFrame, number: int | None = None) -> None:
         if len(self.stored.current()) < self.max_parts:
-            self.stored.append(self._latest(load), number)
+            self.stored.publish(self._latest(load).write.parquet, whole=False, number=number)
         else:
             self.stored.replace(self._latest(self.stored.read().unionByName(load)), number)
 

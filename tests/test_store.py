@@ -2,7 +2,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tabvote.sources.store import LatestTable, StoredTable, TotalsTable
+from tabvote.sources import store
+from tabvote.sources.files import list_folder
+from tabvote.sources.store import LatestTable, Store, StoredTable, TotalsTable
 from tabvote.sources.tables import report_table
 from tests.support.compare import assert_same_rows
 
@@ -19,6 +21,31 @@ def test_appends_add_and_a_replacement_supersedes(spark, tmp_path):
     assert_same_rows(table.read(), [(5,), (6,)])
 
 
+def test_two_hundred_appends_leave_little_to_list_and_to_read(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(200):
+        table.append(spark.range(number, number + 1, numPartitions=1), number)
+    table.append(spark.range(5), 199)
+    listed = []
+
+    def recording(spark, path):
+        listed.extend(names := list_folder(spark, path))
+        return names
+
+    monkeypatch.setattr(store, "list_folder", recording)
+    assert [version.span for version in table.current()] == [64, 64, 64, 8]
+    assert len(listed) < 5 * (2 * store.FAN_OUT + 1)
+    assert_same_rows(table.read(), zip(range(200)))
+
+
+def test_versions_keep_their_order_across_gaps_and_folders(spark, tmp_path):
+    numbers, versions = [3, 15, 16, 255, 256, 4097, 10**9], Store(spark, str(tmp_path))
+    for number in (*numbers, 20):
+        versions.publish(lambda _: None, whole=number == 255, number=number)
+    assert [version.number for version in versions.versions()] == numbers
+    assert [version.number for version in versions.current()] == numbers[3:]
+
+
 def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(1))
