@@ -9,7 +9,6 @@ from tabvote.jobs.uploads import passenger_files
 from tabvote.models.classifiers import Classifier
 from tabvote.models.scores import prediction_of
 from tabvote.models.storage import is_trained, load_model, save_model
-from tabvote.operators.joins import broadcast_if_small
 from tabvote.operators.uploads import replay_requests
 from tabvote.passengers import KEY, LABEL
 from tabvote.session import materialize, stage
@@ -29,6 +28,9 @@ class UploadService:
 
     A run's predictions and its record of handled requests become visible together, so a request is
     answered once however often runs stop and restart. Models that a stopped run saved are reused.
+
+    Unlike the train job, the service cannot refuse a training file once it has been accepted. If
+    such a file has no age, fare or port at all, that column gets a constant and plays no part.
     """
 
     def __init__(self, spark: SparkSession, folder: str, classifier: Classifier | None = None):
@@ -69,7 +71,7 @@ class UploadService:
         is_training = F.col("status") == "trained"
         model = F.when(is_training, F.col("upload_id")).otherwise(F.col("model_upload_id"))
         used = outcomes.where(model.isNotNull()).select("upload_id", "status", model.alias("model"))
-        routed = files.by_upload.join(records.drop("line_text", "reason"), broadcast_if_small(used))
+        routed = files.join_by_upload(records.drop("line_text", "reason"), used)
         by_model = stage(routed, "routed", partition_by=["model", "status"])
         # Each model is a distributed fit of its own, so only their ids are gathered.
         models = [row.model for row in used.select("model").distinct().toLocalIterator()]

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabvote.operators.joins import broadcast_if_small
 from tabvote.operators.uploads import ACCEPTED, UploadedFiles
 from tabvote.passengers import KEY, LABEL, LABELLED
+from tabvote.session import materialize
 from tabvote.sources.store import LatestTable, StoredTable
 
 
@@ -33,8 +33,8 @@ def merge_load(requests: DataFrame, lines: DataFrame, table_path: str) -> None:
     files = passenger_files(lines, only=requests)
     records = files.staged_records()
     accepted = files.verdicts(requests, records).where(F.col("verdict") == ACCEPTED)
-    arrivals = broadcast_if_small(accepted.select("upload_id", "received_at"))
-    load = files.by_upload.join(records, arrivals)
+    arrivals = materialize(accepted.select("upload_id", "received_at"))
+    load = files.join_by_upload(records, arrivals)
     passenger_table(lines.sparkSession, table_path).upsert(
         load.select(*LABELLED.names, "upload_id", "line_no", "received_at")
     )

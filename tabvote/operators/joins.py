@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.session import materialize
@@ -14,6 +14,7 @@ MAX_BROADCAST_ROWS = 100_000
 PROBE_FRACTION = 0.01
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
+N_SALTS = 4_096
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -52,8 +53,20 @@ class Lookup:
         keys = list(self.keys)
         if not self.hot_hashes:
             return rows.join(table, keys, how)
-        # Equal values hash alike only under equal types.
-        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-        is_hot = F.xxhash64(*typed_keys).isin(*self.hot_hashes)
+        is_hot = self._is_hot(rows)
         hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
         return rows.where(~is_hot).join(table, keys, how).unionByName(hot)
+
+    def salted_join(self, rows: DataFrame, table: DataFrame, how: str, spread_by: str) -> DataFrame:
+        """The same join with each side read once. A hot key's rows are dealt by another column."""
+        if not self.hot_hashes:
+            return rows.join(table, list(self.keys), how)
+        n_salts = F.when(self._is_hot(rows), N_SALTS).otherwise(1).cast("bigint")
+        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
+        copied = table.withColumn("_salt", F.explode(F.sequence(n_salts * 0, n_salts - 1)))
+        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _is_hot(self, rows: DataFrame) -> Column:
+        # Equal values hash alike only under equal types.
+        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys]
+        return F.xxhash64(*typed_keys).isin(*self.hot_hashes)

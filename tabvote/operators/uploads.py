@@ -5,18 +5,25 @@ every other non-empty line is a record. Lines are the unit of work, so one huge
 the cluster like many small ones. Repeated table rows count once.
 """
 
+import operator
+from functools import cached_property, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.functions import csv_fields
-from tabvote.operators.joins import Lookup, broadcast_if_small
+from tabvote.operators import joins
 from tabvote.operators.ordering import with_running_maxima
-from tabvote.session import stage
+from tabvote.session import materialize, stage
 from tabvote.sources.layout import CsvLayout
 
 TRAIN_ROUTE = "train"
 ACCEPTED = "ok"
 
+# A load's ids are tallied in this many equal buckets, and read as at most this many ranges.
+N_ID_BUCKETS = 65_536
+MAX_ID_RANGES = 32
+
 _LINE = ["upload_id", "line_no", "line_text"]
 
 
@@ -33,11 +40,27 @@ def _records(lines: DataFrame) -> DataFrame:
     return _split(lines, F.col("line_no") != 1)
 
 
+def _around_ids(wanted: DataFrame) -> Column:
+    """A condition on few ranges of upload ids that covers the wanted ones and skips wide gaps."""
+    upload_id = F.col("upload_id")
+    ends = F.min(upload_id), F.max(upload_id)
+    lowest, highest = wanted.agg(*ends).first()
+    if lowest is None:
+        return F.lit(False)
+    bucket = F.floor(upload_id / ((highest - lowest) // N_ID_BUCKETS + 1))
+    starts, stops = zip(*sorted(row[1:] for row in wanted.groupBy(bucket).agg(*ends).collect()))
+    by_gap = sorted(range(1, len(starts)), key=lambda at: stops[at - 1] - starts[at])
+    cuts = [0, *sorted(by_gap[: MAX_ID_RANGES - 1]), len(starts)]
+    ranges = (upload_id.between(starts[a], stops[b - 1]) for a, b in zip(cuts, cuts[1:]))
+    return reduce(operator.or_, ranges)
+
+
 class UploadedFiles:
     """The lines of the uploads, read under one layout with a key and a label.
 
-    With ``only``, a table of requests, just their files are read. The range of their ids reaches
-    the scan, so a small load skips most of a long history.
+    With ``only``, a table of requests, just their files are read. The ranges of their ids reach
+    the scan, so a small load skips most of a long history, also if some of its requests are late.
+    The lines are read twice: once for the headers and once for the records.
     """
 
     def __init__(
@@ -51,30 +74,40 @@ class UploadedFiles:
         self.layout = layout
         self.key = key
         self.label = label
-        if only is None:
-            self.by_upload = Lookup.probe(lines, ["upload_id"])
-            self.lines = lines
-        else:
-            wanted = broadcast_if_small(only.select("upload_id").distinct())
-            lowest, highest = wanted.agg(F.min("upload_id"), F.max("upload_id")).first()
-            in_range = lines.where(F.col("upload_id").between(lowest, highest))
-            self.by_upload = Lookup.probe(in_range, ["upload_id"])
-            self.lines = self.by_upload.join(in_range, wanted, "semi")
+        self.lines = self._scanned = lines
+        if only is not None:
+            wanted = materialize(only.select("upload_id").distinct())
+            self._scanned = lines.where(_around_ids(wanted))
+            self.lines = self.join_by_upload(self._scanned, wanted, "semi")
+
+    def join_by_upload(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join lines or records to a table with one row per upload, which is already computed."""
+        if table.count() <= joins.MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(table), "upload_id", how)
+        return self._large_files.salted_join(rows, table, how, spread_by="line_no")
+
+    @cached_property
+    def _large_files(self) -> joins.Lookup:
+        return joins.Lookup.probe(self._scanned, ["upload_id"])
+
+    @cached_property
+    def _header_places(self) -> DataFrame:
+        """Per file, its number of fields and each column's place among them, or -1."""
+        fields = F.col("fields")
+        places = (
+            (F.array_position(fields, column.header).cast("int") - 1).alias(f"{column.name}_at")
+            for column in self.layout
+        )
+        n_fields = F.array_size(fields).alias("n_fields")
+        return materialize(_headers(self.lines).select("upload_id", n_fields, *places))
 
     def records(self) -> DataFrame:
         """Every record, typed by its own file's header.
 
         A bad record has a ``reason`` and keeps its ``line_text``; both are null for a good one.
         """
-        fields = F.col("fields")
-        places = {c.name: F.array_position(fields, c.header).cast("int") - 1 for c in self.layout}
-        headers = _headers(self.lines).select(
-            "upload_id",
-            F.array_size(fields).alias("n_fields"),
-            *(place.alias(f"{name}_at") for name, place in places.items()),
-        )
-        texts = self.by_upload.join(_records(self.lines), headers, "left").withColumns(
-            {f"{name}_text": F.get(fields, F.col(f"{name}_at")) for name in places}
+        texts = self.join_by_upload(_records(self.lines), self._header_places, "left").withColumns(
+            {f"{name}_text": F.get("fields", F.col(f"{name}_at")) for name in self.layout.names}
         )
         typed = texts.withColumns(
             {
@@ -126,10 +159,10 @@ class UploadedFiles:
         )
 
         def has_columns(layout: CsvLayout) -> Column:
-            required = F.lit([column.header for column in layout if column.required])
-            return F.array_size(F.array_except(required, F.col("fields"))) == 0
+            places = (F.col(f"{column.name}_at") for column in layout if column.required)
+            return F.array_min(F.array(*places)) >= 0
 
-        headers = _headers(self.lines).select(
+        headers = self._header_places.select(
             "upload_id",
             has_columns(self.layout.without(self.label)).alias("can_score"),
             has_columns(self.layout).alias("can_train"),

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tabvote.jobs.serve import UploadService
 from tabvote.jobs.uploads import merge_load, passenger_files, passenger_table
 from tabvote.models.classifiers import PriorBaseline
+from tabvote.operators import joins
 from tabvote.plans import uploads
+from tabvote.session import materialize
 from tabvote.sources import store
 from tabvote.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, physical_plan
@@ -36,6 +38,31 @@ def test_a_load_reads_only_its_range_of_uploads(requests, lines, settings):
     assert {row.upload_id for row in files.records().collect()} == {4, 7}
 
 
+def test_a_late_request_does_not_widen_the_range_to_the_history(spark, lines, settings):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    wanted = spark.range(10**9, 10**9 + 500).union(spark.range(4, 5)).toDF("upload_id")
+    plan = physical_plan(passenger_files(lines, only=wanted).records())
+    assert "LessThanOrEqual(upload_id,4)" in plan and f"ThanOrEqual(upload_id,{10**9})" in plan
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000], ids=["salted", "broadcast"])
+def test_validation_reads_the_lines_twice(spark, odd_dir, monkeypatch, max_broadcast_rows):
+    hot = {"PROBE_FRACTION": 1.0, "MIN_HOT_ROWS": 20, "MAX_BROADCAST_ROWS": max_broadcast_rows}
+    for name, value in hot.items():
+        monkeypatch.setattr(joins, name, value)
+    plans = []
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("tabvote.operators.uploads.materialize", recording)
+    verdicts = recording(uploads.csv_scan_validated(spark, odd_dir))
+    assert [plan.count("line_text:string>") for plan in plans] == [1, 1]
+    assert ("_salt" in plans[-1]) == (max_broadcast_rows == 0)
+    assert_matches_sql(verdicts, uploads.CSV_SCAN_VALIDATED_SQL, odd_dir)
+
+
 def test_loads_may_be_late_repeated_or_empty(spark, odd_dir, requests, lines, tmp_path):
     is_new = F.col("upload_id").between(5, 100)
     for wanted in (is_new, ~is_new, is_new, F.lit(False)):
