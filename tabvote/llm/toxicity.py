@@ -4,14 +4,15 @@ Abuse often names a group, so a plain classifier learns that naming the group is
 labelled sentence with an identity term is paired with copies that name another group instead, and
 the squared change of the score between them is added to the loss.
 
-The model is a sparse logistic regression on which words and word beginnings a text has. Weights
-are never negative, so harmless text around an insult, however long, cannot hide it. Spark counts
-and selects the features and finds the counterfactuals; only bit rows of the sample are collected.
+The model is a sparse logistic regression on whether a text has a word or word beginning once, twice
+or three times. Weights are never negative, so harmless text around an insult, however long, cannot
+hide it. Spark counts and selects the features and finds the counterfactuals; only bit rows of the
+bounded sample are collected.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -49,6 +50,8 @@ IDENTITY_GROUPS = (
 )
 
 STEM_BYTES = (4, 5, 6, 7)
+# A feature is a hash, followed by two bits for how many repeats of it a text must have.
+MAX_REPEATS = 2
 # A task adds up the feature counts of this many chunks before it hands them to Spark.
 CHUNKS_PER_COUNT = 64
 MAX_SWEEPS = 200
@@ -57,16 +60,35 @@ TOLERANCE = 1e-3
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 
+class _FeatureIndex:
+    """Some sorted features, ready to be looked for in texts."""
+
+    def __init__(self, features: np.ndarray):
+        self._hashes = HashIndex(features >> 2)
+        self._repeats = (features & 3).astype(np.int64)
+
+    def __len__(self) -> int:
+        return len(self._repeats)
+
+    def presence(self, texts: pa.Array) -> np.ndarray:
+        """Which of the features each text has."""
+        counts = np.zeros((len(texts), len(self)), dtype=np.int32)
+        for hashes in _feature_hashes(Terms(texts)):
+            asked, found = self._hashes.find(hashes.values >> 2)
+            np.add.at(counts, (hashes.owners[asked], found), 1)
+        return counts > self._repeats
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted feature hashes, and the log odds as a function of which of them a text has."""
+    """Sorted features, and the log odds as a function of which of them a text has."""
 
     features: np.ndarray
     log_odds: Linear
 
     def score(self, text: Column | str) -> Column:
         """The chance that a whole text is toxic. Null and empty texts get the lowest score."""
-        compute = partial(_score, HashIndex(self.features), self.log_odds)
+        compute = partial(_score, _FeatureIndex(self.features), self.log_odds)
         return text_function(compute, "double")(text)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -97,7 +119,7 @@ class ToxicityClassifier:
         """
         sample = labelled_sample(texts_of(docs), labels, self.max_labelled)
         features = self._select_features(sample)
-        index = HashIndex(features)
+        index = _FeatureIndex(features)
         encoded = map_chunks(sample, partial(_encode, index), "doc_id long, label int, bits binary")
         rows = encoded.groupBy("doc_id", "label").agg(F.max("bits").alias("bits")).toArrow()
         penalty = self.fairness * self._swap_moments(sample, index)
@@ -124,7 +146,7 @@ class ToxicityClassifier:
         )
         return np.sort(np.array([row.feature for row in best], dtype=np.int64).view(np.uint64))
 
-    def _swap_moments(self, sample: DataFrame, index: HashIndex) -> np.ndarray:
+    def _swap_moments(self, sample: DataFrame, index: _FeatureIndex) -> np.ndarray:
         """The matrix M for which w'Mw is the summed squared change of the log odds under swaps."""
         alternatives = {
             term.lower().encode(): [other.lower().encode() for other in group if other != term]
@@ -134,7 +156,7 @@ class ToxicityClassifier:
         swap = partial(_swap_products, index, alternatives)
         products = map_chunks(sample, swap, "row long, column long, value double")
         sums = products.groupBy("row", "column").agg(F.sum("value").alias("value")).toArrow()
-        moments = np.zeros((len(index.ordered),) * 2)
+        moments = np.zeros((len(index),) * 2)
         moments[sums["row"].to_numpy(), sums["column"].to_numpy()] = sums["value"].to_numpy()
         return moments
 
@@ -143,57 +165,60 @@ def _feature_hashes(terms: Terms) -> list[Hashes]:
     return [terms.hashes, *(terms.stems(n_bytes)[1] for n_bytes in STEM_BYTES)]
 
 
-def _presence(index: HashIndex, texts: pa.Array) -> np.ndarray:
-    """Which of the indexed features each text has."""
-    present = np.zeros((len(texts), len(index.ordered)), dtype=bool)
-    for hashes in _feature_hashes(Terms(texts)):
-        asked, found = index.find(hashes.values)
-        present[hashes.owners[asked], found] = True
-    return present
+def _score(index: _FeatureIndex, log_odds: Linear, texts: pa.Array) -> np.ndarray:
+    return sigmoid(log_odds(index.presence(texts)))
 
 
-def _score(index: HashIndex, log_odds: Linear, texts: pa.Array) -> np.ndarray:
-    return sigmoid(log_odds(_presence(index, texts)))
-
-
-def _encode(index: HashIndex, chunk: pa.RecordBatch) -> Columns:
-    bits = np.packbits(_presence(index, chunk["text"]), axis=1)
+def _encode(index: _FeatureIndex, chunk: pa.RecordBatch) -> Columns:
+    bits = np.packbits(index.presence(chunk["text"]), axis=1)
     return chunk["doc_id"], chunk["label"], pack_rows(bits)
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    def labelled_features(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        sets = [hashes.distinct(len(chunk)) for hashes in _feature_hashes(Terms(chunk["text"]))]
-        values, owners = map(np.concatenate, zip(*sets, strict=True))
-        return values.view(np.int64), chunk["label"].to_numpy()[owners] == 1
-
-    for some in batched(map(labelled_features, chunks_of(batches)), CHUNKS_PER_COUNT):
-        values, is_toxic = map(np.concatenate, zip(*some, strict=True))
+    def labelled_features(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for chunk in chunks:
+            is_toxic = chunk["label"].to_numpy() == 1
+            for hashes in _feature_hashes(Terms(chunk["text"])):
+                (values, owners), counts = hashes.counted(len(chunk))
+                for repeats in range(MAX_REPEATS + 1):
+                    has = counts > repeats
+                    yield (values[has] >> 2 << 2 | repeats).view(np.int64), is_toxic[owners[has]]
+
+    for chunks in batched(chunks_of(batches), CHUNKS_PER_COUNT):
+        values, is_toxic = map(np.concatenate, zip(*labelled_features(chunks), strict=True))
         features, n_docs = np.unique(values, return_counts=True)
         in_toxic = np.searchsorted(features, np.sort(values[is_toxic]))
         n_toxic = np.bincount(in_toxic, minlength=len(features))
         yield features, n_toxic, n_docs - n_toxic
 
 
+def _sentences_naming(identities: Collection[bytes], text: str) -> dict[bytes, list[bytes]]:
+    """Per identity term, the words of all sentences with it, so that repeats are swapped too."""
+    sentences, naming = Terms(pa.array(_SENTENCE.findall(text), pa.string())), defaultdict(list)
+    for words in map(sentences.spelled, range(sentences.n_texts)):
+        for term in set(words).intersection(identities):
+            naming[term] += words
+    return naming
+
+
 def _swap_products(
-    index: HashIndex, alternatives: dict[bytes, list[bytes]], chunk: pa.RecordBatch
+    index: _FeatureIndex, alternatives: dict[bytes, list[bytes]], chunk: pa.RecordBatch
 ) -> Columns:
     """Sums of products of the feature changes between sentences and their counterfactuals."""
     terms = Terms(chunk["text"])
     identities = Terms(pa.array([b" ".join(alternatives)], pa.string())).hashes.values
     products: Counter[tuple[int, int]] = Counter()
     for row in np.unique(terms.owners[np.isin(terms.hashes.values, identities)]):
-        sentences = Terms(pa.array(_SENTENCE.findall(chunk["text"][row].as_py()), pa.string()))
-        for number in np.unique(sentences.owners[np.isin(sentences.hashes.values, identities)]):
-            words = set(sentences.spelled(number))
-            for term in words & alternatives.keys():
-                frame = b" ".join(words - {term})
-                versions = [frame + b" " + word for word in (term, *alternatives[term])]
-                present = _presence(index, pa.array(versions, pa.string()))
-                changed = np.flatnonzero((present != present[0]).any(axis=0))
-                changes = present[1:, changed].astype(float) - present[0, changed]
-                for (one, other), value in np.ndenumerate(changes.T @ changes):
-                    products[changed[one], changed[other]] += value / len(changes)
+        for term, words in _sentences_naming(alternatives, chunk["text"][row].as_py()).items():
+            versions = [
+                b" ".join(swapped if word == term else word for word in words)
+                for swapped in (term, *alternatives[term])
+            ]
+            present = index.presence(pa.array(versions, pa.string()))
+            changed = np.flatnonzero((present != present[0]).any(axis=0))
+            changes = present[1:, changed].astype(float) - present[0, changed]
+            for (one, other), value in np.ndenumerate(changes.T @ changes):
+                products[changed[one], changed[other]] += value / len(changes)
     return [*zip(*products, strict=True), list(products.values())]
 
 

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tabvote.llm.batches import run_edges
+
 SPACE = ord(" ")
 _BASE = 0x9E3779B97F4A7C15
 
@@ -83,12 +85,15 @@ class Hashes(NamedTuple):
 
     def distinct(self, n_texts: int) -> "Hashes":
         """Each text's hashes as a sorted set."""
+        return self.counted(n_texts)[0]
+
+    def counted(self, n_texts: int) -> tuple["Hashes", np.ndarray]:
+        """Each text's hashes as a sorted set, and how often the text has each."""
         values = self.values.copy()
         for first, last in pairwise(self.bounds(n_texts).tolist()):
             values[first:last].sort()
-        is_new = np.ones(len(values), dtype=bool)
-        is_new[1:] = (values[1:] != values[:-1]) | (self.owners[1:] != self.owners[:-1])
-        return Hashes(values[is_new], self.owners[is_new])
+        edges = run_edges(values, self.owners)
+        return Hashes(values[edges[:-1]], self.owners[edges[:-1]]), np.diff(edges)
 
 
 class Words:
