@@ -1,5 +1,6 @@
 import os
 import statistics
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
@@ -49,12 +50,15 @@ def settings(spark):
 
     def change(values):
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -86,9 +90,25 @@ def small_models(monkeypatch):
     monkeypatch.setattr(presets, "SERVICE_CLASSIFIER", small(presets.SERVICE_CLASSIFIER))
 
 
+@pytest.fixture(scope="session")
+def group_baseline(odd):
+    """The accuracy on a table of predicting the commoner training label per sex and class."""
+    labels = defaultdict(list)
+    for row in odd["passengers_train"]:
+        labels[row["sex"], row["pclass"]].append(row["survived"])
+
+    def accuracy(name):
+        return statistics.fmean(
+            row["survived"] == statistics.mode(labels.get((row["sex"], row["pclass"]), [0]))
+            for row in odd[name]
+        )
+
+    return accuracy
+
+
 @pytest.fixture
-def assert_predicts_well(odd):
-    """Check for one prediction per scoring row, far more accurate than the commoner label."""
+def assert_predicts_well(odd, group_baseline):
+    """Check for one prediction per scoring row, more accurate than sex and class alone allow."""
     passengers = odd["passengers_test"]
     truth = {row["passenger_id"]: row["survived"] for row in passengers}
     rate = statistics.fmean(truth.values())
@@ -97,5 +117,6 @@ def assert_predicts_well(odd):
         assert sorted(r.passenger_id for r in rows) == sorted(r["passenger_id"] for r in passengers)
         accuracy = statistics.fmean(row.survived == truth[row.passenger_id] for row in rows)
         assert accuracy > max(rate, 1 - rate) + 0.1
+        assert accuracy > group_baseline("passengers_test")
 
     return check
