@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tabvote.llm.batches import text_function
 from tabvote.operators.joins import broadcast_if_small
 from tabvote.operators.ordering import with_row_number, with_running_sums
+from tabvote.operators.relational import column_named
 from tabvote.session import stage
 
 # Adds a ``weight`` to a table with one row per ``source``.
@@ -73,7 +74,7 @@ class Mix:
     seed: int = 0
 
     def allot(self, docs: DataFrame) -> DataFrame:
-        """Per input row, its ``size``, its source's size and ``target``, and what is taken of it."""
+        """Per input row, its ``size``, its source's size and ``target``, and the words taken."""
         measured = stage(self._measured(docs, F.col("doc_id")), "sizes")
         return _with_copies(measured, self._plan(measured)).select(
             F.col("carried").alias("doc_id"),
@@ -91,7 +92,7 @@ class Mix:
         A column named ``epoch`` in the input is replaced.
         """
         plan = self._plan(stage(self._measured(docs, F.lit(0)), "sizes"))
-        rows = self._measured(docs, F.struct(*docs.drop("epoch")))
+        rows = self._measured(docs, F.struct(*map(column_named, docs.drop("epoch").columns)))
         taken = _with_copies(rows, plan).where(F.col("copies") > 0)
         epochs = F.sequence(F.lit(0), F.col("copies") - 1)
         return taken.select("carried.*", F.explode(epochs).alias("epoch"))

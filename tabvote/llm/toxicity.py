@@ -122,7 +122,7 @@ class ToxicityClassifier:
         index = _FeatureIndex(features)
         encoded = map_chunks(sample, partial(_encode, index), "doc_id long, label int, bits binary")
         rows = encoded.groupBy("doc_id", "label").agg(F.max("bits").alias("bits")).toArrow()
-        penalty = self.fairness * self._swap_moments(sample, index)
+        penalty = self._swap_penalty(sample, index)
         fitted = _fit_weights(rows.sort_by("doc_id"), penalty, self.sparsity)
         used = fitted.weights > 0
         return ToxicityModel(features[used], Linear(fitted.weights[used], fitted.bias))
@@ -146,8 +146,8 @@ class ToxicityClassifier:
         )
         return np.sort(np.array([row.feature for row in best], dtype=np.int64).view(np.uint64))
 
-    def _swap_moments(self, sample: DataFrame, index: _FeatureIndex) -> np.ndarray:
-        """The matrix M for which w'Mw is the summed squared change of the log odds under swaps."""
+    def _swap_penalty(self, sample: DataFrame, index: _FeatureIndex) -> np.ndarray:
+        """The matrix M for which w'Mw is what the changes of the log odds under swaps cost."""
         alternatives = {
             term.lower().encode(): [other.lower().encode() for other in group if other != term]
             for group in self.identity_groups
@@ -155,10 +155,11 @@ class ToxicityClassifier:
         }
         swap = partial(_swap_products, index, alternatives)
         products = map_chunks(sample, swap, "row long, column long, value double")
-        sums = products.groupBy("row", "column").agg(F.sum("value").alias("value")).toArrow()
-        moments = np.zeros((len(index),) * 2)
-        moments[sums["row"].to_numpy(), sums["column"].to_numpy()] = sums["value"].to_numpy()
-        return moments
+        cost = (F.sum("value") * self.fairness).alias("cost")
+        sums = products.groupBy("row", "column").agg(cost).toArrow()
+        penalty = np.zeros((len(index), len(index)))
+        penalty[sums["row"].to_numpy(), sums["column"].to_numpy()] = sums["cost"].to_numpy()
+        return penalty
 
 
 def _feature_hashes(terms: Terms) -> list[Hashes]:

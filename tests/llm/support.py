@@ -9,6 +9,7 @@ from collections.abc import Iterable
 CLASHING_COLUMNS = (
     *("id", "key", "group", "component", "other", "count", "size", "block", "data", "copies"),
     *("label", "score", "spans", "kept", "target", "weight", "term", "section", "name", "item_id"),
+    "text.length",
 )
 
 _SYLLABLES = [a + b for a in "bdfgklmnprstvz" for b in "aeiouäé"]
