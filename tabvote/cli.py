@@ -6,12 +6,14 @@ import json
 import pkgutil
 import sys
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabvote import presets
-from tabvote.errors import TabvoteError
+from tabvote.errors import InvalidInputError, TabvoteError
 from tabvote.jobs import service
+from tabvote.jobs.evaluate import evaluate_model
 from tabvote.jobs.explore import write_report
 from tabvote.jobs.features import load_fills, stage_datasets, write_feature_tables
 from tabvote.jobs.inputs import load_labelled, load_train_and_test
@@ -34,25 +36,50 @@ def _print_report(lines: Iterable[dict]) -> None:
         print(json.dumps(line))
 
 
-def submit(spark: SparkSession, train_csv: str, test_csv: str, output: str, tuning: bool) -> None:
+def submit(
+    spark: SparkSession,
+    train_csv: str,
+    test_csv: str,
+    output: str,
+    tuning: bool,
+    model: str | None = None,
+    report: str | None = None,
+) -> None:
     """Fit three classifiers, tuned or not, and write their majority vote as one sorted file."""
-    _print_report(train_and_submit(spark, train_csv, test_csv, output, tuning))
+    _print_report(train_and_submit(spark, train_csv, test_csv, output, tuning, model, report))
 
 
-def study(spark: SparkSession, train_csv: str, test_csv: str, output: str) -> None:
+def study(
+    spark: SparkSession,
+    train_csv: str,
+    test_csv: str,
+    output: str,
+    model: str | None = None,
+    report: str | None = None,
+) -> None:
     """Tune three classifiers on the large grids and write their vote by mean probability."""
-    _print_report(study_and_submit(spark, train_csv, test_csv, output))
+    winners = study_and_submit(spark, train_csv, test_csv, output, model, report).collect()
+    _print_report(row.asDict() | {"settings": json.loads(row.settings)} for row in sorted(winners))
 
 
-def train(spark: SparkSession, train_csv: str, model: str) -> None:
-    """Fit preprocessing and boosted trees, and store them in place of the previous model."""
-    service.train(spark, train_csv, model)
+def train(
+    spark: SparkSession,
+    train_csv: str,
+    model: str,
+    classifier: str | None = None,
+    settings: dict | None = None,
+) -> None:
+    """Fit preprocessing and a classifier, and store them in place of the previous model."""
+    chosen = presets.CLASSIFIERS[classifier] if classifier else presets.SERVICE_CLASSIFIER
+    if unknown := (settings or {}).keys() - vars(chosen).keys():
+        raise InvalidInputError(f"{chosen} has no setting {', '.join(sorted(unknown))}")
+    service.train(spark, train_csv, model, replace(chosen, **(settings or {})))
 
 
 def tune(spark: SparkSession, member: str, train_csv: str, model: str) -> None:
     """Search one classifier's grid, and store its best point in place of the previous model."""
-    points = tune_member(load_labelled(spark, train_csv), member, model)
-    _print_report(point.describe() for point in points)
+    search = tune_member(load_labelled(spark, train_csv), member, model)
+    _print_report(point.describe() for point in search.points)
 
 
 def predict(spark: SparkSession, model: str, test_csv: str, output: str) -> None:
@@ -60,6 +87,12 @@ def predict(spark: SparkSession, model: str, test_csv: str, output: str) -> None
     service.predict(spark, model, test_csv, output)
 
 
+def evaluate(spark: SparkSession, model: str, labelled_csv: str, report: str) -> None:
+    """Measure the stored model, and each member of an ensemble, on labelled passengers."""
+    metrics = evaluate_model(model, load_labelled(spark, labelled_csv), report)
+    _print_report(row.asDict() for row in sorted(metrics.collect()))
+
+
 def explore(spark: SparkSession, train_csv: str, output: str) -> None:
     """Write the column profile and the table behind each exploration chart."""
     write_report(load_labelled(spark, train_csv), output)
@@ -163,6 +196,12 @@ def _true_or_false(text: str) -> bool:
     return text.lower() == "true"
 
 
+def _json_object(text: str) -> dict:
+    if not isinstance(value := json.loads(text), dict):
+        raise argparse.ArgumentTypeError(f"expected a JSON object, not {text!r}")
+    return value
+
+
 def _plan(name: str) -> Callable:
     module, _, function = name.partition(".")
     try:
@@ -177,6 +216,7 @@ COMMANDS = (
     train,
     tune,
     predict,
+    evaluate,
     explore,
     features,
     stage,
@@ -199,6 +239,10 @@ ARGUMENTS = {
     "output": {"help": "folder for the result, which replaces an earlier one"},
     "tuning": {"help": "true or false", "type": _true_or_false},
     "model": {"help": "folder of the stored model"},
+    "labelled_csv": {"help": "CSV file or folder of labelled passengers that the model never saw"},
+    "report": {"help": "folder for the tables of metrics, which replace earlier ones"},
+    "classifier": {"help": "instead of 100 boosted trees", "choices": list(presets.CLASSIFIERS)},
+    "settings": {"help": 'changes to its settings, such as {"max_depth": 4}', "type": _json_object},
     "fills": {"help": "the output folder of the features command"},
     "member": {"help": "the classifier to tune", "choices": list(presets.BATCH_GRIDS)},
     "requests": {"help": "Parquet table of upload requests"},

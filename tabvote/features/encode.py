@@ -2,19 +2,25 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
+from tabvote.features.index import look_up, number_by_frequency, number_by_value, sizes_of
 from tabvote.features.steps import Learner, Step
 from tabvote.features.summary import Needs, Summary
 from tabvote.functions.categories import array_literal, indicator_digits, indicators, slot_of
 
 FEATURES = "features"
 
+# Wider vectors are sparse, and cost by their number of columns and not of slots.
+MAX_DENSE_WIDTH = 256
+
 # A value that was filled with the mean should score exactly 0, not a floating-point remainder.
 ZERO_TOLERANCE = 1e-9
 
@@ -36,13 +42,33 @@ class OneHot(Step):
             names = [f"{column}={category}" for category in categories]
             names += [f"{column} other"] if self.spare_slot else []
             slot = slot_of(F.col(column), rows.schema[column].dataType, categories)
-            blocks.append(slot.alias(f"{column}_slot", metadata={"slot_names": names}))
+            metadata = {"width": len(names), "slot_names": names}
+            blocks.append(slot.alias(f"{column}_slot", metadata=metadata))
         return rows.select("*", *blocks)
 
 
+@dataclass(eq=False)
+class JoinedOneHot(Step):
+    """The same blocks for any number of categories, whose slots are a table and have no names."""
+
+    sizes: dict[str, int]
+    numbering: DataFrame
+    spare_slot: bool
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        for column, size in self.sizes.items():
+            name = f"{column}_slot"
+            rows = (
+                look_up(rows, self.numbering, column, name)
+                .withColumn(name, F.coalesce(name, F.lit(size)).cast("int"))
+                .withMetadata(name, {"width": size + self.spare_slot, "slot_names": []})
+            )
+        return rows
+
+
 def block_digits(rows: DataFrame, block: str) -> Column:
     """One of the table's indicator blocks as a run of digits, such as '0100'."""
-    return indicator_digits(F.col(block), len(rows.schema[block].metadata["slot_names"]))
+    return indicator_digits(F.col(block), rows.schema[block].metadata["width"])
 
 
 @dataclass(eq=False)
@@ -56,11 +82,17 @@ class _OneHotEncoder(Learner):
     def needs(self) -> Needs:
         return Needs(groupings=tuple((column,) for column in self.columns))
 
+    def _joined(self, numbering: DataFrame, spare_slot: bool) -> JoinedOneHot:
+        return JoinedOneHot(sizes_of(numbering, self.columns), numbering, spare_slot)
+
 
 class FrequencyOneHotEncoder(_OneHotEncoder):
     """Slots by falling count, ties by text, and a last slot for null and unseen values."""
 
-    def learn(self, summary: Summary) -> OneHot:
+    def learn(self, summary: Summary) -> OneHot | JoinedOneHot:
+        if not all(map(summary.has_cells_by, self.columns)):
+            return self._joined(number_by_frequency(summary.rows(), self.columns), spare_slot=True)
+
         def by_frequency(column: str) -> list:
             counts = summary.counts(column)
             return sorted(counts, key=lambda value: (-counts[value], str(value)))
@@ -71,7 +103,9 @@ class FrequencyOneHotEncoder(_OneHotEncoder):
 class SortedOneHotEncoder(_OneHotEncoder):
     """Slots in ascending order of value. Null and unseen values set none."""
 
-    def learn(self, summary: Summary) -> OneHot:
+    def learn(self, summary: Summary) -> OneHot | JoinedOneHot:
+        if not all(map(summary.has_cells_by, self.columns)):
+            return self._joined(number_by_value(summary.rows(), self.columns), spare_slot=False)
         return OneHot({c: sorted(summary.counts(c)) for c in self.columns}, spare_slot=False)
 
 
@@ -129,34 +163,73 @@ class Standardizer(Learner):
 class Assemble(Step):
     """Joins numbers and indicator blocks into the ``features`` vector, naming each slot.
 
-    The names follow Spark ML's attribute metadata, from which classifiers read the width.
+    The names follow Spark ML's attribute metadata, from which classifiers read the width. With the
+    ``precision`` 'float', numbers are rounded to single precision.
     """
 
     columns: Sequence[str]
+    precision: str = "double"
+
+    def numbers(self, rows: DataFrame) -> dict[str, Column]:
+        """The columns that are not indicator blocks, as they enter the vector."""
+        names = [name for name in self.columns if "width" not in rows.schema[name].metadata]
+        return {name: F.col(name).cast(self.precision).cast("double") for name in names}
+
+    def block_widths(self, rows: DataFrame) -> dict[str, int]:
+        """How many slots each column takes."""
+        return {name: rows.schema[name].metadata.get("width", 1) for name in self.columns}
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        blocks, slots = [], []
-        for column in self.columns:
-            names = rows.schema[column].metadata.get("slot_names")
-            if names is None:
-                blocks.append(F.array(F.col(column).cast("double")))
-                slots.append(("numeric", column))
-            else:
-                blocks.append(indicators(F.col(column), len(names)))
-                slots += [("binary", name) for name in names]
+        numbers, widths = self.numbers(rows), self.block_widths(rows)
+        starts = dict(zip(widths, accumulate(widths.values(), initial=0)))
         attributes = {}
-        for at, (kind, name) in enumerate(slots):
-            attributes.setdefault(kind, []).append({"idx": at, "name": name})
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
-        vector = array_to_vector(F.concat(*blocks))
+        for column, start in starts.items():
+            kind = "numeric" if column in numbers else "binary"
+            names = [column] if column in numbers else rows.schema[column].metadata["slot_names"]
+            for at, name in enumerate(names, start):
+                attributes.setdefault(kind, []).append({"idx": at, "name": name})
+        width = sum(widths.values())
+        if width <= MAX_DENSE_WIDTH:
+            vector = _dense_vector(numbers, widths)
+        else:
+            vector = _sparse_vector(numbers, widths, starts)
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": width}}
         return rows.select("*", vector.alias(FEATURES, metadata=metadata))
 
 
-def vector_slots(rows: DataFrame, kind: str | None = None) -> dict[int, str]:
-    """The names of the vector's slots by position: all, or only the 'numeric' or 'binary' ones."""
-    attributes = rows.schema[FEATURES].metadata["ml_attr"]["attrs"]
-    slots = [slot for k, found in attributes.items() if kind in (None, k) for slot in found]
-    return dict(sorted((slot["idx"], slot["name"]) for slot in slots))
+def _dense_vector(numbers: Mapping[str, Column], widths: Mapping[str, int]) -> Column:
+    blocks = (
+        F.array(numbers[name]) if name in numbers else indicators(F.col(name), width)
+        for name, width in widths.items()
+    )
+    return array_to_vector(F.concat(*blocks))
+
+
+def _sparse_vector(
+    numbers: Mapping[str, Column], widths: Mapping[str, int], starts: Mapping[str, int]
+) -> Column:
+    def entry(name: str) -> Column:
+        slot, value = (F.lit(0), numbers[name]) if name in numbers else (F.col(name), F.lit(1.0))
+        fields = (slot + starts[name]).cast("int").alias("index"), value.alias("value")
+        return F.when(slot < widths[name], F.struct(*fields))
+
+    entries = F.array_compact(F.array(*map(entry, widths)))
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(sum(widths.values())).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    # No SQL function makes a sparse vector, but the JSON reader builds one from its stored fields.
+    as_vector = StructType().add(FEATURES, VectorUDT())
+    return F.from_json(F.to_json(F.struct(fields.alias(FEATURES))), as_vector)[FEATURES]
+
+
+def vector_slots(rows: DataFrame) -> list[str | None]:
+    """The names of the vector's slots. Those of a block that is too wide to list are None."""
+    described = rows.schema[FEATURES].metadata["ml_attr"]
+    names = {slot["idx"]: slot["name"] for slots in described["attrs"].values() for slot in slots}
+    return [names.get(at) for at in range(described["num_attrs"])]
 
 
 def slot_statistics(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -164,7 +237,7 @@ def slot_statistics(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     metrics = ("numNonZeros", "mean", "std")
     summary = Summarizer.metrics(*metrics).summary(F.col(FEATURES))
     per_slot = rows.groupBy(*group).agg(*(vector_to_array(summary[m]).alias(m) for m in metrics))
-    names = array_literal(vector_slots(rows).values(), StringType())
+    names = array_literal(vector_slots(rows), StringType())
     slot = F.col("slot_no")
     return per_slot.select("*", F.posexplode(names).alias("slot_no", "slot_name")).select(
         *group,

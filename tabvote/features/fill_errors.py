@@ -10,6 +10,8 @@ from tabvote.features.steps import JointLearner
 from tabvote.features.summary import summarize_by_fold
 from tabvote.operators.folds import FOLD
 from tabvote.operators.profile import per_column
+from tabvote.operators.relational import union_all
+from tabvote.session import stage
 
 
 def cross_validate_fills(
@@ -23,22 +25,24 @@ def cross_validate_fills(
     Every known value is estimated by fits that leave out its fold. A regression on no factors
     stands for the plain mean.
     """
-    _, without = summarize_by_fold(rows, JointLearner(list(imputers.values())).needs(), n_folds)
+    needs = JointLearner(list(imputers.values())).needs()
+    rows = stage(rows.select(FOLD, *needs.columns), "folds", partition_by=[FOLD])
+    _, without = summarize_by_fold(rows, needs, n_folds)
     if not without:
         raise no_training_value(column)
 
-    def error(imputer: GroupMeanImputer | RegressionImputer) -> Column:
-        estimates = [
-            F.when(F.col(FOLD) == fold, imputer.learn(summary).estimate(rows))
-            for fold, summary in without.items()
-        ]
-        return F.coalesce(*estimates) - F.col(column)
+    def errors_on(fold: int) -> DataFrame:
+        held_out = known.where(F.col(FOLD) == fold)
+        for name, imputer in imputers.items():
+            blanked = held_out.withColumn(column, F.lit(None).cast("double"))
+            filled = imputer.learn(without[fold]).transform(blanked)
+            held_out = filled.withColumn(name, F.col(column) - F.col("_known"))
+        return held_out.select(*imputers)
 
     def describe(name: str) -> dict[str, Column]:
         rmse = F.sqrt(F.avg(F.col(name) * F.col(name)))
         return {"n": F.count(name), "rmse": rmse, "mae": F.avg(F.abs(name))}
 
-    known = rows.where(F.col(column).isNotNull())
-    errors = known.select(*(error(imputer).alias(name) for name, imputer in imputers.items()))
-    described = per_column(errors, list(imputers), describe)
+    known = rows.where(F.col(column).isNotNull()).withColumn("_known", F.col(column))
+    described = per_column(union_all(map(errors_on, without)), list(imputers), describe)
     return described.withColumnRenamed("column_name", "fill_method")

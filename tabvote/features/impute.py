@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from tabvote.errors import InvalidInputError
+from tabvote.features.encode import FEATURES, Assemble, JoinedOneHot
+from tabvote.features.index import look_up, number_by_frequency, sizes_of
 from tabvote.features.steps import Learner, Step
 from tabvote.features.summary import Cell, Moments, Needs, Summary
-from tabvote.functions.categories import translate
+from tabvote.functions.categories import array_literal, translate
 from tabvote.functions.numbers import total
+from tabvote.session import materialize
 
 
 def no_training_value(column: str) -> InvalidInputError:
@@ -53,19 +59,16 @@ class AdditiveFill(Step):
     levels: dict[str, list]
     effects: dict[str, list[float]]
 
-    def estimate(self, rows: DataFrame) -> Column:
-        """The value that a null would get, for every row."""
-        effects = (
-            translate(F.col(factor), rows.schema[factor].dataType, known, self.effects[factor][-1])
-            for factor, known in self._effects_by_level().items()
-        )
-        return total([F.lit(self.intercept), *effects])
-
     def _effects_by_level(self) -> dict[str, dict]:
         return {f: dict(zip(levels, self.effects[f])) for f, levels in self.levels.items()}
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.column, F.coalesce(self.column, self.estimate(rows)))
+        effects = (
+            translate(F.col(factor), rows.schema[factor].dataType, known, self.effects[factor][-1])
+            for factor, known in self._effects_by_level().items()
+        )
+        estimate = total([F.lit(self.intercept), *effects])
+        return rows.withColumn(self.column, F.coalesce(self.column, estimate))
 
     def summary_after(self, summary: Summary) -> Summary:
         known = self._effects_by_level()
@@ -77,6 +80,27 @@ class AdditiveFill(Step):
         return summary.filled(self.column, value_for, given=list(self.levels))
 
 
+@dataclass(eq=False)
+class JoinedFill(Step):
+    """The same fill for any number of levels, with the effects as (feature, category, number)."""
+
+    column: str
+    intercept: float
+    other_effects: dict[str, float]
+    effects: DataFrame
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        names = {f"_{factor}_effect": factor for factor in self.other_effects}
+        for name, factor in names.items():
+            rows = look_up(rows, self.effects, factor, name)
+        effects = (F.coalesce(name, F.lit(self.other_effects[f])) for name, f in names.items())
+        estimate = total([F.lit(self.intercept), *effects])
+        return rows.withColumn(self.column, F.coalesce(self.column, estimate)).drop(*names)
+
+    def summary_after(self, summary: Summary) -> Summary:
+        return summary.filled(self.column, lambda _: None, given=list(self.other_effects))
+
+
 @dataclass(eq=False)
 class ModeImputer(Learner):
     """Fills text or numbers with the commonest non-null value; the smallest wins a tie."""
@@ -116,7 +140,13 @@ class GroupMeanImputer(Learner):
     def needs(self) -> Needs:
         return Needs(moments=(self.column,), groupings=((self.group,),))
 
-    def learn(self, summary: Summary) -> AdditiveFill:
+    def learn(self, summary: Summary) -> AdditiveFill | JoinedFill:
+        if not summary.has_cells_by(self.group):
+            level = F.lit(self.group), F.col(self.group).cast("string")
+            means = summary.rows().groupBy(*level).agg(F.avg(self.column))
+            overall = {self.group: _known_moments(summary, self.column).mean}
+            effects = materialize(means.toDF("feature", "category", "number").dropna())
+            return JoinedFill(self.column, 0.0, overall, effects)
         groups = {}
         for cell in summary.cells_by(self.group):
             level, moments = cell.values[self.group], cell.moments[self.column]
@@ -133,6 +163,7 @@ class RegressionImputer(Learner):
     The objective is that of Spark's ``LinearRegression(regParam=penalty)``: mean squared error
     plus ``penalty / stddev(column)`` times the sum of ``variance(indicator) * effect ** 2``. Rows
     with equal factors are alike to it, so it is solved from each combination's count and mean.
+    Where the combinations are too many to gather, Spark ML solves it on sparse vectors.
     """
 
     column: str
@@ -142,8 +173,10 @@ class RegressionImputer(Learner):
     def needs(self) -> Needs:
         return Needs(moments=(self.column,), groupings=(tuple(self.factors),))
 
-    def learn(self, summary: Summary) -> AdditiveFill:
+    def learn(self, summary: Summary) -> AdditiveFill | JoinedFill:
         overall = _known_moments(summary, self.column)
+        if not summary.has_cells_by(*self.factors):
+            return self._learn_from_rows(summary.rows())
         cells = summary.cells_by(*self.factors)
         levels = {f: sorted({cell.values[f] for cell in cells} - {None}) for f in self.factors}
         terms = [(factor, level) for factor in self.factors for level in (*levels[factor], None)]
@@ -166,3 +199,21 @@ class RegressionImputer(Learner):
         for (factor, _), effect in zip(terms, effects.tolist()):
             by_factor[factor].append(effect)
         return AdditiveFill(self.column, overall.mean - float(shares @ effects), levels, by_factor)
+
+    def _learn_from_rows(self, rows: DataFrame) -> JoinedFill:
+        numbering = number_by_frequency(rows, self.factors)
+        sizes = sizes_of(numbering, self.factors)
+        known = rows.select(self.column, *self.factors).dropna(subset=self.column)
+        blocks = JoinedOneHot(sizes, numbering, spare_slot=True).transform(known)
+        vectors = Assemble([f"{factor}_slot" for factor in self.factors]).transform(blocks)
+        solver = LinearRegression(
+            labelCol=self.column, regParam=self.penalty, solver="l-bfgs", maxIter=1000, tol=1e-14
+        )
+        model = solver.fit(materialize(vectors.select(self.column, FEATURES)))
+
+        slopes = model.coefficients.toArray().tolist()
+        starts = dict(zip(sizes, accumulate((size + 1 for size in sizes.values()), initial=0)))
+        slot = translate(F.col("feature"), StringType(), starts, 0) + F.col("number").cast("int")
+        effects = numbering.withColumn("number", F.get(array_literal(slopes, DoubleType()), slot))
+        others = {factor: slopes[starts[factor] + size] for factor, size in sizes.items()}
+        return JoinedFill(self.column, model.intercept, others, materialize(effects))

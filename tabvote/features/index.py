@@ -1,4 +1,4 @@
-"""Number categories by frequency, for columns with any number of values.
+"""Number categories, for columns with any number of values.
 
 Spark's StringIndexer gathers every value in one process. Here the numbering is a distributed
 table, and only columns that prove to be small are inlined into the plan.
@@ -8,19 +8,54 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.util import MLReader, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tabvote.features.steps import Step, StepReader, StepWriter
+from tabvote.features.steps import Step
 from tabvote.functions.categories import slot_of
 from tabvote.operators.joins import Lookup
 from tabvote.operators.ordering import with_row_number
 from tabvote.operators.profile import category_counts
+from tabvote.operators.relational import stack
 from tabvote.session import materialize
 
 
+def number_by_frequency(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(feature, category, number): non-null values as text, from 0 by falling count, then text."""
+    counts = category_counts(rows, columns).where(F.col("category").isNotNull())
+    return _from_zero(with_row_number(counts, ["feature"], [F.desc("n"), "category"], "rank"))
+
+
+def number_by_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(feature, category, number): non-null values as text, from 0 in the order of their type."""
+
+    def ranked(column: str) -> DataFrame:
+        values = rows.select(F.col(column).alias("value")).dropna().distinct()
+        numbered = with_row_number(values, [], ["value"], "rank")
+        return numbered.select(F.col("value").cast("string").alias("category"), "rank")
+
+    return _from_zero(stack({column: ranked(column) for column in columns}, "feature"))
+
+
+def _from_zero(ranked: DataFrame) -> DataFrame:
+    return materialize(ranked.select("feature", "category", (F.col("rank") - 1).alias("number")))
+
+
+def sizes_of(numbering: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """How many values of each column are numbered."""
+    return dict.fromkeys(columns, 0) | dict(numbering.groupBy("feature").count().collect())
+
+
+def look_up(rows: DataFrame, table: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the ``number`` that a table (feature, category, number) has for the column, or null."""
+    keyed = rows.withColumn("_category", F.col(column).cast("string"))
+    numbers = table.where(F.col("feature") == column).select(
+        F.col("category").alias("_category"), F.col("number").alias(name)
+    )
+    return Lookup.probe(keyed, ["_category"]).join(keyed, numbers, "left").drop("_category")
+
+
 @dataclass(eq=False)
 class FrequencyIndex(Step):
     """Adds ``<column>_index``. Null and unseen values get the number of known values."""
@@ -30,28 +65,15 @@ class FrequencyIndex(Step):
     numbering: DataFrame
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        indexed = rows
         for column, size in self.sizes.items():
-            text = F.col(column).cast("string")
+            name = f"{column}_index"
             if column in self.inlined:
-                index = slot_of(text, StringType(), self.inlined[column])
+                index = slot_of(F.col(column).cast("string"), StringType(), self.inlined[column])
             else:
-                lookup = Lookup.probe(rows.select(text.alias("_category")), ["_category"])
-                numbers = self.numbering.where(F.col("feature") == column).select(
-                    F.col("category").alias("_category"), (F.col("rank") - 1).alias("_index")
-                )
-                indexed = lookup.join(indexed.withColumn("_category", text), numbers, "left")
-                index = F.coalesce("_index", F.lit(size))
-            indexed = indexed.withColumn(f"{column}_index", index.cast("bigint"))
-            indexed = indexed.drop("_category", "_index")
-        return indexed
-
-    def write(self) -> MLWriter:
-        return _IndexWriter(self)
-
-    @classmethod
-    def read(cls) -> MLReader:
-        return _IndexReader(cls)
+                rows = look_up(rows, self.numbering, column, name)
+                index = F.coalesce(name, F.lit(size))
+            rows = rows.withColumn(name, index.cast("bigint"))
+        return rows
 
 
 @dataclass(eq=False)
@@ -65,29 +87,10 @@ class FrequencyIndexer(Estimator):
         super().__init__()
 
     def _fit(self, rows: DataFrame) -> FrequencyIndex:
-        counts = category_counts(rows, self.columns).where(F.col("category").isNotNull())
-        ranked = with_row_number(counts, ["feature"], [F.desc("n"), "category"], "rank")
-        numbering = materialize(ranked.drop("n"))
-        sizes = dict.fromkeys(self.columns, 0)
-        sizes.update(numbering.groupBy("feature").count().collect())
+        numbering = number_by_frequency(rows, self.columns)
+        sizes = sizes_of(numbering, self.columns)
         inlined = {column: [] for column, size in sizes.items() if size <= self.max_inlined}
         few = numbering.where(F.col("feature").isin(list(inlined))).collect()
-        for row in sorted(few, key=lambda row: row.rank):
+        for row in sorted(few, key=lambda row: row.number):
             inlined[row.feature].append(row.category)
         return FrequencyIndex(sizes, inlined, numbering)
-
-
-class _IndexWriter(StepWriter):
-    def __init__(self, index: FrequencyIndex):
-        super().__init__(index, {"sizes": index.sizes, "inlined": index.inlined})
-        self.numbering = index.numbering
-
-    def saveImpl(self, path: str) -> None:
-        self.numbering.write.parquet(f"{path}/numbering")
-        super().saveImpl(path)
-
-
-class _IndexReader(StepReader):
-    def load(self, path: str) -> FrequencyIndex:
-        numbering = self.sparkSession.read.parquet(f"{path}/numbering")
-        return self.kind(**self.settings(path), numbering=numbering)

@@ -2,7 +2,8 @@
 
 Done literally, that is one pass over the table per column and sweep. But among rows that lack the
 same columns, every fill is the same affine function of the known values, however many sweeps have
-run. One aggregation of means and covariances per such pattern gives every regression exactly.
+run. One aggregation of means and covariances per such pattern gives every regression exactly. Only
+a table with very many different patterns takes the literal passes, with the same result.
 """
 
 import itertools
@@ -11,51 +12,62 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import DataType
 
 from tabvote.features.impute import no_training_value
 from tabvote.features.steps import Step
 from tabvote.functions.categories import array_literal
-from tabvote.functions.numbers import total
+from tabvote.session import materialize
 
-# The fitted state has one entry for each of the 2 ** targets patterns.
-MAX_TARGETS = 12
+# The patterns' covariance matrices are gathered if they have at most this many entries together.
+MAX_GATHERED_ENTRIES = 2_000_000
 
 # Relative spread below this is left over from floating-point error.
 _NOISE = 1e-12
 
 
-def _pattern(targets: Sequence[str]) -> Column:
-    return total(F.col(name).isNull().cast("int") * 2**at for at, name in enumerate(targets))
+def _lacking(targets: Sequence[str]) -> Column:
+    return F.array(*(F.col(name).isNull() for name in targets))
 
 
-def _zero_filled(columns: Sequence[str]) -> list[Column]:
-    return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in columns]
+def _zero_filled(columns: Sequence[str]) -> Column:
+    return F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in columns))
+
+
+def _after(updates: Sequence[dict], lacking: Column, values: Column) -> Column:
+    """A row's values once each update in turn has replaced its target, if the row lacks that."""
+
+    def apply(current: Column, update: Column) -> Column:
+        products = F.zip_with(update["slopes"], current, lambda slope, value: slope * value)
+        estimate = F.aggregate(products, update["intercept"], lambda so_far, term: so_far + term)
+        replaced = F.transform(
+            current, lambda value, at: F.when(at == update["target"], estimate).otherwise(value)
+        )
+        return F.when(F.get(lacking, update["target"]), replaced).otherwise(current)
+
+    update_type = DataType.fromDDL("target int, slopes array<double>, intercept double")
+    return F.aggregate(array_literal(updates, update_type), values.cast("array<double>"), apply)
 
 
 @dataclass(eq=False)
-class AffineFill(Step):
-    """Replaces each target's nulls by an affine function of the row's known values.
+class SweptFill(Step):
+    """Replaces the targets' nulls by replaying the fit's regressions, in order, on each row.
 
-    ``weights[target][pattern]`` holds one weight per target and predictor, then the intercept.
+    An update has the position of its ``target``, one of the ``slopes`` per target and predictor,
+    and an ``intercept``.
     """
 
     targets: list[str]
     predictors: list[str]
-    weights: dict[str, list[list[float]]]
+    updates: list[dict]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        inputs = F.array(*_zero_filled(self.targets + self.predictors), F.lit(1.0))
-        pattern = _pattern(self.targets)
-        filled = {}
-        for target, table in self.weights.items():
-            weights = F.get(array_literal(table, ArrayType(DoubleType())), pattern)
-            products = F.zip_with(weights, inputs, lambda weight, value: weight * value)
-            estimate = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-            filled[target] = F.coalesce(F.col(target).cast("double"), estimate)
-        return rows.withColumns(filled)
+        values = _zero_filled(self.targets + self.predictors)
+        swept = rows.withColumn("_swept", _after(self.updates, _lacking(self.targets), values))
+        filled = {target: F.col("_swept")[at] for at, target in enumerate(self.targets)}
+        return swept.withColumns(filled).drop("_swept")
 
 
 @dataclass(eq=False)
@@ -72,60 +84,91 @@ class IterativeImputer(Estimator):
 
     def __post_init__(self):
         super().__init__()
-        if len(self.targets) > MAX_TARGETS:
-            raise ValueError(f"at most {MAX_TARGETS} columns can be filled together")
-
-    def _fit(self, rows: DataFrame) -> AffineFill:
-        counts, means, covariances = self._pattern_moments(rows)
-        n_patterns, width = means.shape
-        lacks = [(np.arange(n_patterns) >> at) % 2 == 1 for at in range(len(self.targets))]
-
-        # maps[pattern] takes a row's zero-filled values and a trailing 1 to its current values.
-        maps = np.tile(np.eye(width - 1, width), (n_patterns, 1, 1))
-        for at, target in enumerate(self.targets):
-            known = ~lacks[at]
-            if not counts[known].any():
-                raise no_training_value(target)
-            maps[lacks[at], at, -1] = np.average(means[known, at], weights=counts[known])
-
-        for _, at in itertools.product(range(self.n_sweeps), range(len(self.targets))):
-            known, others = ~lacks[at], np.arange(width - 1) != at
-            mean, covariance = _pool(counts[known], means[known], covariances[known], maps[known])
-            slopes = _shortest_slopes(
-                covariance[np.ix_(others, others)], covariance[others, at], mean[others]
-            )
-            maps[lacks[at], at] = slopes @ maps[lacks[at]][:, others]
-            maps[lacks[at], at, -1] += mean[at] - slopes @ mean[others]
-
-        weights = {target: maps[:, at].tolist() for at, target in enumerate(self.targets)}
-        return AffineFill(list(self.targets), list(self.predictors), weights)
-
-    def _pattern_moments(self, rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per pattern: count, mean and covariance of the zero-filled values and a trailing 1."""
-        values = _zero_filled([*self.targets, *self.predictors])
-        left, right = np.triu_indices(len(values))
-        pairs = F.array(*(F.covar_pop(values[i], values[j]) for i, j in zip(left, right)))
-        found = rows.groupBy(_pattern(self.targets)).agg(
-            F.count("*"), F.array(*map(F.avg, values)), pairs
-        )
-        n_patterns, width = 2 ** len(self.targets), len(values) + 1
-        counts, means = np.zeros(n_patterns), np.ones((n_patterns, width))
-        covariances = np.zeros((n_patterns, width, width))
-        for pattern, count, mean, upper in found.collect():
-            counts[pattern], means[pattern, :-1] = count, mean
-            covariances[pattern, left, right] = covariances[pattern, right, left] = upper
-        return counts, means, covariances
-
-
-def _pool(
-    counts: np.ndarray, means: np.ndarray, covariances: np.ndarray, maps: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and covariance of the current values over several patterns."""
-    centres = np.einsum("pij,pj->pi", maps, means)
-    mean = np.average(centres, axis=0, weights=counts)
-    within = maps @ covariances @ maps.transpose(0, 2, 1)
-    between = np.einsum("pi,pj->pij", centres - mean, centres - mean)
-    return mean, np.average(within + between, axis=0, weights=counts)
+
+    def _fit(self, rows: DataFrame) -> SweptFill:
+        columns = [*self.targets, *self.predictors]
+        width = len(columns)
+        table = rows.select(_lacking(self.targets), _zero_filled(columns)).toDF("lacking", "values")
+        max_patterns = MAX_GATHERED_ENTRIES // width**2
+        patterns = table.groupBy("lacking").agg(*_moments(width)).take(max_patterns + 1)
+        state = _Rows(table, width) if len(patterns) > max_patterns else _Patterns(patterns, width)
+
+        updates = []
+        for sweep, at in itertools.product(range(self.n_sweeps + 1), range(len(self.targets))):
+            known = state.moments_where_known(at)
+            if known is None:
+                raise no_training_value(self.targets[at])
+            (mean, covariance), others = known, np.arange(width) != at
+            slopes = np.zeros(width)
+            if sweep:
+                slopes[others] = _shortest_slopes(
+                    covariance[np.ix_(others, others)], covariance[others, at], mean[others]
+                )
+            intercept = float(mean[at] - slopes @ mean)
+            updates.append({"target": at, "slopes": slopes.tolist(), "intercept": intercept})
+            state.apply(updates[-1])
+        return SweptFill(list(self.targets), list(self.predictors), updates)
+
+
+def _moments(width: int) -> list[Column]:
+    values = [F.col("values")[at] for at in range(width)]
+    pairs = itertools.combinations_with_replacement(values, 2)
+    return [
+        F.count("*").alias("n"),
+        F.array(*map(F.avg, values)).alias("mean"),
+        F.array(*itertools.starmap(F.covar_pop, pairs)).alias("upper"),
+    ]
+
+
+def _symmetric(upper: Sequence[float], width: int) -> np.ndarray:
+    matrix, (left, right) = np.zeros((width, width)), np.triu_indices(width)
+    matrix[left, right] = matrix[right, left] = upper
+    return matrix
+
+
+class _Rows:
+    """The current values of every row, with a pass for each regression."""
+
+    def __init__(self, table: DataFrame, width: int):
+        self._table, self._width = table, width
+
+    def moments_where_known(self, at: int) -> tuple[np.ndarray, np.ndarray] | None:
+        found = self._table.where(~F.col("lacking")[at]).agg(*_moments(self._width)).first()
+        return (np.array(found.mean), _symmetric(found.upper, self._width)) if found.n else None
+
+    def apply(self, update: dict) -> None:
+        values = _after([update], F.col("lacking"), F.col("values"))
+        self._table = materialize(self._table.withColumn("values", values))
+
+
+class _Patterns:
+    """The mean and covariance of the current values in each pattern that occurs."""
+
+    def __init__(self, patterns: Sequence[Row], width: int):
+        self._patterns = sorted(patterns)
+        self._counts = np.array([pattern.n for pattern in self._patterns])
+        self._means = np.array([pattern.mean for pattern in self._patterns])
+        self._covariances = np.array([_symmetric(p.upper, width) for p in self._patterns])
+
+    def _lack(self, at: int) -> np.ndarray:
+        return np.array([pattern.lacking[at] for pattern in self._patterns], dtype=bool)
+
+    def moments_where_known(self, at: int) -> tuple[np.ndarray, np.ndarray] | None:
+        known = ~self._lack(at)
+        if not known.any():
+            return None
+        counts, centres = self._counts[known], self._means[known]
+        mean = np.average(centres, axis=0, weights=counts)
+        between = np.einsum("pi,pj->pij", centres - mean, centres - mean)
+        return mean, np.average(self._covariances[known] + between, axis=0, weights=counts)
+
+    def apply(self, update: dict) -> None:
+        at, slopes = update["target"], np.array(update["slopes"])
+        lack = self._lack(at)
+        with_others = self._covariances[lack] @ slopes
+        with_others[:, at] = with_others @ slopes
+        self._means[lack, at] = self._means[lack] @ slopes + update["intercept"]
+        self._covariances[lack, at, :] = self._covariances[lack, :, at] = with_others
 
 
 def _shortest_slopes(covariance: np.ndarray, with_target: np.ndarray, mean: np.ndarray):

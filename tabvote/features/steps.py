@@ -9,7 +9,7 @@ import operator
 import pkgutil
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, fields
 from functools import reduce
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -22,35 +22,41 @@ from tabvote.functions.numbers import finite_or_null
 
 
 class StepWriter(MLWriter):
-    """Saves a stage's class and settings where Spark ML looks for a stage's metadata."""
+    """Saves a step's class and settings where Spark ML looks for them, and its tables beside."""
 
-    def __init__(self, stage: Transformer, settings: dict):
+    def __init__(self, step: "Step"):
         super().__init__()
-        kind = type(stage)
-        self.metadata = {"class": f"{kind.__module__}.{kind.__name__}", "settings": settings}
+        self.step = step
 
     def saveImpl(self, path: str) -> None:
-        line = self.sparkSession.range(1, numPartitions=1).select(F.lit(json.dumps(self.metadata)))
+        kind = type(self.step)
+        state = {field.name: getattr(self.step, field.name) for field in fields(kind)}
+        tables = [name for name, value in state.items() if isinstance(value, DataFrame)]
+        for name in tables:
+            state.pop(name).write.parquet(f"{path}/{name}")
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "settings": state}
+        text = json.dumps(metadata | {"tables": tables})
+        line = self.sparkSession.range(1, numPartitions=1).select(F.lit(text))
         line.write.text(f"{path}/metadata")
 
 
 class StepReader(MLReader):
-    """Rebuilds a stage from its saved settings."""
+    """Rebuilds a step from its saved settings and tables."""
 
     def __init__(self, kind: type):
         super().__init__()
         self.kind = kind
 
-    def settings(self, path: str) -> dict:
-        return DefaultParamsReader.loadMetadata(path, self.sparkSession)["settings"]
-
     def load(self, path: str) -> Transformer:
-        return self.kind(**self.settings(path))
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        read = self.sparkSession.read.parquet
+        tables = {name: read(f"{path}/{name}") for name in metadata.get("tables", ())}
+        return self.kind(**metadata["settings"], **tables)
 
 
 @dataclass(eq=False)
 class Step(Transformer, MLReadable, MLWritable):
-    """A transformer whose whole state is its dataclass fields, which must fit in JSON.
+    """A transformer whose whole state is its dataclass fields, each JSON or a DataFrame.
 
     To write one, subclass it with ``@dataclass(eq=False)`` and implement ``_transform``.
     """
@@ -63,7 +69,7 @@ class Step(Transformer, MLReadable, MLWritable):
         return summary
 
     def write(self) -> MLWriter:
-        return StepWriter(self, asdict(self))
+        return StepWriter(self)
 
     @classmethod
     def read(cls) -> MLReader:
@@ -111,7 +117,7 @@ class JointLearner(Learner):
         steps = []
         for learner in self.learners:
             steps.append(learner.learn(summary))
-            summary = steps[-1].summary_after(summary)
+            summary = steps[-1].summary_after(summary).through(steps[-1])
         return PipelineModel(steps)
 
 

@@ -1,23 +1,25 @@
 """The statistics that fills, encodings and scalers learn from, gathered together.
 
 Counts and moments are mergeable. One aggregation by fold therefore serves every step of a recipe,
-both for the whole table and for each fit that leaves a fold out.
+both for the whole table and for each fit that leaves a fold out. Categories that prove too many
+to gather stay on the cluster, and their steps learn from the summarised rows instead.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabvote.concurrency import run_concurrently
-from tabvote.errors import InvalidInputError
 from tabvote.operators.folds import FOLD
 
-# Each category becomes a vector slot or a regression term, so this is far beyond practical use.
-MAX_CATEGORIES = 20_000
+# A grouping is gathered, and inlined into plans, if it has at most this many cells per fold.
+MAX_GATHERED_CELLS = 500
 
 
 @dataclass(frozen=True)
@@ -81,15 +83,22 @@ class Cell:
 
 @dataclass(frozen=True)
 class Summary:
-    """A table as its steps need to know it. The cells of each grouping cover all of its rows."""
+    """A table as its steps need to know it. The cells of each grouping cover all of its rows.
+
+    ``rows`` gives the table itself, for the groupings that were too large to gather.
+    """
 
     cells: dict[frozenset[str], list[Cell]]
     modes: dict[str, object]
+    rows: Callable[[], DataFrame]
 
     @property
     def n_rows(self) -> int:
         return sum(cell.n_rows for cell in next(iter(self.cells.values())))
 
+    def has_cells_by(self, *columns: str) -> bool:
+        return frozenset(columns) in self.cells
+
     def cells_by(self, *columns: str) -> list[Cell]:
         return self.cells[frozenset(columns)]
 
@@ -105,7 +114,11 @@ class Summary:
         for cells in self.cells.values():
             if all(column in cell.moments for cell in cells):
                 return sum((cell.moments[column] for cell in cells), Moments())
-        raise KeyError(column)
+        return summarize(self.rows(), Needs(moments=(column,))).moments(column)
+
+    def through(self, step: Transformer) -> "Summary":
+        """The summary whose ``rows`` have been through the step."""
+        return replace(self, rows=lambda: step.transform(self.rows()))
 
     def filled(
         self, column: str, value_for: Callable[[Cell], object], given: Sequence[str] = ()
@@ -144,13 +157,14 @@ def summarize_by_fold(
     held_out = [None, *range(n_folds)]
     tallies, modes = run_concurrently(
         rows.sparkSession,
-        lambda: _tally_cells(rows, needs, MAX_CATEGORIES * max(n_folds, 1)),
+        lambda: _tally_cells(rows, needs, MAX_GATHERED_CELLS * max(n_folds, 1)),
         lambda: _find_modes(rows, needs.modes, held_out),
     )
 
     def without(left_out: int | None) -> Summary:
         cells = {by: [cell for at, cell in tallies[by] if at != left_out] for by in tallies}
-        return Summary(cells, modes[left_out])
+        is_inside = ~F.col(FOLD).eqNullSafe(left_out)
+        return Summary(cells, modes[left_out], lambda: rows.where(is_inside))
 
     occurring = {at for cells in tallies.values() for at, _ in cells}
     return without(None), {at: without(at) for at in range(n_folds) if at in occurring}
@@ -160,30 +174,31 @@ def _unique(items: Iterable) -> tuple:
     return tuple(dict.fromkeys(items))
 
 
-def _tally_cells(
-    rows: DataFrame, needs: Needs, max_cells: int
-) -> dict[frozenset[str], list[tuple[int, Cell]]]:
-    groupings = _unique(map(frozenset, needs.groupings)) or (frozenset(),)
+def _cell_table(rows: DataFrame, needs: Needs, groupings: Iterable[frozenset[str]]) -> DataFrame:
     numbers = [F.col(f"_{column}_number") for column in needs.moments]
     # Grouping sets blank the grouped columns, so the moments are taken from copies.
     copied = rows.withColumns({f"_{c}_number": F.col(c).cast("double") for c in needs.moments})
-    found = (
-        copied.groupingSets([[FOLD, *sorted(by)] for by in groupings], FOLD, *needs.factors)
-        .agg(
-            F.struct(*((F.grouping(c) == 0).alias(c) for c in needs.factors)).alias("_grouped"),
-            F.count("*").alias("_n_rows"),
-            *(
-                F.struct(F.count(x), F.avg(x), F.var_pop(x), F.min(x)).alias(f"_{column}_moments")
-                for column, x in zip(needs.moments, numbers)
-            ),
-        )
-        .take(max_cells + 1)
+    return copied.groupingSets([[FOLD, *sorted(by)] for by in groupings], FOLD, *needs.factors).agg(
+        F.struct(*((F.grouping(c) == 0).alias(c) for c in needs.factors)).alias("_grouped"),
+        F.count("*").alias("_n_rows"),
+        *(
+            F.struct(F.count(x), F.avg(x), F.var_pop(x), F.min(x)).alias(f"_{column}_moments")
+            for column, x in zip(needs.moments, numbers)
+        ),
     )
-    if len(found) > max_cells:
-        raise InvalidInputError(
-            f"{', '.join(needs.factors)} have more than {MAX_CATEGORIES} values together, too many "
-            "for one slot each; number such columns with FrequencyIndexer"
-        )
+
+
+def _tally_cells(
+    rows: DataFrame, needs: Needs, max_cells: int
+) -> dict[frozenset[str], list[tuple[int, Cell]]]:
+    """The cells of the groupings that have at most ``max_cells``, or else those of the folds."""
+    groupings = _unique(map(frozenset, needs.groupings)) or (frozenset(),)
+    cells = _cell_table(rows, needs, groupings)
+    found = cells.take(max_cells * len(groupings) + 1)
+    if max(Counter(row["_grouped"] for row in found).values(), default=0) > max_cells:
+        sizes = cells.groupBy("_grouped").count().collect()
+        small = (tuple(compress(needs.factors, by)) for by, n in sorted(sizes) if n <= max_cells)
+        return _tally_cells(rows, replace(needs, groupings=tuple(small)), max_cells)
     tallies = {by: [] for by in groupings}
     # A fixed order of merging makes the last bits of the moments repeatable.
     for row in sorted(found, key=repr):

@@ -47,10 +47,3 @@ def indicators(slot: Column, width: int) -> Column:
 def indicator_digits(slot: Column, width: int) -> Column:
     """The same indicators as one run of digits, such as '0100'."""
     return F.substring(F.lit("0" * width + "1" + "0" * width), width + 1 - slot, width)
-
-
-def nearest(number: Column, points: Sequence[float]) -> Column:
-    """The one of the ascending points that is nearest to the number; the lower one on a tie."""
-    middles = array_literal(((a + b) / 2 for a, b in zip(points, points[1:])), DoubleType())
-    place = F.array_position(F.sort_array(F.array_append(middles, number)), number)
-    return F.element_at(array_literal(points, DoubleType()), place.cast("int"))

@@ -32,12 +32,6 @@ def finite_or_null(number: Column) -> Column:
     return F.when(F.abs(number.cast("double")) < math.inf, number)
 
 
-def leading_bits(number: Column, n_bits: int) -> Column:
-    """The number cut to its first binary digits, which bounds how many values a column can have."""
-    unit = F.pow(2.0, F.floor(F.log2(F.abs(number))) - n_bits + 1)
-    return F.when(number == 0, 0.0).otherwise(number - number % unit)
-
-
 def sturges_bins(n_values: int) -> int:
     """Sturges' number of histogram bins, ceil(log2(n)) + 1, in exact arithmetic."""
     return (n_values - 1).bit_length() + 1

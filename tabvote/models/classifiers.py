@@ -6,8 +6,9 @@ data, such as an input width, and returns pipeline stages that add its score and
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import (
@@ -24,13 +25,11 @@ from pyspark.sql import DataFrame
 from tabvote.concurrency import map_concurrently
 from tabvote.features.encode import FEATURES
 from tabvote.models.scores import RandomDraw, ReadScore
-from tabvote.models.training_set import N_BINS, TARGET, WEIGHT, TrainingSet
+from tabvote.models.shared_trees import bag_together, boost_together
+from tabvote.models.training_set import TARGET, WEIGHT, TrainingSet
 
 SEED = 7
 
-# Spark may count zero as one more value of a feature, and needs a bin for it to keep every cut.
-_TREE_SETTINGS = {"weightCol": WEIGHT, "maxBins": N_BINS + 1}
-
 # The greatest depth that Spark's trees support, which stands in for no limit.
 UNLIMITED_DEPTH = 30
 
@@ -44,9 +43,19 @@ class Classifier(ABC):
     def fit(self, data: TrainingSet, name: str) -> list[Transformer]:
         """Stages that add ``<name>_score`` and ``<name>_prediction`` to rows with a vector."""
 
-    def test_rows(self, data: TrainingSet) -> DataFrame:
-        """The fewest weighted rows that give this classifier's exact accuracy on the data."""
-        return data.distinct_rows()
+    @property
+    def family(self) -> Hashable | None:
+        """What classifiers must have in common to share their passes; None if this kind cannot."""
+        return None
+
+    def fit_family(
+        self, members: Mapping[str, Self], sets: Sequence[TrainingSet]
+    ) -> list[list[Transformer]]:
+        """Per training set, the stages of all members of this family. They need not be savable."""
+        return [
+            [stage for name, member in members.items() for stage in member.fit(data, name)]
+            for data in sets
+        ]
 
 
 def _mean_probability(
@@ -62,11 +71,15 @@ def _mean_probability(
 
 @dataclass(frozen=True)
 class BoostedTrees(Classifier):
-    """Gradient-boosted trees with logistic loss."""
+    """Gradient-boosted trees with logistic loss.
+
+    A number with up to ``max_bins`` values can be split between any two, others at quantiles.
+    """
 
     n_trees: int = 20
     max_depth: int = 5
     learning_rate: float = 0.1
+    max_bins: int = 32
     seed: int = SEED
 
     def fit(self, data: TrainingSet, name: str) -> list[Transformer]:
@@ -74,53 +87,72 @@ class BoostedTrees(Classifier):
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
+            maxBins=self.max_bins,
+            weightCol=WEIGHT,
             seed=self.seed,
-            **_TREE_SETTINGS,
         )
-        return _mean_probability(name, (estimator.fit(data.cells(1)), 1))
+        return _mean_probability(name, (estimator.fit(data.distinct_rows()), 1))
+
+    @property
+    def family(self) -> Hashable:
+        return BoostedTrees, self.max_bins
+
+    def fit_family(
+        self, members: Mapping[str, Self], sets: Sequence[TrainingSet]
+    ) -> list[list[Transformer]]:
+        return [[scores] for scores in boost_together(members, sets, self.max_bins)]
 
 
 @dataclass(frozen=True)
 class RandomForest(Classifier):
-    """Bagged trees. Each split sees a share of the features, or their square root.
+    """Trees on bootstrap samples of the rows, with ``max_bins`` as for boosted trees.
 
-    The bootstrap draws shards of the training set's cells: single rows where a cell has few, and
-    random groups of alike rows where it has many.
+    Each split sees a share of the features, or their square root.
     """
 
     n_trees: int = 20
     max_depth: int = 5
     feature_share: float | str = "sqrt"
+    max_bins: int = 32
     seed: int = SEED
 
-    SHARDS_PER_CELL: ClassVar[int] = 32
     MAX_SHALLOW_DEPTH: ClassVar[int] = 10
     DEEP_TREES_PER_FIT: ClassVar[int] = 13
 
+    def features_per_split(self, width: int) -> int:
+        share = self.feature_share
+        return math.ceil(math.sqrt(width) if share == "sqrt" else float(share) * width)
+
     def fit(self, data: TrainingSet, name: str) -> list[Transformer]:
-        # Deep trees cost by the node, not by the row, and few cells make few tasks. So they are
+        # Deep trees cost by the node, not by the row, and few rows make few tasks. So they are
         # grown side by side in groves, whose tasks track node ids instead of being sent the trees.
         is_deep = self.max_depth > self.MAX_SHALLOW_DEPTH
         n_groves = math.ceil(self.n_trees / self.DEEP_TREES_PER_FIT) if is_deep else 1
-        # Spark reads "1" as one feature and "1.0" as all of them.
-        share = self.feature_share
-        strategy = share if isinstance(share, str) else str(float(share))
 
         def fit_grove(number: int) -> tuple[ProbabilisticClassificationModel, int]:
             n_trees = len(range(number, self.n_trees, n_groves))
             estimator = RandomForestClassifier(
                 numTrees=n_trees,
                 maxDepth=self.max_depth,
-                featureSubsetStrategy=strategy,
+                maxBins=self.max_bins,
+                featureSubsetStrategy=str(self.features_per_split(data.width)),
                 cacheNodeIds=is_deep,
                 # Spark adds the partition number to the seed, so the groves' seeds lie far apart.
                 seed=self.seed + number * 1_000_003,
-                **_TREE_SETTINGS,
             )
-            return estimator.fit(data.cells(self.SHARDS_PER_CELL)), n_trees
+            return estimator.fit(data.all_rows()), n_trees
 
         return _mean_probability(name, *map_concurrently(data.spark, fit_grove, range(n_groves)))
 
+    @property
+    def family(self) -> Hashable:
+        return RandomForest, self.max_bins
+
+    def fit_family(
+        self, members: Mapping[str, Self], sets: Sequence[TrainingSet]
+    ) -> list[list[Transformer]]:
+        return [[scores] for scores in bag_together(members, sets, self.max_bins)]
+
 
 @dataclass(frozen=True)
 class Perceptron(Classifier):
@@ -178,9 +210,6 @@ class PriorBaseline(Classifier):
     def fit(self, data: TrainingSet, name: str) -> list[Transformer]:
         return [RandomDraw(name, data.key, data.positive_rate(), self.seed)]
 
-    def test_rows(self, data: TrainingSet) -> DataFrame:
-        return data.keyed_rows()
-
 
 @dataclass(frozen=True)
 class SparkClassifier(Classifier):

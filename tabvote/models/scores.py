@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,28 @@ def prediction_of(name: str) -> Column:
     return F.col(f"{name}_prediction")
 
 
+def each_output(names: Sequence[str]) -> Column:
+    """A generator of one row per member or vote: ``model_name``, ``score`` and ``prediction``."""
+    outputs = (
+        F.struct(
+            F.lit(name).alias("model_name"),
+            score_of(name).alias("score"),
+            prediction_of(name).alias("prediction"),
+        )
+        for name in names
+    )
+    return F.inline(F.array(*outputs))
+
+
+def output_names(model: PipelineModel) -> list[str]:
+    """The names under which a fitted model answers: any voters, and last the one that decides.
+
+    They are saved with the model's last stage, so a stored model can be used whatever its kind.
+    """
+    last = model.stages[-1]
+    return [*last.members, last.name] if isinstance(last, Vote) else [last.name]
+
+
 def with_outputs(rows: DataFrame, name: str, score: Column, prediction: Column) -> DataFrame:
     """Add a member's or vote's two columns. The prediction may use ``score_of(name)``."""
     scored = rows.withColumn(f"{name}_score", score)

@@ -1,11 +1,12 @@
 """Fit and cross-validate classifiers on one labelled table."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.concurrency import DEFAULT_PARALLELISM, map_concurrently
@@ -13,8 +14,8 @@ from tabvote.errors import InvalidInputError
 from tabvote.features.recipe import Recipe
 from tabvote.features.summary import Summary, summarize_by_fold
 from tabvote.models.classifiers import Classifier
-from tabvote.models.scores import Vote, prediction_of, score_of
-from tabvote.models.training_set import TARGET, WEIGHT, TrainingSet
+from tabvote.models.scores import Vote, each_output
+from tabvote.models.training_set import TrainingSet
 from tabvote.operators.folds import FOLD, Folds
 from tabvote.operators.metrics import evaluate
 from tabvote.operators.relational import union_all
@@ -22,18 +23,7 @@ from tabvote.session import stage
 
 Members = Mapping[str, Classifier]
 
-
-@dataclass(frozen=True)
-class FoldResult:
-    """How one classifier did on one held-out fold."""
-
-    fold_no: int
-    n_rows: int
-    n_correct: int
-
-    @property
-    def accuracy(self) -> float:
-        return self.n_correct / self.n_rows
+_OUTPUTS = ("score", "prediction")
 
 
 @dataclass(frozen=True)
@@ -42,7 +32,7 @@ class _Split:
 
     steps: list[Transformer]
     training: TrainingSet
-    held_out: TrainingSet
+    held_out: DataFrame
 
 
 class Trainer:
@@ -50,7 +40,7 @@ class Trainer:
 
     The source is read once into a narrow copy, and one summary of that copy fits the feature steps
     for the whole table and anew for each fold. No held-out row affects the steps that score it.
-    Up to ``parallelism`` classifiers are then fitted at a time.
+    Up to ``parallelism`` fits, or families of fits that share their passes, then run at a time.
     """
 
     def __init__(
@@ -84,81 +74,85 @@ class Trainer:
 
         Members that score by margin instead of probability take no part in the vote.
         """
-        [scoring] = self._fit_members([self._whole], members, vote)
-        return PipelineModel([*self.recipe.derive, *self._whole.steps, *scoring])
-
-    def fold_results(self, classifiers: Sequence[Classifier]) -> list[list[FoldResult]]:
-        """Each classifier's accuracy on each fold. A model is let go as soon as it is scored."""
-
-        def try_on_fold(task: tuple[Classifier, int]) -> FoldResult:
-            classifier, fold = task
-            split = self._folds[fold]
-            model = PipelineModel(classifier.fit(split.training, "tried"))
-            scored = model.transform(classifier.test_rows(split.held_out))
-            is_correct = (prediction_of("tried") == F.col(TARGET)).cast("int")
-            n_correct = scored.agg(F.sum(is_correct * F.col(WEIGHT))).first()[0]
-            return FoldResult(fold, split.held_out.n_rows, int(n_correct))
-
-        folds = self._fold_numbers()
-        tasks = [(classifier, fold) for classifier in classifiers for fold in folds]
-        results = iter(map_concurrently(self.spark, try_on_fold, tasks, self.parallelism))
-        return [[next(results) for _ in folds] for _ in classifiers]
+        last = _vote_stage(members, vote)
+
+        def fit_member(name: str) -> list[Transformer]:
+            return members[name].fit(self._whole.training, name)
+
+        scoring = map_concurrently(self.spark, fit_member, members, self.parallelism)
+        return PipelineModel([*self.recipe.derive, *self._whole.steps, *chain(*scoring), *last])
+
+    def held_out_outputs(self, members: Members, vote: type[Vote] | None = None) -> DataFrame:
+        """Key, label and fold_no of every row, and its scores and classes by the other folds."""
+        last = _vote_stage(members, vote)
+        parts = [f"{name}_{part}" for name in _names(members, vote) for part in _OUTPUTS]
+        outputs = union_all(
+            PipelineModel([*stages, *last])
+            .transform(self._folds[fold].held_out)
+            .select(self.key, self.label, FOLD, *parts)
+            for fold, stages in self._fit_on_folds(members).items()
+        )
+        return stage(outputs, "held-out")
 
     def held_out_scores(self, members: Members, vote: type[Vote] | None = None) -> DataFrame:
         """(key, label, fold_no, model_name, score, prediction), by models of the other folds."""
-        folds = self._fold_numbers()
-        splits = [self._folds[fold] for fold in folds]
-        outputs = [
-            F.struct(
-                F.lit(name).alias("model_name"),
-                score_of(name).alias("score"),
-                prediction_of(name).alias("prediction"),
-            )
-            for name in ([*members, vote.name] if vote else members)
-        ]
-        return union_all(
-            PipelineModel(stages)
-            .transform(split.held_out.with_vectors())
-            .select(self.key, self.label, F.lit(fold).alias(FOLD), F.inline(F.array(*outputs)))
-            for fold, split, stages in zip(folds, splits, self._fit_members(splits, members, vote))
-        )
+        return self._one_row_each(self.held_out_outputs(members, vote), _names(members, vote))
+
+    def fold_metrics(self, outputs: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Counts and the five metrics per ``model_name`` and fold, from held-out outputs."""
+        scores = self._one_row_each(outputs, names)
+        return evaluate(scores, ["model_name", FOLD], "score", "prediction", self.label)
 
     def cross_validate(self, members: Members, vote: type[Vote] | None = None) -> DataFrame:
         """Counts and the five metrics per ``model_name`` and fold. The vote reuses the members."""
-        scores = self.held_out_scores(members, vote)
-        return evaluate(scores, ["model_name", FOLD], "score", "prediction", self.label)
+        return self.fold_metrics(self.held_out_outputs(members, vote), _names(members, vote))
 
-    def _fold_numbers(self) -> list[int]:
-        if not self._folds:
-            raise ValueError("cross-validation needs a Trainer that was given folds")
-        return list(self._folds)
+    def _one_row_each(self, outputs: DataFrame, names: Sequence[str]) -> DataFrame:
+        return outputs.select(self.key, self.label, FOLD, each_output(names))
 
     def _split(self, inputs: DataFrame, fold: int | None, summary: Summary) -> _Split:
         *steps, assemble = self.recipe.learn(summary)
+        # The last bits of a fitted mean depend on row order, and a fit would magnify them.
+        assemble = replace(assemble, precision="float")
         encoded = PipelineModel(steps).transform(inputs)
         is_held_out = F.col(FOLD).eqNullSafe(fold)
-
-        def subset(condition: Column, n_rows: int) -> TrainingSet:
-            return TrainingSet(encoded.where(condition), self.key, self.label, assemble, n_rows)
-
+        training = encoded.where(~is_held_out)
         return _Split(
             steps=[*steps, assemble],
-            training=subset(~is_held_out, summary.n_rows),
-            held_out=subset(is_held_out, self.n_rows - summary.n_rows),
+            training=TrainingSet(training, self.key, self.label, assemble, summary.n_rows),
+            held_out=assemble.transform(encoded.where(is_held_out)),
         )
 
-    def _fit_members(
-        self, splits: Sequence[_Split], members: Members, vote: type[Vote] | None
-    ) -> list[list[Transformer]]:
-        voters = [name for name, member in members.items() if member.gives_probability]
-        if vote and not voters:
-            raise ValueError("a vote needs a member that gives a probability")
-
-        def fit_member(task: tuple[_Split, str]) -> list[Transformer]:
-            split, name = task
-            return members[name].fit(split.training, name)
-
-        tasks = [(split, name) for split in splits for name in members]
-        fitted = iter(map_concurrently(self.spark, fit_member, tasks, self.parallelism))
-        last = [vote(voters)] if vote else []
-        return [[*chain.from_iterable(next(fitted) for _ in members), *last] for _ in splits]
+    def _fit_on_folds(self, members: Members) -> dict[int, list[Transformer]]:
+        """Per fold, the members' stages as fitted without it."""
+        if not self._folds:
+            raise ValueError("cross-validation needs a Trainer that was given folds")
+        families = defaultdict(dict)
+        for name, member in members.items():
+            families[member.family][name] = member
+        alone = families.pop(None, {})
+        tasks = [(family, list(self._folds)) for family in families.values()]
+        tasks += [({name: alone[name]}, [fold]) for name in alone for fold in self._folds]
+
+        def fit_task(task: tuple[Members, list[int]]) -> list[list[Transformer]]:
+            family, folds = task
+            sets = [self._folds[fold].training for fold in folds]
+            return next(iter(family.values())).fit_family(family, sets)
+
+        stages = defaultdict(list)
+        fitted = map_concurrently(self.spark, fit_task, tasks, self.parallelism)
+        for (_, folds), per_fold in zip(tasks, fitted, strict=True):
+            for fold, found in zip(folds, per_fold, strict=True):
+                stages[fold] += found
+        return stages
+
+
+def _names(members: Members, vote: type[Vote] | None) -> list[str]:
+    return [*members, vote.name] if vote else list(members)
+
+
+def _vote_stage(members: Members, vote: type[Vote] | None) -> list[Vote]:
+    voters = [name for name, member in members.items() if member.gives_probability]
+    if vote and not voters:
+        raise ValueError("a vote needs a member that gives a probability")
+    return [vote(voters)] if vote else []

@@ -1,9 +1,8 @@
-"""Labelled feature rows, and the reduced forms of them that the classifiers train on.
+"""Labelled feature rows, and the forms of them that Spark ML trains on.
 
-Spark ML reads its input once per tree level or gradient step, hundreds of times per model. So the
-rows are first aggregated as far as each kind of model allows, and every model of a search reuses
-the result. Each form is a reliable checkpoint in a fixed order, which makes seeded fits repeatable
-and spares a lost executor from going back to the source.
+Spark ML reads its input once per tree level or gradient step, hundreds of times per model. Each
+form is therefore a reliable checkpoint in a fixed order, which makes seeded fits repeatable and
+spares a lost executor from going back to the source. No form changes a value.
 """
 
 import math
@@ -11,42 +10,42 @@ import threading
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabvote.features.encode import FEATURES, Assemble, vector_slots
-from tabvote.functions.categories import nearest
-from tabvote.functions.numbers import leading_bits, random_bucket
+from tabvote.features.encode import FEATURES, Assemble
 from tabvote.session import materialize
 
 TARGET = "label"
 WEIGHT = "_weight"
 
-# As many values per numeric feature as Spark's tree learners tell apart by default.
-N_BINS = 32
-
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
-_QUANTILE_BITS = 12
-_SHARD_SEED = 23
+
+
+def task_count(
+    spark: SparkSession, n_rows: int, min_rows: int = _MIN_ROWS_PER_TASK, n_sharing: int = 1
+) -> int:
+    """Enough tasks to use the cores, which ``n_sharing`` tables share, if the rows are worth it."""
+    n_cores = math.ceil(spark.sparkContext.defaultParallelism / n_sharing)
+    return max(1, min(max(n_cores, n_rows // _MAX_ROWS_PER_TASK), math.ceil(n_rows / min_rows)))
 
 
 def _computed_once(method: Callable) -> Callable:
-    """Cache a method's results. Threads that ask for the same one wait for the first of them."""
+    """Cache a method's result. Threads that ask for it together wait for the first of them."""
 
     @wraps(method)
-    def cached(self, *arguments):
-        name = (method.__name__, *arguments)
-        with self._locks.setdefault(name, threading.Lock()):
-            if name not in self._results:
-                self._results[name] = method(self, *arguments)
-            return self._results[name]
+    def cached(self):
+        with self._locks.setdefault(method, threading.Lock()):
+            if method not in self._results:
+                self._results[method] = method(self)
+            return self._results[method]
 
     return cached
 
 
 class TrainingSet:
-    """The ``n_rows`` rows that one model may learn from, or is tested on.
+    """The ``n_rows`` rows that one model may learn from.
 
     They are shuffled and grouped as the few narrow columns that ``assemble`` reads, and only then
     widened into vectors.
@@ -55,77 +54,38 @@ class TrainingSet:
     def __init__(self, rows: DataFrame, key: str, label: str, assemble: Assemble, n_rows: int):
         self.spark = rows.sparkSession
         self.key = key
+        self.label = label
         self.n_rows = n_rows
-        self._label = label
+        self.rows = rows.select(key, label, *assemble.columns)
+        self.numbers = assemble.numbers(self.rows)
+        self.block_widths = assemble.block_widths(self.rows)
+        self.width = sum(self.block_widths.values())
         self._assemble = assemble
-        vectors = assemble.transform(rows)
-        self.width = len(vector_slots(vectors))
-        self._numeric = list(vector_slots(vectors, "numeric").values())
-        # The last bits of a fitted mean depend on row order, and a fit would magnify them.
-        steady = {name: F.col(name).cast("float").cast("double") for name in self._numeric}
-        self._rows = rows.select(key, label, *assemble.columns).withColumns(steady)
         self._locks, self._results = {}, {}
 
-    def with_vectors(self) -> DataFrame:
-        """Every row with its key, label and vector, computed as it is read."""
-        return self._assemble.transform(self._rows)
-
     @_computed_once
     def positive_rate(self) -> float:
-        return self._rows.agg(F.avg(self._label)).first()[0]
+        return self.rows.agg(F.avg(self.label)).first()[0]
 
     @_computed_once
     def all_rows(self) -> DataFrame:
-        """Every row, spread evenly over the cores, for learners that take no weights."""
-        wanted = max(self.spark.sparkContext.defaultParallelism, self.n_rows // _MAX_ROWS_PER_TASK)
-        n_tasks = min(wanted, math.ceil(self.n_rows / _MIN_ROWS_PER_TASK))
-        spread = self._rows.repartition(n_tasks, self.key)
+        """Every row, spread evenly over the cores, for learners that sample or take no weights."""
+        spread = self.rows.repartition(task_count(self.spark, self.n_rows), self.key)
         return self._as_vectors(spread.sortWithinPartitions(self.key))
 
     @_computed_once
     def distinct_rows(self) -> DataFrame:
         """Each distinct vector and label, weighted by its count. Any summed loss is unchanged."""
-        return self._weighted(self._rows)
-
-    @_computed_once
-    def keyed_rows(self) -> DataFrame:
-        """Every row with its key and a weight of 1."""
-        return self._as_vectors(self._rows.withColumn(WEIGHT, F.lit(1.0)), WEIGHT, self.key)
-
-    @_computed_once
-    def cells(self, n_shards: int) -> DataFrame:
-        """Weighted vectors for trees, with each number moved to the nearest of N_BINS quantiles.
-
-        The number of cells is bounded by the bins and categories, whatever the number of rows. A
-        tree cuts half-way between the values it sees, which is where one quantile's cell ends and
-        the next one's starts, so the fitted trees apply to unbinned vectors as they are.
-
-        Each cell is split at random into up to ``n_shards`` parts, for a bootstrap to draw from.
-        """
-        binned = {name: nearest(F.col(name), points) for name, points in self._quantiles().items()}
-        shard = random_bucket(F.col(self.key), n_shards, _SHARD_SEED)
-        return self._weighted(self._rows.withColumns(binned), shard)
-
-    @_computed_once
-    def _quantiles(self) -> dict[str, list[float]]:
-        if not self._numeric:
-            return {}
-        shares = [(at + 0.5) / N_BINS for at in range(N_BINS)]
-        # Counts of coarsened values are bounded like a sketch, but do not depend on row order.
-        numbers = (leading_bits(F.col(name), _QUANTILE_BITS) for name in self._numeric)
-        found = self._rows.agg(*(F.percentile(number, shares) for number in numbers)).first()
-        return {name: sorted(set(points)) for name, points in zip(self._numeric, found)}
-
-    def _weighted(self, rows: DataFrame, *further_keys: Column) -> DataFrame:
-        columns = [*self._assemble.columns, self._label]
+        columns = [*self._assemble.columns, self.label]
         weight = F.count("*").cast("double").alias(WEIGHT)
-        counts = rows.groupBy(*columns, *further_keys).agg(weight)
-        return self._as_vectors(counts.sortWithinPartitions(*columns, WEIGHT), WEIGHT)
+        counts = self.rows.withColumns(self.numbers).groupBy(*columns).agg(weight)
+        spread = counts.repartition(task_count(self.spark, self.n_rows), *columns)
+        return self._as_vectors(spread.sortWithinPartitions(*columns), WEIGHT)
 
     def _as_vectors(self, rows: DataFrame, *further_columns: str) -> DataFrame:
         # Declaring two classes saves each fit a pass, and holds even if only one of them occurs.
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        target = F.col(self._label).cast("double").alias(TARGET, metadata=two_classes)
+        target = F.col(self.label).cast("double").alias(TARGET, metadata=two_classes)
         # Trees split an indicator faster as a plain number than as a declared category.
         vector = F.col(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": self.width}})
         return materialize(self._assemble.transform(rows).select(target, vector, *further_columns))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote import presets
-from tabvote.features.encode import block_digits, slot_statistics, vector_slots
+from tabvote.features.encode import Assemble, block_digits, slot_statistics
 from tabvote.features.recipe import Recipe
 from tabvote.features.summary import summarize_by_fold
 from tabvote.jobs import features as feature_jobs
@@ -65,7 +65,7 @@ def _scoring_vectors(spark: SparkSession, data_dir: str, recipe: Recipe) -> Data
     """The scoring table's vectors, shown as their numbers and one run of indicator digits."""
     tables = read_passengers(spark, data_dir)
     vectors = recipe.fit(tables["train"]).transform(tables["test"])
-    numbers = list(vector_slots(vectors, "numeric").values())
+    numbers = list(Assemble(recipe.vector).numbers(vectors))
     blocks = (block_digits(vectors, column) for column in recipe.vector if column not in numbers)
     return vectors.select(KEY, F.concat(*blocks).alias("indicators"), *numbers)
 

@@ -15,7 +15,15 @@ from tabvote.features.encode import (
 from tabvote.features.impute import MeanImputer, ModeImputer, RegressionImputer
 from tabvote.features.recipe import Recipe
 from tabvote.features.steps import FunctionStep
-from tabvote.models.classifiers import UNLIMITED_DEPTH, BoostedTrees, Perceptron, RandomForest
+from tabvote.models.classifiers import (
+    UNLIMITED_DEPTH,
+    BoostedTrees,
+    LinearSvm,
+    Perceptron,
+    PriorBaseline,
+    RandomForest,
+)
+from tabvote.models.kernel import SigmoidKernelSvm
 from tabvote.models.search import grid
 from tabvote.operators.folds import RandomFolds, StratifiedFolds
 
@@ -92,6 +100,16 @@ STUDY_MEMBERS = {
 }
 SERVICE_CLASSIFIER = STUDY_MEMBERS["gbt"]
 
+# The classifiers that a caller of the service can choose by name instead.
+CLASSIFIERS = {
+    "boosted_trees": BATCH_MEMBERS["gbt"],
+    "random_forest": BATCH_MEMBERS["rf"],
+    "perceptron": BATCH_MEMBERS["mlp"],
+    "linear_svm": LinearSvm(),
+    "sigmoid_kernel_svm": SigmoidKernelSvm(),
+    "prior_baseline": PriorBaseline(),
+}
+
 # The settings that tuning tries for each member.
 DEPTHS = (3, 4, 5, 6, 7, 8, 9)
 FEATURE_SHARES = (0.25, 0.5, 0.75, 1.0)

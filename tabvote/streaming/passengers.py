@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabvote.jobs.features import extract
-from tabvote.jobs.service import MODEL_NAME
-from tabvote.models.scores import prediction_of, score_of
+from tabvote.models.scores import output_names, prediction_of, score_of
 from tabvote.models.storage import load_model
 from tabvote.passengers import KEY, LABEL
 from tabvote.sources.store import StoredTable
@@ -18,14 +17,23 @@ from tabvote.streaming.runner import start_appending, start_batches
 
 NUMERIC_FEATURES = ("age", "fare", "sibsp", "parch")
 
+_CHANGES = (
+    "feature string, value double, is_total boolean, "
+    "totals struct<n_filled bigint, n_null bigint, mean_value double, sample_stddev double>"
+)
+
 
 def start_predicting(
     passengers: DataFrame, model_path: str, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each arriving passenger's probability and class, by the model stored at the start."""
-    scored = load_model(passengers.sparkSession, model_path).transform(passengers)
-    outputs = [score_of(MODEL_NAME).alias("p_survived"), prediction_of(MODEL_NAME).alias(LABEL)]
-    return start_appending(scored.select(KEY, *outputs), folder, every)
+    """Append each arriving passenger's score and class, by the model stored at the start.
+
+    The score is a probability, or a majority vote's share of members, or a machine's margin.
+    """
+    model = load_model(passengers.sparkSession, model_path)
+    name = output_names(model)[-1]
+    outputs = [score_of(name).alias("p_survived"), prediction_of(name).alias(LABEL)]
+    return start_appending(model.transform(passengers).select(KEY, *outputs), folder, every)
 
 
 def start_extracting(
@@ -35,9 +43,34 @@ def start_extracting(
     return start_appending(extract(fills, passengers), folder, every)
 
 
-def statistics_table(spark: SparkSession, folder: str) -> StoredTable:
+class StatisticsTable(StoredTable):
     """Per feature: n_filled, n_null, mean_value, sample_stddev and mode_value."""
-    return StoredTable(spark, f"{folder}/statistics")
+
+    def read(self) -> DataFrame:
+        return super().read().select("feature", "totals.*", F.col("mode.value").alias("mode_value"))
+
+    def update(self, changed: DataFrame, features: Sequence[str], number: int) -> None:
+        """Take in the features' new totals, and the new counts of the values in a batch.
+
+        Counts only rise, so the mode is the stored one or one of those values.
+        """
+        n_filled, value = F.col("totals.n_filled"), F.col("value")
+        # A feature has its row even before the first passenger has arrived.
+        nothing = {"n_filled": 0, "n_null": 0}
+        blank = report_table(self.spark, [(f, None, True, nothing) for f in features], _CHANGES)
+        candidates = changed.unionByName(blank).select(
+            "feature",
+            F.when(F.col("is_total"), F.col("totals")).alias("totals"),
+            F.when(value.isNotNull(), F.struct((-n_filled).alias("rarity"), value)).alias("mode"),
+        )
+        known = candidates.unionByName(super().read()) if self.exists() else candidates
+        best = F.max("totals").alias("totals"), F.min("mode").alias("mode")
+        self.replace(known.groupBy("feature").agg(*best), number)
+
+
+def statistics_table(spark: SparkSession, folder: str) -> StatisticsTable:
+    """The statistics of all passengers so far."""
+    return StatisticsTable(spark, f"{folder}/statistics")
 
 
 def start_tracking_statistics(
@@ -48,38 +81,27 @@ def start_tracking_statistics(
 ) -> StreamingQuery:
     """After each batch, store what fitting fills and scalers on all rows so far would learn.
 
-    An exact mode needs a count per value, so those counts are the state and all else follows.
+    The state is each feature's moments and, since an exact mode needs them, a count per value. A
+    batch touches only the values that it holds.
     """
     numbers = passengers.select(*(F.col(name).cast("double").alias(name) for name in features))
     values = numbers.unpivot([], list(features), "feature", "value")
-    counts = values.groupBy("feature", "value").count()
+    # Grouping sets blank the grouped column, so the moments are taken from a copy.
+    number = F.col("number")
+    totals = F.struct(
+        F.count(number).alias("n_filled"),
+        F.count_if(number.isNull()).alias("n_null"),
+        F.avg(number).alias("mean_value"),
+        F.stddev_samp(number).alias("sample_stddev"),
+    )
+    changes = (
+        values.withColumn("number", F.col("value"))
+        .groupingSets([["feature"], ["feature", "value"]], "feature", "value")
+        .agg((F.grouping("value") == 1).alias("is_total"), totals.alias("totals"))
+    )
     table = statistics_table(passengers.sparkSession, folder)
 
-    def store(all_counts: DataFrame, number: int) -> None:
-        table.replace(_statistics(all_counts, features), number)
-
-    return start_batches(counts, store, folder, every, mode="complete")
-
+    def store(changed: DataFrame, batch_no: int) -> None:
+        table.update(changed, features, batch_no)
 
-def _statistics(counts: DataFrame, features: Sequence[str]) -> DataFrame:
-    # A count of zero gives each feature its row even before the first passenger has arrived.
-    zeros = [(feature, None, 0) for feature in features]
-    counts = counts.unionByName(report_table(counts.sparkSession, zeros, counts.schema.toDDL()))
-    value, count = F.col("value"), F.col("count")
-    n_filled = F.sum(F.when(value.isNotNull(), count).otherwise(0))
-    one_per_feature = counts.groupBy("feature").agg(
-        F.try_divide(F.sum(value * count), n_filled).alias("mean")
-    )
-    squares = F.sum(count * F.pow(value - F.col("mean"), 2))
-    commonest = F.min(F.when(value.isNotNull(), F.struct(-count, value)))
-    return (
-        counts.join(F.broadcast(one_per_feature), "feature")
-        .groupBy("feature")
-        .agg(
-            n_filled.alias("n_filled"),
-            (F.sum(count) - n_filled).alias("n_null"),
-            F.max("mean").alias("mean_value"),
-            F.sqrt(F.try_divide(squares, n_filled - 1)).alias("sample_stddev"),
-            commonest.value.alias("mode_value"),
-        )
-    )
+    return start_batches(changes, store, folder, every, mode="update")

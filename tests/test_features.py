@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
 
 from tabvote import presets
 from tabvote.errors import InvalidInputError
@@ -17,7 +18,7 @@ from tabvote.features.encode import (
 )
 from tabvote.features.impute import MeanImputer, ModeImputer, RegressionImputer
 from tabvote.features.index import FrequencyIndexer
-from tabvote.features.recipe import Route, column_router
+from tabvote.features.recipe import Recipe, Route, column_router
 from tabvote.features.steps import FunctionStep, JointLearner
 from tabvote.jobs.features import FEATURE_COLUMNS
 from tabvote.plans import features
@@ -42,7 +43,9 @@ def test_moments_merge_like_their_values(parts):
         (SortedOneHotEncoder, [("100", "010"), ("000", "000"), ("000", "000")]),
     ],
 )
-def test_slot_order_for_text_and_numbers(spark, encoder, expected):
+@pytest.mark.parametrize("max_cells", [2, 500], ids=["joined", "inlined"])
+def test_slot_order_for_text_and_numbers(spark, monkeypatch, encoder, expected, max_cells):
+    monkeypatch.setattr(summary, "MAX_GATHERED_CELLS", max_cells)
     train = report_table(spark, [("b", 10), ("a", 9), ("c", 1), ("c", 1)], "t string, n int")
     scoring = report_table(spark, [("a", 9), ("z", 0), (None, None)], "t string, n bigint")
     encoded = encoder(["t", "n"]).fit(train).transform(scoring)
@@ -50,10 +53,21 @@ def test_slot_order_for_text_and_numbers(spark, encoder, expected):
     assert_same_rows(encoded.select(*blocks), expected)
 
 
-def test_too_many_categories_for_slots_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(summary, "MAX_CATEGORIES", 10)
-    with pytest.raises(InvalidInputError, match="FrequencyIndexer"):
-        SortedOneHotEncoder(["id"]).fit(spark.range(11))
+def test_fifty_thousand_categories_are_filled_from_and_encoded(spark, tmp_path):
+    level = F.col("id") % 50_000
+    value = F.when(F.col("id") < 100_000, level % 10).cast("double")
+    rows = spark.range(100_020).withColumns({"level": level, "value": value})
+    learners = [
+        RegressionImputer("value", ["level"], penalty=1e-4),
+        SortedOneHotEncoder(["level"]),
+        Standardizer(["value"]),
+    ]
+    Recipe([], learners, ["value_z", "level_slot"]).fit(rows).save(str(tmp_path / "model"))
+    found = PipelineModel.load(str(tmp_path / "model")).transform(rows.where("id >= 99990"))
+    for row in found.collect():
+        assert row.value == pytest.approx(row.level % 10, abs=0.01)
+        assert (row.features.size, *row.features.indices) == (50_001, 0, row.level + 1)
+        assert row.features.values == pytest.approx([(row.value - 4.5) / 8.25**0.5, 1], abs=0.01)
 
 
 @pytest.mark.parametrize(

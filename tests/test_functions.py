@@ -75,11 +75,6 @@ def test_bands_include_their_lower_edge(check):
     check(numbers.band(F.col("x"), [8, 16]), "x double", cases)
 
 
-def test_leading_bits(check):
-    cases = [(7.0, 7.0), (15.0, 14.0), (-0.2, -0.1875), (0.0, 0.0), (None, None)]
-    check(numbers.leading_bits(F.col("x"), 3), "x double", cases)
-
-
 def test_finite_or_null(check):
     cases = [(1.5, 1.5), (math.nan, None), (math.inf, None), (-math.inf, None), (None, None)]
     check(numbers.finite_or_null(F.col("x")), "x double", cases)
@@ -108,12 +103,6 @@ def test_indicators(check, known, width, expected):
     check(categories.indicators(slot, width), "v string", as_arrays)
 
 
-def test_the_nearest_point_is_the_lower_one_on_a_tie(check):
-    cases = [(-9.0, -1.0), (-0.5, -1.0), (-0.4, 0.0), (2.0, 0.0), (2.1, 4.0), (9.0, 4.0)]
-    check(categories.nearest(F.col("x"), [-1.0, 0.0, 4.0]), "x double", cases)
-    check(categories.nearest(F.col("x"), [3.0]), "x int", [(7, 3.0)])
-
-
 def test_splitting_agrees_with_the_csv_module_on_every_short_line(check):
     sound = re.compile(r'("([^"]|"")*"|[^",]*)(,("([^"]|"")*"|[^",]*))*')
     lines = ["".join(chars) for n in range(1, 8) for chars in itertools.product('a,"', repeat=n)]

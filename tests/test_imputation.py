@@ -9,7 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tabvote.errors import InvalidInputError
-from tabvote.features.impute import MeanImputer, ModeImputer, RegressionImputer
+from tabvote.features import iterative, summary
+from tabvote.features.impute import GroupMeanImputer, MeanImputer, ModeImputer, RegressionImputer
 from tabvote.features.iterative import IterativeImputer
 from tabvote.plans import imputation
 from tabvote.sources.tables import read_passengers, report_table
@@ -81,6 +82,38 @@ def test_regression_equals_sparks_own(spark, sample_dir):
     )
 
 
+@pytest.mark.parametrize(
+    "imputer", [RegressionImputer("age", ["pclass", "sex"]), GroupMeanImputer("age", "sex")]
+)
+def test_fills_are_the_same_with_too_many_levels_to_gather(spark, odd_dir, monkeypatch, imputer):
+    train, test = read_passengers(spark, odd_dir).values()
+
+    def ages():
+        return dict(imputer.fit(train).transform(test).select("passenger_id", "age").collect())
+
+    gathered = ages()
+    monkeypatch.setattr(summary, "MAX_GATHERED_CELLS", 2)
+    assert ages() == pytest.approx(gathered, abs=1e-3)
+
+
+def _assert_sweeps_like_every_row(spark, n_columns, n_sweeps):
+    rng, names = random.Random(5), [f"c{at}" for at in range(n_columns)]
+    levels = [rng.gauss(0, 3) for _ in range(200)]
+    matrix = [[rng.gauss(x, 1) if rng.random() < 0.8 else None for _ in names] for x in levels]
+    rows = report_table(spark, matrix, ", ".join(f"{name} double" for name in names))
+    expected = brute.iterative_fill(matrix, len(matrix), n_columns, n_sweeps)
+    assert_same_rows(_fit_and_fill(IterativeImputer(names, n_sweeps=n_sweeps), rows), expected)
+
+
+def test_fifteen_columns_are_filled_together(spark):
+    _assert_sweeps_like_every_row(spark, n_columns=15, n_sweeps=10)
+
+
+def test_iterative_fills_with_too_many_patterns_to_gather(spark, monkeypatch):
+    monkeypatch.setattr(iterative, "MAX_GATHERED_ENTRIES", 20)
+    _assert_sweeps_like_every_row(spark, n_columns=3, n_sweeps=2)
+
+
 def test_iterative_fills_equal_sweeping_over_every_row(spark, odd, odd_dir):
     rows = [(name, row) for name in ("train", "test") for row in odd[f"passengers_{name}"]]
     matrix = [

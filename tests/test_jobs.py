@@ -1,8 +1,10 @@
 import json
 import statistics
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabvote import presets
 from tabvote.cli import COMMANDS, build_parser, main
@@ -11,10 +13,12 @@ from tabvote.jobs import explore, service
 from tabvote.jobs.features import read_feature_table, stage_datasets
 from tabvote.models.classifiers import PriorBaseline
 from tabvote.models.scores import RandomDraw
+from tabvote.models.storage import load_model
 from tabvote.passengers import LABELLED, SUBMISSION, UNLABELLED
-from tabvote.plans import submissions
+from tabvote.plans import selection, submissions, uploads
 from tabvote.sources.csv import read_csv
-from tabvote.sources.store import StoredTable
+from tabvote.sources.store import StoredReport, StoredTable
+from tabvote.streaming.runner import appended_rows_path
 from tests.support import brute, tables
 from tests.support.compare import assert_same_rows
 
@@ -30,7 +34,8 @@ def paths(odd, tmp_path):
     }
     for name, lines in contents.items():
         (tmp_path / name).write_text("\n".join(lines))
-    return {name: str(tmp_path / name) for name in (*contents, "model", "output")}
+    names = (*contents, "model", "output", "report", "stream")
+    return {name: str(tmp_path / name) for name in names}
 
 
 @pytest.fixture
@@ -105,6 +110,19 @@ def test_the_service_from_untrained_to_predicting(spark, odd, paths, tmp_path, m
     assert sorted(predict()) != sorted(first)
 
 
+def test_the_caller_chooses_the_classifier_and_its_settings(spark, run, paths, capsys):
+    run("train", "train", "model", "--classifier", "random_forest", "--settings", '{"n_trees": 2}')
+    assert load_model(spark, paths["model"]).stages[-2].getNumTrees == 2
+    assert main(["train", paths["train"], paths["model"], "--settings", '{"depth": 2}']) == 1
+    assert "no setting depth" in capsys.readouterr().err
+
+
+def test_the_best_of_a_whole_grid_serves_predictions(spark, run, paths, assert_predicts_well):
+    assert len(run("tune", "rf", "train", "model")) == 28
+    run("predict", "model", "test", "output")
+    assert_predicts_well(read_csv(spark, paths["output"], SUBMISSION).collect())
+
+
 def test_a_second_report_replaces_the_first(spark, odd, run, paths):
     for source in ("few", "train"):
         run("explore", source, "output")
@@ -145,11 +163,6 @@ class TestWithSmallModels:
         ids = sorted(row["passenger_id"] for row in odd["passengers_test"])
         assert [int(line.split(",")[0]) for line in lines] == ids
 
-    def test_a_tuned_member_serves_predictions(self, spark, run, paths, assert_predicts_well):
-        assert len(run("tune", "rf", "train", "model")) == len(presets.BATCH_GRIDS["rf"])
-        run("predict", "model", "test", "output")
-        assert_predicts_well(read_csv(spark, paths["output"], SUBMISSION).collect())
-
     @pytest.mark.parametrize(
         "query",
         [submissions.train_and_submit, submissions.train_and_submit_tuned, submissions.predict_job],
@@ -157,14 +170,55 @@ class TestWithSmallModels:
     def test_predictions_for_fresh_passengers(self, spark, odd_dir, assert_predicts_well, query):
         assert_predicts_well(query(spark, odd_dir).collect())
 
-    def test_the_study(self, spark, odd_dir, assert_predicts_well, caplog):
-        with caplog.at_level("INFO", submissions.logger.name):
-            assert_predicts_well(submissions.study_and_submit(spark, odd_dir).collect())
-        [report] = caplog.records[-1].args
-        assert [line["model_name"] for line in report] == [*presets.STUDY_GRIDS, "soft_vote"]
+    def test_the_study_keeps_its_ensemble_and_tables(self, spark, run, paths, assert_predicts_well):
+        report = run("study", "train", "test", "output", "--model", "model", "--report", "report")
+        submitted = read_csv(spark, paths["output"], SUBMISSION).collect()
+        assert_predicts_well(submitted)
+        assert {line["model_name"] for line in report} == {*presets.STUDY_GRIDS, "soft_vote"}
         for line in report:
             means = [value for name, value in line.items() if name.startswith("mean_")]
             assert line["settings"] and len(means) == 5 and min(means) > 0.6
+        stored = StoredReport(spark, paths["report"]).read()
+        assert (stored["winners"].count(), stored["log"].count()) == (4, 6 * 5)
+        run("predict", "model", "test", "output")
+        assert_same_rows(read_csv(spark, paths["output"], SUBMISSION), submitted)
+
+    def test_a_saved_ensemble_serves_every_job(self, spark, odd_dir, run, paths, monkeypatch):
+        monkeypatch.setattr(selection, "work_folder", lambda *_: paths["model"])
+        selection.ensemble_fit(spark, odd_dir)
+        run("predict", "model", "train", "output")
+        predicted = read_csv(spark, paths["output"], SUBMISSION)
+        run("stream-predict", "model", f"{odd_dir}/passengers_train.parquet", "stream")
+        streamed = spark.read.parquet(appended_rows_path(paths["stream"]))
+        assert_same_rows(streamed.drop("p_survived"), predicted)
+
+        lines = {line["voter"]: line for line in run("evaluate", "model", "train", "report")}
+        correct = predicted.intersect(read_csv(spark, paths["train"], SUBMISSION))
+        assert lines.keys() == {*presets.BATCH_MEMBERS, "hard_vote"}
+        assert lines["hard_vote"]["accuracy"] == correct.count() / predicted.count()
+
+    def test_a_stored_ensemble_shows_its_members(self, spark, odd_dir, assert_predicts_well):
+        found = submissions.ensemble_predict_job(spark, odd_dir).collect()
+        assert all(row.survived == (sum(p > 0.5 for p in row[1:4]) >= 2) for row in found)
+        assert_predicts_well(found)
+
+    def test_each_labelled_upload_is_evaluated(self, spark, odd_dir):
+        labelled = uploads.csv_scan(spark, odd_dir).where("survived IN (0, 1)")
+        sizes = labelled.groupBy("upload_id").agg(F.count("*"), F.sum("survived")).collect()
+        voters = [*presets.BATCH_MEMBERS, "hard_vote"]
+        found = submissions.evaluate_job(spark, odd_dir).collect()
+        assert_same_rows((r[:4] for r in found), [(s[0], v, *s[1:]) for s in sizes for v in voters])
+
+    def test_every_classifier_can_be_served(self, spark, odd, odd_dir, monkeypatch):
+        for name, classifier in presets.CLASSIFIERS.items():
+            shorter = {key: 8 for key in ("n_trees", "max_iterations") if key in vars(classifier)}
+            monkeypatch.setitem(presets.CLASSIFIERS, name, replace(classifier, **shorter))
+        truth = {row["passenger_id"]: row["survived"] for row in odd["passengers_test"]}
+        found = submissions.train_any_classifier(spark, odd_dir).collect()
+        for name in presets.CLASSIFIERS:
+            hits = [r.survived == truth[r.passenger_id] for r in found if r.model_name == name]
+            assert len(hits) == len(odd["passengers_test"])
+            assert (statistics.fmean(hits) > 0.7) == (name != "prior_baseline")
 
     def test_the_stored_model_scores_its_training_rows(self, spark, odd, odd_dir):
         found = submissions.train_job(spark, odd_dir).collect()

@@ -1,5 +1,7 @@
+import itertools
 import math
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -24,7 +26,7 @@ from tabvote.models.kernel import SigmoidKernelSvm
 from tabvote.models.scores import HardVote, SoftVote
 from tabvote.models.storage import load_model, save_model
 from tabvote.models.trainer import Trainer
-from tabvote.models.training_set import N_BINS, WEIGHT, TrainingSet
+from tabvote.models.training_set import WEIGHT, TrainingSet
 from tabvote.passengers import KEY, LABEL
 from tabvote.plans import models
 from tabvote.sources.tables import TEST, TRAIN, read_table
@@ -124,23 +126,27 @@ def test_training_needs_rows(spark, odd_dir):
         _trainer(read_table(spark, odd_dir, TRAIN).limit(0))
 
 
-def test_cells_stay_few_and_keep_every_rows_weight(spark):
-    rows = spark.range(200_000).withColumns({"x": F.rand(1), "y": F.col("id") % 2})
-    cells = _training_set(rows, "x").cells(1).collect()
-    assert len(cells) == 2 * N_BINS
-    assert sum(cell[WEIGHT] for cell in cells) == 200_000
-    assert _training_set(rows.repartition(3), "x").cells(1).collect() == cells
+def test_every_family_count_reaches_the_learners_and_forests_get_single_rows(spark, sample_dir):
+    train = read_table(spark, sample_dir, TRAIN).dropna(subset=["sibsp", "parch"])
+    expected = Counter(map(tuple, train.select("sibsp", "parch").collect()))
+    data = _training_set(train.withColumnsRenamed({KEY: "id", LABEL: "y"}), "sibsp", "parch")
+    assert Counter(tuple(row.features) for row in data.all_rows().collect()) == expected
+    weighted = (int(row[WEIGHT]) * [tuple(row.features)] for row in data.distinct_rows().collect())
+    assert Counter(itertools.chain(*weighted)) == expected
+    forest, _ = RandomForest(n_trees=2).fit(data, "rf")
+    assert forest.getBootstrap() and not forest.isDefined("weightCol")
+    assert forest.summary.predictions.count() == expected.total()
 
 
-def test_boosting_on_cells_equals_boosting_on_rows(spark):
+def test_boosting_on_distinct_rows_equals_boosting_on_rows(spark):
     a, b = F.col("id") % 7, F.col("id") % 11
     label = (a * 1.7 + b + F.pmod(F.xxhash64("id"), 9) > 14).cast("int")
     rows = spark.range(3000).withColumns({"a": a, "b": b, "y": label})
     vectors = Assemble(["a", "b"]).transform(rows)
-    on_cells = BoostedTrees(n_trees=3, max_depth=3).fit(_training_set(rows, "a", "b"), "gbt")
+    weighted = BoostedTrees(n_trees=3, max_depth=3).fit(_training_set(rows, "a", "b"), "gbt")
     on_rows = GBTClassifier(labelCol="y", maxIter=3, maxDepth=3).fit(vectors)
     assert_same_rows(
-        PipelineModel(on_cells).transform(vectors).select("id", "gbt_score"),
+        PipelineModel(weighted).transform(vectors).select("id", "gbt_score"),
         on_rows.transform(vectors).select("id", vector_to_array("probability")[1]),
     )
 

@@ -5,8 +5,9 @@ import pytest
 
 from tabvote import presets
 from tabvote.models.classifiers import BoostedTrees, Perceptron, PriorBaseline, RandomForest
-from tabvote.models.search import GridPoint, winners
-from tabvote.models.trainer import FoldResult, Trainer
+from tabvote.models.scores import SoftVote
+from tabvote.models.search import GridPoint, Search, winners
+from tabvote.models.trainer import Trainer
 from tabvote.passengers import KEY, LABEL
 from tabvote.plans import features, selection
 from tabvote.sources.tables import TRAIN, read_table
@@ -36,7 +37,7 @@ def test_the_grids_and_their_order():
 def test_the_earliest_point_wins_a_tie():
     correct = {2: (9, 7), 1: (7, 9), 0: (9, 6)}
     points = [
-        GridPoint("m", index, PriorBaseline(), [FoldResult(f, 10, n) for f, n in enumerate(folds)])
+        GridPoint("m", index, PriorBaseline(), [n / 10 for n in folds])
         for index, folds in correct.items()
     ]
     assert winners(points)["m"].grid_index == 1
@@ -46,13 +47,25 @@ def test_each_fold_is_scored_by_a_model_of_the_other_folds(spark, train, odd_dir
     rows = read_table(spark, odd_dir, TRAIN)
     trainer = Trainer(rows, presets.STUDY_FEATURES, KEY, LABEL, presets.STUDY_FOLDS)
     scores = trainer.held_out_scores({"prior": PriorBaseline()}).collect()
-    [results] = trainer.fold_results([PriorBaseline()])
+    [point] = Search(trainer, {"prior": [PriorBaseline()]}).points
     for fold, (others, held_out) in enumerate(brute.stratified_folds(train)):
         found = [row for row in scores if row.fold_no == fold]
         assert sorted(row[KEY] for row in found) == sorted(row[KEY] for row in held_out)
         assert {row.score for row in found} == {statistics.fmean(row[LABEL] for row in others)}
         n_correct = sum(row.prediction == row[LABEL] for row in found)
-        assert results[fold] == FoldResult(fold, len(held_out), n_correct)
+        assert point.accuracies[fold] == n_correct / len(held_out)
+
+
+def _five_metrics(rows):
+    tp = sum(row.prediction and row[LABEL] for row in rows)
+    n_predicted, n_positive = sum(row.prediction for row in rows), sum(row[LABEL] for row in rows)
+    return (
+        statistics.fmean(row.prediction == row[LABEL] for row in rows),
+        tp / n_predicted,
+        tp / n_positive,
+        2 * tp / (n_predicted + n_positive),
+        brute.auc([row[LABEL] for row in rows], [row.score for row in rows]),
+    )
 
 
 def test_five_metrics_per_fold(spark, train, odd_dir, commoner_share):
@@ -79,6 +92,35 @@ class TestWithSmallModels:
             assert row.n_scored == len(train)
             assert row.mean_accuracy > commoner_share and row.mean_auc > 0.85
 
+    def test_the_study_reports_the_metrics_of_held_out_scores(self, spark, odd_dir, group_baseline):
+        report = {row.model_name: row for row in selection.study_report(spark, odd_dir).collect()}
+        members = {n: grid[report[n].grid_index] for n, grid in presets.STUDY_GRIDS.items()}
+        rows = read_table(spark, odd_dir, TRAIN)
+        trainer = Trainer(rows, presets.STUDY_FEATURES, KEY, LABEL, presets.STUDY_FOLDS)
+        scores = trainer.held_out_scores(members, SoftVote).collect()
+        assert report["soft_vote"][1:6] == (None,) * 5 and len(report) == 4
+        for name, line in report.items():
+            own = [row for row in scores if row.model_name == name]
+            folds = [_five_metrics([row for row in own if row.fold_no == n]) for n in range(5)]
+            assert line[6:] == pytest.approx((len(own), *map(statistics.fmean, zip(*folds))))
+        assert report["soft_vote"].mean_accuracy > group_baseline(TRAIN)
+
+    def test_the_studys_log_has_every_point_and_fold(self, spark, train, odd_dir):
+        points = [
+            ("gbt", 0, 3, None, 0.001, None),
+            ("gbt", 1, 9, None, 0.3, None),
+            ("mlp", 0, None, None, None, "100"),
+            ("mlp", 1, None, None, None, "50,50,50"),
+            ("rf", 0, 30, "sqrt", None, None),
+            ("rf", 1, 9, "1.0", None, None),
+        ]
+        sizes = list(enumerate(len(held_out) for _, held_out in brute.stratified_folds(train)))
+        found = sorted(selection.study_search_log(spark, odd_dir).collect())
+        expected = [(*point[:2], fold, *point[2:], n) for point in points for fold, n in sizes]
+        assert [row[:8] for row in found] == expected
+        for row in found:
+            assert row.recall_score == row.tp / row.n_positive and row.auc > 0.7
+
     def test_family_features(self, spark, train, odd_dir):
         found = sorted(selection.compare_family_features(spark, odd_dir).collect())
         sizes = list(enumerate(len(held_out) for _, held_out in brute.stratified_folds(train)))
