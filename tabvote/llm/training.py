@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabvote.functions.numbers import uniform_draw
 from tabvote.session import stage
 
 _NEWTON_STEPS = 25
@@ -24,7 +25,10 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     The chosen labels are broadcast, so the rows themselves are not shuffled.
     """
     present = known_labels(labels).join(rows.select("doc_id").distinct(), "doc_id", "semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    present = stage(present, "labelled-ids")
+    # Thinning to about twice the sample first keeps the final choice small on any number of tasks.
+    draw, share = uniform_draw(F.col("doc_id"), 0), (2 * max_rows + 100) / max(1, present.count())
+    chosen = present.where(draw < share).orderBy(draw, "doc_id").limit(max_rows)
     return rows.join(F.broadcast(stage(chosen, "labels")), "doc_id")
 
 
