@@ -56,13 +56,10 @@ class JoinedOneHot(Step):
     spare_slot: bool
 
     def _transform(self, rows: DataFrame) -> DataFrame:
+        rows = look_up(rows, self.numbering, self.sizes, "slot")
         for column, size in self.sizes.items():
-            name = f"{column}_slot"
-            rows = (
-                look_up(rows, self.numbering, column, name)
-                .withColumn(name, F.coalesce(name, F.lit(size)).cast("int"))
-                .withMetadata(name, {"width": size + self.spare_slot, "slot_names": []})
-            )
+            name, metadata = f"{column}_slot", {"width": size + self.spare_slot, "slot_names": []}
+            rows = rows.withColumn(name, F.col(name).cast("int")).withMetadata(name, metadata)
         return rows
 
 

@@ -90,12 +90,10 @@ class JoinedFill(Step):
     effects: DataFrame
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        names = {f"_{factor}_effect": factor for factor in self.other_effects}
-        for name, factor in names.items():
-            rows = look_up(rows, self.effects, factor, name)
-        effects = (F.coalesce(name, F.lit(self.other_effects[f])) for name, f in names.items())
-        estimate = total([F.lit(self.intercept), *effects])
-        return rows.withColumn(self.column, F.coalesce(self.column, estimate)).drop(*names)
+        joined = look_up(rows, self.effects, self.other_effects, "_effect")
+        names = [f"{factor}__effect" for factor in self.other_effects]
+        estimate = total([F.lit(self.intercept), *map(F.col, names)])
+        return joined.withColumn(self.column, F.coalesce(self.column, estimate)).drop(*names)
 
     def summary_after(self, summary: Summary) -> Summary:
         return summary.filled(self.column, lambda _: None, given=list(self.other_effects))

@@ -4,7 +4,7 @@ Spark's StringIndexer gathers every value in one process. Here the numbering is
 table, and only columns that prove to be small are inlined into the plan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -17,7 +17,7 @@ from tabvote.functions.categories import slot_of
 from tabvote.operators.joins import Lookup
 from tabvote.operators.ordering import with_row_number
 from tabvote.operators.profile import category_counts
-from tabvote.operators.relational import stack
+from tabvote.operators.relational import column_named, stack
 from tabvote.session import materialize
 
 
@@ -47,13 +47,26 @@ def sizes_of(numbering: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     return dict.fromkeys(columns, 0) | dict(numbering.groupBy("feature").count().collect())
 
 
-def look_up(rows: DataFrame, table: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the ``number`` that a table (feature, category, number) has for the column, or null."""
-    keyed = rows.withColumn("_category", F.col(column).cast("string"))
-    numbers = table.where(F.col("feature") == column).select(
-        F.col("category").alias("_category"), F.col("number").alias(name)
-    )
-    return Lookup.probe(keyed, ["_category"]).join(keyed, numbers, "left").drop("_category")
+def look_up(
+    rows: DataFrame, table: DataFrame, defaults: Mapping[str, float], suffix: str
+) -> DataFrame:
+    """For each column, add ``<column>_<suffix>``: its value's number in the table, or the default.
+
+    The table has the columns feature, category and number.
+    """
+    joined = rows
+    for column, default in defaults.items():
+        category = {"_category": F.col(column).cast("string")}
+        numbers = table.where(F.col("feature") == column).select(
+            F.col("category").alias("_category"), F.col("number").alias("_number")
+        )
+        joined = (
+            Lookup.probe(rows.withColumns(category), ["_category"])
+            .join(joined.withColumns(category), numbers, "left")
+            .withColumn(f"{column}_{suffix}", F.coalesce("_number", F.lit(default)))
+            .drop("_category", "_number")
+        )
+    return joined
 
 
 @dataclass(eq=False)
@@ -65,15 +78,14 @@ class FrequencyIndex(Step):
     numbering: DataFrame
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        for column, size in self.sizes.items():
-            name = f"{column}_index"
-            if column in self.inlined:
-                index = slot_of(F.col(column).cast("string"), StringType(), self.inlined[column])
-            else:
-                rows = look_up(rows, self.numbering, column, name)
-                index = F.coalesce(name, F.lit(size))
-            rows = rows.withColumn(name, index.cast("bigint"))
-        return rows
+        joined = {column: n for column, n in self.sizes.items() if column not in self.inlined}
+        inlined = {
+            f"{column}_index": slot_of(F.col(column).cast("string"), StringType(), known)
+            for column, known in self.inlined.items()
+        }
+        indexed = look_up(rows, self.numbering, joined, "index").withColumns(inlined)
+        indexes = (F.col(f"{column}_index").cast("bigint") for column in self.sizes)
+        return indexed.select(*map(column_named, rows.columns), *indexes)
 
 
 @dataclass(eq=False)

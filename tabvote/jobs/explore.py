@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote import passengers
+from tabvote.concurrency import map_concurrently
 from tabvote.operators import charts
 from tabvote.operators.profile import column_profile
 from tabvote.operators.relational import all_filled, stack
@@ -66,8 +67,9 @@ REPORT_TABLES = {
 
 def write_report(train: DataFrame, report_path: str) -> None:
     """Write one table per chart and the profile, which replace the previous report together."""
-    tables = {name: make_table(train) for name, make_table in REPORT_TABLES.items()}
-    StoredReport(train.sparkSession, report_path).replace(tables)
+    spark = train.sparkSession
+    tables = map_concurrently(spark, lambda make_table: make_table(train), REPORT_TABLES.values())
+    StoredReport(spark, report_path).replace(dict(zip(REPORT_TABLES, tables)))
 
 
 def read_report(spark: SparkSession, report_path: str) -> dict[str, DataFrame]:

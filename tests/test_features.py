@@ -8,7 +8,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from tabvote import presets
-from tabvote.errors import InvalidInputError
 from tabvote.features import summary
 from tabvote.features.encode import (
     FrequencyOneHotEncoder,
