@@ -30,6 +30,7 @@ from tabvote.llm.tiles import TILE_SCHEMA, in_tiles, map_tiles, sides
 from tabvote.llm.words import Words, shingle_set
 from tabvote.session import stage
 
+KEYS_PER_TASK = 500_000
 # Leaders tried per document before the exhaustive pass. This changes the cost, not the result.
 N_LEADERS = 3
 # A block holds about this many short documents, or this many times SHINGLES_PER_LOAD shingles.
@@ -130,11 +131,13 @@ def _shared_buckets(originals: DataFrame, index: MultiIndex) -> DataFrame:
         keys = index.keys(unpack_rows(chunk["signature"], np.uint16))
         return keys.ravel(), np.repeat(chunk["id"].to_numpy(), index.n_probes)
 
-    signatures = originals.select("id", "signature")
+    # A signature becomes a hundred keys, so tasks are sized by keys and not by stored bytes.
+    n_tasks = originals.count() * index.n_probes // KEYS_PER_TASK + 1
+    signatures = originals.select("id", "signature").repartition(n_tasks, "id")
     entries = map_chunks(signatures, enumerate_keys, "key long, id long", "signature")
     ranges = entries.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
     shared = stage_and_release(ranges.where(F.col("n") > 1).drop("n"), "shared-keys")
-    return stage_and_release(entries.join(shared, "key"), "buckets")
+    return stage_and_release(entries.join(shared.hint("shuffle_hash"), "key"), "buckets")
 
 
 def _around_leaders(buckets: DataFrame) -> DataFrame:
