@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabvote.operators.relational import column_named
 from tabvote.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -84,4 +85,4 @@ def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Data
     spark = rows.sparkSession
     path = work_folder(spark, label)
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*map(column_named, rows.columns))
