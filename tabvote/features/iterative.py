@@ -48,7 +48,8 @@ def _after(updates: Sequence[dict], lacking: Column, values: Column) -> Column:
         return F.when(F.get(lacking, update["target"]), replaced).otherwise(current)
 
     update_type = DataType.fromDDL("target int, slopes array<double>, intercept double")
-    return F.aggregate(array_literal(updates, update_type), values.cast("array<double>"), apply)
+    swept = F.aggregate(array_literal(updates, update_type), values.cast("array<double>"), apply)
+    return F.when(F.array_contains(lacking, True), swept).otherwise(values)
 
 
 @dataclass(eq=False)
