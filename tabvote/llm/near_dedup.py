@@ -28,6 +28,7 @@ from tabvote.llm.minhash import MultiIndex, minima, most_mismatches
 from tabvote.llm.scratch import stage_and_release
 from tabvote.llm.tiles import TILE_SCHEMA, in_tiles, map_tiles, sides
 from tabvote.llm.words import Words, shingle_set
+from tabvote.operators.relational import column_named
 from tabvote.session import stage
 
 KEYS_PER_TASK = 500_000
@@ -103,13 +104,24 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, with all their columns and one row per id."""
+    """The documents that ``near_duplicates`` keeps, with all their columns and one row per id.
+
+    Of different rows under one id, the one that sorts first as JSON stays. Rows without an id stay.
+    """
     dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
     has_id = F.col("doc_id").isNotNull()
-    kept = docs.where(has_id).dropDuplicates(["doc_id"]).join(dropped, "doc_id", "anti")
+    kept = _one_row_per_id(docs.where(has_id)).join(dropped, "doc_id", "anti")
     return docs.where(~has_id).unionByName(kept)
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Ids are nearly always unique, and reading them alone shows that no text need be sorted."""
+    if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return docs
+    row = F.struct(*map(column_named, docs.columns))
+    return docs.groupBy("doc_id").agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*")
+
+
 def _sketch(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
     shingles = Words(chunk["text"]).shingles(similarity.shingle_words).distinct(len(chunk))
     bounds = shingles.bounds(len(chunk))

@@ -71,6 +71,12 @@ def test_one_row_of_each_group_stays_with_its_columns(table):
     assert_same_rows(drop_near_duplicates(docs), expected)
 
 
+def test_different_rows_under_one_id_leave_the_same_one_in_any_order(table):
+    schema = "text string, doc_id long"
+    rows = [("b", 1), ("a", 1), ("c", 2), ("d", 2), ("b", 3)]
+    assert_same_rows(drop_near_duplicates(table(rows, schema)), table([("a", 1), ("c", 2)], schema))
+
+
 def test_an_empty_table(table):
     found = near_duplicates(table([]))
     assert found.isEmpty() and found.columns == ["doc_id", "n_shingles", "component_id", "kept"]
