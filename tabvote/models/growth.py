@@ -82,26 +82,25 @@ class Request(NamedTuple):
 
     def histograms(self, codes: np.ndarray, sample: Sample) -> np.ndarray:
         """The sums of the weights and of the weighted targets, per node and bin."""
-        (n_rows, n_columns), n_bins = codes.shape, len(self.bins.column)
-        sums = np.zeros((2, len(self.trees), n_bins))
+        n_rows, n_bins = len(codes), len(self.bins.column)
+        columns = np.ascontiguousarray(codes.T, dtype=np.intp)
+        # As the two parts of a complex number, both sums are added with one look-up of their cell.
+        sums = np.zeros(len(self.trees) * n_bins, dtype=complex)
         step = max(1, _WORK_SIZE // n_rows)
         for first in range(0, len(self.roots), step):
-            trees = self.roots[first : first + step]
-            weights, targets = sample(trees)
+            weights, targets = sample(self.roots[first : first + step])
             pairs = np.flatnonzero(weights)
+            values = weights.take(pairs) * (1 + 1j * targets.take(pairs))
             nodes, rows = np.divmod(pairs + first * n_rows, n_rows)
             for splits, children in self.paths:
                 nodes = children.take(self.bins.branches(codes, rows, splits, nodes))
                 if nodes.min(initial=0) < 0:
                     goes_on = np.flatnonzero(nodes >= 0)
-                    nodes, rows, pairs = nodes[goes_on], rows[goes_on], pairs[goes_on]
-            low, high = np.searchsorted(self.trees, [trees[0], trees[-1] + 1])
-            cells = (codes.take(rows, axis=0) + ((nodes - low) * n_bins)[:, None]).ravel()
-            weights = weights.take(pairs).astype(float)
-            for total, values in zip(sums, (weights, weights * targets.take(pairs)), strict=True):
-                tally = np.bincount(cells, values.repeat(n_columns), (high - low) * n_bins)
-                total[low:high] = tally.reshape(-1, n_bins)
-        return sums
+                    nodes, rows, values = nodes[goes_on], rows[goes_on], values[goes_on]
+            starts = nodes * n_bins
+            for column in columns:
+                np.add.at(sums, starts + column.take(rows), values)
+        return np.stack([sums.real, sums.imag]).reshape(2, -1, n_bins)
 
     def choose(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each node's best split, the means of its branches, and whether it is worth making."""
