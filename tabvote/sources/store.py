@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabvote.concurrency import map_concurrently
 from tabvote.operators.relational import latest_per_key
-from tabvote.sources.files import create_marker, list_folder
+from tabvote.sources.files import create_marker, is_file, list_folder
 
 # A folder holds this many versions, or this many folders.
 FAN_OUT = 16
@@ -72,6 +72,13 @@ class Store:
         """The folder of the last finished write."""
         return self._current_paths()[-1]
 
+    def holds_other_files(self) -> bool:
+        """Whether the path is a file, or holds anything but finished and unfinished versions."""
+        return is_file(self.spark, self.path) or not all(
+            _BRANCH.fullmatch(name) or _MARKER.fullmatch(f"{name.removesuffix('.done')}.done")
+            for name in list_folder(self.spark, self.path)
+        )
+
     def publish(self, write: Callable[[str], None], whole: bool, number: int | None = None) -> None:
         """Let ``write`` fill a new folder, then make it count. A whole one supersedes all others.
 

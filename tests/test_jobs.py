@@ -16,7 +16,7 @@ from tabvote.models.scores import RandomDraw
 from tabvote.models.storage import load_model
 from tabvote.passengers import LABELLED, SUBMISSION, UNLABELLED
 from tabvote.plans import selection, submissions, uploads
-from tabvote.sources.csv import read_csv
+from tabvote.sources.csv import current_files, read_csv
 from tabvote.sources.store import StoredReport, StoredTable
 from tabvote.streaming.runner import appended_rows_path
 from tests.support import brute, tables
@@ -153,11 +153,11 @@ def test_staging_evens_out_uneven_input(spark, tmp_path):
 
 @pytest.mark.usefixtures("small_models")
 class TestWithSmallModels:
-    def test_the_batch_job_writes_one_sorted_file(self, run, odd, tmp_path):
+    def test_the_batch_job_writes_one_sorted_file(self, spark, run, odd, paths):
         report = run("submit", "train", "test", "output", "False")
         assert [line["model_name"] for line in report] == list(presets.BATCH_MEMBERS)
         assert all(line["mean_accuracy"] > 0.7 for line in report)
-        [file] = (tmp_path / "output").glob("*.csv")
+        [file] = Path(current_files(spark, paths["output"])).glob("*.csv")
         header, *lines = file.read_text().splitlines()
         assert header == "PassengerId,Survived"
         ids = sorted(row["passenger_id"] for row in odd["passengers_test"])
