@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from tabvote.concurrency import map_concurrently
 from tabvote.features.encode import FEATURES
 from tabvote.models.scores import RandomDraw, ReadScore
+from tabvote.models.shared_networks import train_together
 from tabvote.models.shared_trees import bag_together, boost_together
 from tabvote.models.training_set import TARGET, WEIGHT, TrainingSet
 
@@ -38,6 +39,7 @@ class Classifier(ABC):
     """Settings for one kind of model."""
 
     gives_probability: ClassVar[bool] = True
+    shares_passes_on_small_sets: ClassVar[bool] = True
 
     @abstractmethod
     def fit(self, data: TrainingSet, name: str) -> list[Transformer]:
@@ -164,7 +166,11 @@ class Perceptron(Classifier):
     step_size: float = 0.03
     seed: int = SEED
 
+    shares_passes_on_small_sets = False
+
     def fit(self, data: TrainingSet, name: str) -> list[Transformer]:
+        if data.is_large:
+            return self.fit_family({name: self}, [data])[0]
         estimator = MultilayerPerceptronClassifier(
             layers=[data.width, *self.hidden_layers, 2],
             maxIter=self.max_iterations,
@@ -174,6 +180,25 @@ class Perceptron(Classifier):
         )
         return _mean_probability(name, (estimator.fit(data.all_rows()), 1))
 
+    @property
+    def family(self) -> Hashable:
+        return Perceptron
+
+    def fit_family(
+        self, members: Mapping[str, Self], sets: Sequence[TrainingSet]
+    ) -> list[list[Transformer]]:
+        if not all(data.is_large for data in sets):
+            return super().fit_family(members, sets)
+        map_concurrently(sets[0].spark, TrainingSet.check, sets)
+        return [
+            [
+                stage
+                for name, model in zip(members, models, strict=True)
+                for stage in _mean_probability(name, (model, 1))
+            ]
+            for models in train_together(list(members.values()), sets)
+        ]
+
 
 def fit_hinge(weighted: DataFrame, n_rows: int, penalty: float, iterations: int) -> LinearSVCModel:
     """Minimise ``|w| ** 2 / 2 + penalty * sum(hinge loss)``, with the features as they are."""

@@ -128,8 +128,10 @@ class Trainer:
         if not self._folds:
             raise ValueError("cross-validation needs a Trainer that was given folds")
         families = defaultdict(dict)
+        are_large = all(split.training.is_large for split in self._folds.values())
         for name, member in members.items():
-            families[member.family][name] = member
+            shares = are_large or member.shares_passes_on_small_sets
+            families[member.family if shares else None][name] = member
         alone = families.pop(None, {})
         tasks = [(family, list(self._folds)) for family in families.values()]
         tasks += [({name: alone[name]}, [fold]) for name in alone for fold in self._folds]

@@ -13,12 +13,17 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabvote.errors import InvalidInputError
 from tabvote.features.encode import FEATURES, Assemble
+from tabvote.functions.numbers import finite_or_null
 from tabvote.session import materialize
 
 TARGET = "label"
 WEIGHT = "_weight"
 
+# Spark ML fits on up to this many rows. More are first merged wherever a model sees them as equal.
+MAX_UNMERGED_ROWS = 50_000
+
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
@@ -63,6 +68,19 @@ class TrainingSet:
         self._assemble = assemble
         self._locks, self._results = {}, {}
 
+    @property
+    def is_large(self) -> bool:
+        return self.n_rows > MAX_UNMERGED_ROWS
+
+    @_computed_once
+    def check(self) -> None:
+        """Refuse the rows that Spark ML would refuse, for fits that do not hand them to it."""
+        is_usable = F.col(self.label).isin(0, 1).eqNullSafe(True)
+        for number in self.numbers.values():
+            is_usable &= finite_or_null(number).isNotNull()
+        if n_bad := self.rows.agg(F.count_if(~is_usable)).first()[0]:
+            raise InvalidInputError(f"{n_bad} rows lack finite features or a label of 0 or 1")
+
     @_computed_once
     def positive_rate(self) -> float:
         return self.rows.agg(F.avg(self.label)).first()[0]
