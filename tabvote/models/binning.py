@@ -8,9 +8,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from tabvote.functions.categories import array_literal
 from tabvote.models.growth import Bins
 from tabvote.models.training_set import TrainingSet
 from tabvote.operators.ordering import with_running_sums
@@ -76,4 +74,13 @@ def _binning(data: TrainingSet, thresholds: dict[str, list[float]]) -> Binning:
 
 
 def _n_below(thresholds: Sequence[float], number: Column) -> Column:
-    return F.size(F.filter(array_literal(thresholds, DoubleType()), lambda cut: cut < number))
+    def bisect(value: Column, low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        above, below = bisect(value, middle + 1, high), bisect(value, low, middle)
+        return F.when(value > thresholds[middle], above).otherwise(below)
+
+    # The lambda has the number worked out once, and keeps the comparisons out of generated code,
+    # which they would grow past the size that the JVM compiles.
+    return F.transform(F.array(number), lambda value: bisect(value, 0, len(thresholds)))[0]

@@ -104,6 +104,14 @@ class Request(NamedTuple):
 
     def choose(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each node's best split, the means of its branches, and whether it is worth making."""
+        step, parts = max(1, _WORK_SIZE // len(self.bins.column)), []
+        for first in range(0, len(self.trees), step):
+            nodes = slice(first, first + step)
+            some = self._replace(keys=self.keys[nodes], n_drawn=self.n_drawn[nodes])
+            parts.append(some._choose_at_once(sums[:, nodes]))
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+    def _choose_at_once(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bins = self.bins
         running = np.cumsum(sums, axis=2)
         left_weight, left_sum = running - (running - sums).take(bins.lowest, axis=2)
@@ -144,6 +152,7 @@ class Grove:
     def __init__(self, bins: Bins, max_depths: np.ndarray, n_drawn: np.ndarray, keys: np.ndarray):
         self.bins = bins
         self.levels: list[Level] = []
+        self._open_branches: list[np.ndarray] = []
         self._max_depths = max_depths
         self._n_drawn = np.where(max_depths > 0, n_drawn, 0)
         self._open_trees, self._open_keys = np.arange(len(keys)), keys
@@ -154,14 +163,13 @@ class Grove:
 
     def request(self, nodes: slice) -> Request:
         """The request for some of the open nodes. It holds only the splits above them."""
-        wanted, n_below, paths = np.arange(self.n_open)[nodes], self.n_open, []
-        for level in reversed(self.levels):
-            renumbered = np.full(n_below + 1, -1)
-            renumbered[wanted] = np.arange(len(wanted))
-            children = renumbered[level.children].reshape(-1, 2)
-            wanted = np.flatnonzero(np.maximum(children[:, 0], children[:, 1]) >= 0)
-            paths.insert(0, (level.splits[wanted], children[wanted].ravel()))
-            n_below = len(level.splits)
+        wanted, paths = np.arange(*nodes.indices(self.n_open)), []
+        for level, open_branches in zip(self.levels[::-1], self._open_branches[::-1], strict=True):
+            parents, sides = np.divmod(open_branches[wanted], 2)
+            wanted, places = np.unique(parents, return_inverse=True)
+            children = np.full(2 * len(wanted), -1)
+            children[2 * places + sides] = np.arange(len(places))
+            paths.insert(0, (level.splits[wanted], children))
         trees, keys = self._open_trees[nodes], self._open_keys[nodes]
         return Request(self.bins, wanted, paths, trees, keys, self._n_drawn[trees])
 
@@ -171,6 +179,7 @@ class Grove:
         is_open = may_grow & (self._max_depths[trees] > len(self.levels) + 1)
         children = np.where(is_open, np.cumsum(is_open) - 1, -1).astype(np.int32)
         self.levels.append(Level(splits, means, children))
+        self._open_branches.append(np.flatnonzero(is_open).astype(np.int32))
         self._open_trees = trees[is_open]
         self._open_keys = rehash(self._open_keys, np.arange(2)).ravel()[is_open]
 

@@ -2,7 +2,8 @@
 
 Spark ML runs one job per tree level and model, so a grid of 28 boosted models of 100 trees on five
 folds takes 84,000 jobs. Here one aggregation serves that level of every model on every fold, which
-makes 900. Forests that differ only in depth are grown once and read off at each depth.
+makes 900. Forests that differ only in depth are grown once and read off at each depth. Rows that
+share all bins and the label, a cell, are merged before the first pass.
 
 The rules for splits, residuals and scores are Spark ML's, which fits the model that is finally
 kept. The rows are held as an RDD of NumPy blocks, since a pass is too short to plan a query for.
@@ -13,14 +14,14 @@ import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.concurrency import map_concurrently
@@ -28,13 +29,15 @@ from tabvote.models import growth
 from tabvote.models.binning import Binning, find_binnings
 from tabvote.models.growth import Bins, Grove, Level, Request
 from tabvote.models.training_set import TrainingSet, task_count
-from tabvote.session import materialize, shared_root
+from tabvote.session import materialize, shared_root, stage
 
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(growth)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_BLOCK = 16_384
+# Forests have large histograms, so they are dealt out by node until the cells fill many blocks.
+BLOCKS_PER_FOREST_PART = 16
 # A pass takes as many nodes as have this many bins between them, of 16 bytes each.
 BINS_PER_PASS = 4_000_000
 # Histograms are added up in a tree of tasks, each of which takes this many.
@@ -61,6 +64,7 @@ class Bagging(Protocol):
 class _Blocks(NamedTuple):
     """Records ``(set number, part, arrays)``. A partition holds one part of one training set."""
 
+    spark: SparkSession
     records: RDD
     n_parts: int
 
@@ -113,7 +117,8 @@ def boost_together(
             "margins": margins,
         }
 
-    blocks = _in_blocks(map_concurrently(sets[0].spark, merged_rows, range(len(sets))), start)
+    tables = map_concurrently(sets[0].spark, merged_rows, range(len(sets)))
+    blocks = _in_blocks(tables, start, ROWS_PER_BLOCK)
     settings = np.array([(m.n_trees, m.max_depth, m.learning_rate) for m in models.values()])
     n_trees, max_depths, rates = settings.T
     fitted, stale = [[] for _ in sets], []
@@ -148,19 +153,29 @@ def bag_together(
 ) -> list[BinnedScores]:
     """Fit every forest on every set. Each tree draws its own bootstrap of single rows."""
     binnings = find_binnings(sets, max_bins)
-    tables = [
-        (data.rows.select(*binning.codes, data.label, F.xxhash64(data.key)), data.n_rows)
-        for data, binning in zip(sets, binnings, strict=True)
-    ]
+    spark = sets[0].spark
+    groves, keys, readings = zip(*(_plant(list(models.values()), b.bins) for b in binnings))
+    # Trees with the same key draw the same rows, whatever their share of the features.
+    distinct_keys, samples = np.unique(keys[0], return_inverse=True)
+
+    def merged_rows(number: int) -> tuple[DataFrame, int]:
+        cells = stage(_drawn_cells(sets[number], binnings[number], distinct_keys), "cells")
+        return cells, cells.count()
 
-    def start(matrix: np.ndarray) -> dict:
-        codes = matrix[:, :-2].astype(np.int32)
-        return {"codes": codes, "labels": matrix[:, -2].astype(np.uint8), "keys": matrix[:, -1]}
+    def start(matrix: np.ndarray, n_samples: int = len(distinct_keys)) -> dict:
+        codes, labels, draws = np.split(matrix, [-n_samples - 1, -n_samples], axis=1)
+        return {
+            "codes": codes.astype(np.int32),
+            "labels": labels.ravel().astype(np.uint8),
+            "draws": draws.T.astype(np.min_scalar_type(draws.max()), order="C"),
+        }
 
-    blocks = _in_blocks(tables, start)
-    groves, keys, readings = zip(*(_plant(list(models.values()), b.bins) for b in binnings))
+    tables = map_concurrently(spark, merged_rows, range(len(sets)))
+    blocks = _in_blocks(tables, start, ROWS_PER_BLOCK * BLOCKS_PER_FOREST_PART)
+    n_jobs = math.ceil(spark.sparkContext.defaultParallelism / blocks.records.getNumPartitions())
     try:
-        _grow(blocks, groves, partial(_bootstrap_sample, keys), lambda means: means % 1 == 0)
+        sample = partial(_bootstrap_sample, samples)
+        _grow(blocks, groves, sample, lambda means: means % 1 == 0, n_jobs)
     finally:
         blocks.records.unpersist()
     return [
@@ -169,8 +184,31 @@ def bag_together(
     ]
 
 
+def _drawn_cells(data: TrainingSet, binning: Binning, tree_keys: np.ndarray) -> DataFrame:
+    """Bins, label and, per tree, the sum of its draws of the single rows that have them.
+
+    A cell whose rows span several batches comes once for each, so a crowded one is shared out.
+    """
+    cell = [f"c{at}" for at in range(len(binning.codes) + 1)]
+    names = [*cell, *(f"n{at}" for at in range(len(tree_keys)))]
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, row_keys = (column.to_numpy() for column in batch.columns)
+            cells = np.array(columns, dtype=np.int64)
+            firsts = np.flatnonzero(np.diff(cells, prepend=-1).any(axis=0))
+            draws = (growth.bootstrap(key, row_keys)[0] for key in tree_keys[:, None])
+            sums = (np.add.reduceat(counts, firsts, dtype=np.int64) for counts in draws)
+            yield pa.record_batch([*cells[:, firsts], *sums], names)
+
+    rows = data.rows.select(*binning.codes, data.label, F.xxhash64(data.key)).toDF(*cell, "key")
+    spread = rows.repartitionByRange(task_count(data.spark, data.n_rows), *cell, "key")
+    schema = ", ".join(f"{name} long" for name in names)
+    return spread.sortWithinPartitions(F.xxhash64(*cell)).mapInArrow(merge, schema)
+
+
 def _in_blocks(
-    tables: Sequence[tuple[DataFrame, int]], start: Callable[[np.ndarray], dict]
+    tables: Sequence[tuple[DataFrame, int]], start: Callable[[np.ndarray], dict], min_rows: int
 ) -> _Blocks:
     """Tables of integers, with their row counts, as cached blocks in a repeatable order."""
 
@@ -183,11 +221,11 @@ def _in_blocks(
     parts = []
     for number, (table, n_rows) in enumerate(tables):
         table = table.toDF(*(f"c{at}" for at in range(len(table.columns))))
-        n_parts = task_count(spark, n_rows, ROWS_PER_BLOCK, n_sharing=len(tables))
+        n_parts = task_count(spark, n_rows, min_rows, n_sharing=len(tables))
         ordered = table.repartition(n_parts, *table.columns).sortWithinPartitions(*table.columns)
         parts.append(ordered.rdd.mapPartitionsWithIndex(partial(pack, number)))
     records = spark.sparkContext.union(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    return _Blocks(records, max(part.getNumPartitions() for part in parts))
+    return _Blocks(spark, records, max(part.getNumPartitions() for part in parts))
 
 
 def _grow(
@@ -195,16 +233,21 @@ def _grow(
     groves: Sequence[Grove],
     sample: Callable[[int, dict, np.ndarray], tuple[np.ndarray, np.ndarray]],
     is_pure: Callable[[np.ndarray], np.ndarray] | None = None,
+    n_jobs: int = 1,
 ) -> None:
-    """Grow each training set's grove to the end. Only chosen splits come back from the cluster."""
-    step = max(1, BINS_PER_PASS // max(len(grove.bins.column) for grove in groves))
+    """Grow each training set's grove to the end, with ``n_jobs`` sharing the nodes of a level."""
+
+    def answer_for(nodes: slice) -> list[tuple]:
+        requests = {n: g.request(nodes) for n, g in enumerate(groves) if g.n_open > nodes.start}
+        return _answer(blocks, requests, sample)
+
+    max_step = max(1, BINS_PER_PASS // max(len(grove.bins.column) for grove in groves))
     while n_open := max(grove.n_open for grove in groves):
+        step = min(max_step, math.ceil(n_open / n_jobs))
+        slices = [slice(first, first + step) for first in range(0, n_open, step)]
         answers = defaultdict(list)
-        for first in range(0, n_open, step):
-            nodes = slice(first, first + step)
-            requests = {n: g.request(nodes) for n, g in enumerate(groves) if g.n_open > first}
-            for number, answer in _answer(blocks, requests, sample):
-                answers[number].append(answer)
+        for number, answer in chain(*map_concurrently(blocks.spark, answer_for, slices, n_jobs)):
+            answers[number].append(answer)
         for number, parts in answers.items():
             splits, means, is_split = map(np.concatenate, zip(*parts, strict=True))
             may_grow = is_split & ~is_pure(means) if is_pure else is_split
@@ -280,10 +323,9 @@ def _plant(forests: Sequence[Bagging], bins: Bins) -> tuple[Grove, np.ndarray, l
 
 
 def _bootstrap_sample(
-    keys: Sequence[np.ndarray], number: int, arrays: dict, trees: np.ndarray
+    samples: np.ndarray, _: int, arrays: dict, trees: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    counts = growth.bootstrap(keys[number][trees], arrays["keys"])
-    return counts, np.tile(arrays["labels"], (len(trees), 1))
+    return arrays["draws"][samples[trees]], np.tile(arrays["labels"], (len(trees), 1))
 
 
 def _mean_scores(

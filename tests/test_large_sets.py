@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tabvote.errors import InvalidInputError
 from tabvote.features.encode import Assemble, OneHot
-from tabvote.models import shared_networks, training_set
-from tabvote.models.classifiers import Perceptron
+from tabvote.models import growth, shared_networks, shared_trees, training_set
+from tabvote.models.binning import find_binnings
+from tabvote.models.classifiers import Perceptron, RandomForest
 from tabvote.models.storage import load_model, save_model
 from tabvote.models.training_set import TrainingSet
 from tests.support.compare import physical_plan
@@ -72,3 +73,24 @@ def test_a_large_set_is_refused_for_one_unusable_row(rows, treat_as_large, colum
     treat_as_large()
     with pytest.raises(InvalidInputError, match="1 rows"):
         Perceptron().fit(_training_set(spoilt), "model")
+
+
+def test_a_forest_on_cells_equals_one_on_single_rows(rows, monkeypatch):
+    data, member = _training_set(rows), RandomForest(4, 3, feature_share=0.5)
+    [binning] = find_binnings([data], member.max_bins)
+    bins, codes = binning.bins, binning.codes
+    single = np.array(rows.orderBy("id").select(*codes, "y", F.xxhash64("id")).collect())
+    grove, keys, [(trees, _)] = shared_trees._plant([member], bins)
+    draws, labels = growth.bootstrap(keys, single[:, -1]), np.tile(single[:, -2], (len(keys), 1))
+    while grove.n_open:
+        request = grove.request(slice(None))
+        sums = request.histograms(single[:, :-2], lambda some: (draws[some], labels[some]))
+        splits, means, is_split = request.choose(sums)
+        grove.add_level(splits, means, is_split & (means % 1 != 0))
+    expected = growth.predict(bins, growth.as_classifiers(grove.levels), trees, single[:, :-2])
+
+    assert shared_trees._drawn_cells(data, binning, keys).count() <= 2 * N_VECTORS
+    for name, value in {"ROWS_PER_BLOCK": 8, "BINS_PER_PASS": 200, "FAN_IN": 2}.items():
+        monkeypatch.setattr(shared_trees, name, value)
+    [stages] = member.fit_family({"model": member}, [data])
+    assert np.array_equal(_scores(rows, stages).ravel(), expected.mean(axis=0))
