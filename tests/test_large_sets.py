@@ -94,3 +94,18 @@ def test_a_forest_on_cells_equals_one_on_single_rows(rows, monkeypatch):
         monkeypatch.setattr(shared_trees, name, value)
     [stages] = member.fit_family({"model": member}, [data])
     assert np.array_equal(_scores(rows, stages).ravel(), expected.mean(axis=0))
+
+
+def test_rows_with_the_same_bins_are_scored_once(spark, rows):
+    [binning] = find_binnings([_training_set(rows)], 32)
+    n_scored = spark.sparkContext.accumulator(0)
+
+    def score(codes):
+        n_scored.add(len(codes))
+        return (codes @ [1.0, 100.0, 10_000.0])[None]
+
+    twice = rows.union(rows)
+    found = _scores(twice, [shared_trees.BinnedScores(["model"], binning, score)])
+    assert n_scored.value == N_VECTORS
+    codes = np.array(twice.orderBy("id").select(*binning.codes).collect())
+    assert np.array_equal(found.T, score(codes))
