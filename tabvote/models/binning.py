@@ -16,10 +16,14 @@ from tabvote.operators.relational import union_all
 
 
 class Binning(NamedTuple):
-    """A training set's bins, and per column of its vector an expression for a row's bin."""
+    """A training set's bins, and per column of its vector an expression for a row's bin.
+
+    ``thresholds`` has the upper edge of each bin of a number, and NaN for a category.
+    """
 
     bins: Bins
     codes: list[Column]
+    thresholds: np.ndarray
 
 
 def find_binnings(sets: Sequence[TrainingSet], max_bins: int) -> list[Binning]:
@@ -55,7 +59,7 @@ def _thresholds(sets: Sequence[TrainingSet], max_bins: int) -> dict[int, dict[st
 
 
 def _binning(data: TrainingSet, thresholds: dict[str, list[float]]) -> Binning:
-    codes, column, lowest, feature = [], [], [], []
+    codes, column, lowest, feature, edges = [], [], [], [], []
     slot = 0
     for name, width in data.block_widths.items():
         first = len(column)
@@ -63,14 +67,17 @@ def _binning(data: TrainingSet, thresholds: dict[str, list[float]]) -> Binning:
             n_bins, code = len(thresholds[name]) + 1, _n_below(thresholds[name], data.numbers[name])
             lowest += [first] * n_bins
             feature += [slot] * n_bins
+            edges += [*thresholds[name], np.inf]
         else:
             n_bins, code = width + 1, F.col(name).cast("int")
             lowest += range(first, first + n_bins)
             feature += [*range(slot, slot + width), data.width]
+            edges += [np.nan] * n_bins
         column += [len(codes)] * n_bins
         codes.append(code + first)
         slot += width
-    return Binning(Bins(*map(np.array, (column, lowest, feature)), data.width), codes)
+    bins = Bins(*map(np.array, (column, lowest, feature)), data.width)
+    return Binning(bins, codes, np.array(edges))
 
 
 def _n_below(thresholds: Sequence[float], number: Column) -> Column:

@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame
 
 from tabvote.concurrency import map_concurrently
 from tabvote.features.encode import FEATURES
+from tabvote.models.binning import find_binnings
 from tabvote.models.scores import RandomDraw, ReadScore
 from tabvote.models.shared_networks import train_together
-from tabvote.models.shared_trees import bag_together, boost_together
+from tabvote.models.shared_trees import bag_together, boost_together, grow_forests
 from tabvote.models.training_set import TARGET, WEIGHT, TrainingSet
+from tabvote.models.tree_models import forest_model
 
 SEED = 7
 
@@ -126,6 +128,12 @@ class RandomForest(Classifier):
         return math.ceil(math.sqrt(width) if share == "sqrt" else float(share) * width)
 
     def fit(self, data: TrainingSet, name: str) -> list[Transformer]:
+        if data.is_large:
+            data.check()
+            [binning] = find_binnings([data], self.max_bins)
+            [[levels]] = grow_forests([self], [data], [binning])
+            settings = {"maxDepth": self.max_depth, "maxBins": self.max_bins}
+            return _mean_probability(name, (forest_model(data.spark, binning, levels, settings), 1))
         # Deep trees cost by the node, not by the row, and few rows make few tasks. So they are
         # grown side by side in groves, whose tasks track node ids instead of being sent the trees.
         is_deep = self.max_depth > self.MAX_SHALLOW_DEPTH

@@ -5,8 +5,8 @@ folds takes 84,000 jobs. Here one aggregation serves that level of every model o
 makes 900. Forests that differ only in depth are grown once and read off at each depth. Rows that
 share all bins and the label, a cell, are merged before the first pass.
 
-The rules for splits, residuals and scores are Spark ML's, which fits the model that is finally
-kept. The rows are held as an RDD of NumPy blocks, since a pass is too short to plan a query for.
+The rules for splits, residuals and scores are Spark ML's. The rows are held as an RDD of NumPy
+blocks, since a pass is too short to plan a query for.
 """
 
 import math
@@ -162,8 +162,19 @@ def bag_together(
 ) -> list[BinnedScores]:
     """Fit every forest on every set. Each tree draws its own bootstrap of single rows."""
     binnings = find_binnings(sets, max_bins)
+    fitted = grow_forests(list(models.values()), sets, binnings)
+    return [
+        BinnedScores(list(models), binning, partial(_mean_scores, binning.bins, forests))
+        for binning, forests in zip(binnings, fitted, strict=True)
+    ]
+
+
+def grow_forests(
+    models: Sequence[Bagging], sets: Sequence[TrainingSet], binnings: Sequence[Binning]
+) -> list[list[list[Level]]]:
+    """Per set and forest, the levels of its trees."""
     spark = sets[0].spark
-    groves, keys, readings = zip(*(_plant(list(models.values()), b.bins) for b in binnings))
+    groves, keys, readings = zip(*(_plant(models, binning.bins) for binning in binnings))
     # Trees with the same key draw the same rows, whatever their share of the features.
     distinct_keys, samples = np.unique(keys[0], return_inverse=True)
 
@@ -187,10 +198,7 @@ def bag_together(
         _grow(blocks, groves, sample, lambda means: means % 1 == 0, n_jobs)
     finally:
         blocks.records.unpersist()
-    return [
-        BinnedScores(list(models), binning, partial(_mean_scores, grove.bins, _cut(grove, trees)))
-        for binning, grove, trees in zip(binnings, groves, readings, strict=True)
-    ]
+    return [_cut(grove, trees) for grove, trees in zip(groves, readings, strict=True)]
 
 
 def _drawn_cells(data: TrainingSet, binning: Binning, tree_keys: np.ndarray) -> DataFrame:

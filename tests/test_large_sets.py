@@ -9,7 +9,7 @@ from tabvote.errors import InvalidInputError
 from tabvote.features.encode import Assemble, OneHot
 from tabvote.models import growth, shared_networks, shared_trees, training_set
 from tabvote.models.binning import find_binnings
-from tabvote.models.classifiers import Perceptron, RandomForest
+from tabvote.models.classifiers import UNLIMITED_DEPTH, Perceptron, RandomForest
 from tabvote.models.storage import load_model, save_model
 from tabvote.models.training_set import TrainingSet
 from tests.support.compare import physical_plan
@@ -109,3 +109,12 @@ def test_rows_with_the_same_bins_are_scored_once(spark, rows):
     assert n_scored.value == N_VECTORS
     codes = np.array(twice.orderBy("id").select(*binning.codes).collect())
     assert np.array_equal(found.T, score(codes))
+
+
+def test_the_stored_forest_is_the_one_that_validation_judges(rows, treat_as_large, tmp_path):
+    data, member = _training_set(rows), RandomForest(6, UNLIMITED_DEPTH, max_bins=8)
+    treat_as_large()
+    stages, [judged] = member.fit(data, "model"), member.fit_family({"model": member}, [data])
+    for scored in (rows, rows.withColumn("a", F.col("a") * 1.5)):
+        assert _scores(scored, stages) == pytest.approx(_scores(scored, judged), abs=1e-12)
+    _assert_stores_and_scores_in_place(rows, stages, tmp_path)
