@@ -27,9 +27,9 @@ from tabvote.features.encode import FEATURES
 from tabvote.models.binning import find_binnings
 from tabvote.models.scores import RandomDraw, ReadScore
 from tabvote.models.shared_networks import train_together
-from tabvote.models.shared_trees import bag_together, boost_together, grow_forests
+from tabvote.models.shared_trees import bag_together, boost_together, grow_boosted, grow_forests
 from tabvote.models.training_set import TARGET, WEIGHT, TrainingSet
-from tabvote.models.tree_models import forest_model
+from tabvote.models.tree_models import boosted_model, forest_model
 
 SEED = 7
 
@@ -87,6 +87,16 @@ class BoostedTrees(Classifier):
     seed: int = SEED
 
     def fit(self, data: TrainingSet, name: str) -> list[Transformer]:
+        if data.is_large:
+            data.check()
+            [binning] = find_binnings([data], self.max_bins)
+            [trees] = grow_boosted([self], [data], [binning])
+            settings = {
+                "maxDepth": self.max_depth,
+                "stepSize": float(self.learning_rate),
+                "maxBins": self.max_bins,
+            }
+            return _mean_probability(name, (boosted_model(data.spark, binning, trees, settings), 1))
         estimator = GBTClassifier(
             maxIter=self.n_trees,
             maxDepth=self.max_depth,

@@ -45,6 +45,8 @@ FAN_IN = 32
 TREES_PER_CHECKPOINT = 10
 
 _ROWS_SCORED_AT_ONCE = 2048
+# Histograms that fill no more of a pass than this are gathered, which is quicker than a shuffle.
+_GATHERED_SHARE = 0.25
 
 
 class Boosting(Protocol):
@@ -111,6 +113,17 @@ def boost_together(
 ) -> list[BinnedScores]:
     """Fit every boosted model on every set. Rows that share bins and label are merged first."""
     binnings = find_binnings(sets, max_bins)
+    fitted = grow_boosted(list(models.values()), sets, binnings)
+    return [
+        BinnedScores(list(models), binning, partial(_boosted_scores, binning.bins, trees))
+        for binning, trees in zip(binnings, fitted, strict=True)
+    ]
+
+
+def grow_boosted(
+    models: Sequence[Boosting], sets: Sequence[TrainingSet], binnings: Sequence[Binning]
+) -> list[list[tuple]]:
+    """Per set and iteration, each model's step and the levels of the models' trees."""
 
     def merged_rows(number: int) -> tuple[DataFrame, int]:
         data, codes = sets[number], binnings[number].codes
@@ -128,7 +141,7 @@ def boost_together(
 
     tables = map_concurrently(sets[0].spark, merged_rows, range(len(sets)))
     blocks = _in_blocks(tables, start, ROWS_PER_BLOCK)
-    settings = np.array([(m.n_trees, m.max_depth, m.learning_rate) for m in models.values()])
+    settings = np.array([(m.n_trees, m.max_depth, m.learning_rate) for m in models])
     n_trees, max_depths, rates = settings.T
     fitted, stale = [[] for _ in sets], []
     try:
@@ -151,10 +164,7 @@ def boost_together(
     finally:
         for records in (*stale, blocks.records):
             records.unpersist()
-    return [
-        BinnedScores(list(models), binning, partial(_boosted_scores, binning.bins, trees))
-        for binning, trees in zip(binnings, fitted, strict=True)
-    ]
+    return fitted
 
 
 def bag_together(
@@ -283,6 +293,12 @@ def _answer(blocks: _Blocks, requests: dict[int, Request], sample: Callable) ->
         return sums.items()
 
     sums, n_parts = blocks.records.mapPartitions(tally), blocks.n_parts
+    n_bins = sum(len(request.trees) * len(request.bins.column) for request in requests.values())
+    if n_parts > 1 and n_bins * n_parts <= BINS_PER_PASS * _GATHERED_SHARE:
+        totals = defaultdict(float)
+        for (number, _), found in sums.collect():
+            totals[number] += found
+        return [(number, requests[number].choose(found)) for number, found in totals.items()]
     while n_parts > 1:
         n_parts = math.ceil(n_parts / FAN_IN)
         sums = sums.map(lambda item: ((item[0][0], item[0][1] // FAN_IN), item[1])).reduceByKey(

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from tabvote.sources.tables import report_table
 # By impurity: the class of a single tree, and a node's prediction and statistics given its mean.
 _TREE_KINDS = {
     "gini": ("classification.DecisionTreeClassificationModel", "mean > 0.5", "1 - mean, mean"),
+    "variance": ("regression.DecisionTreeRegressionModel", "mean", "1D, mean, mean * mean"),
 }
 
 
@@ -36,6 +37,15 @@ def forest_model(
     return _load_as(RandomForestClassificationModel, spark, binning, weighted, settings)
 
 
+def boosted_model(
+    spark: SparkSession, binning: Binning, trees: Sequence[tuple], settings: Mapping
+) -> GBTClassificationModel:
+    """The sum of trees that each come with their step. ``settings`` are Spark ML parameters."""
+    settings = {**settings, "impurity": "variance", "maxIter": len(trees)}
+    weighted = [(step.item(), levels) for step, levels in trees]
+    return _load_as(GBTClassificationModel, spark, binning, weighted, settings)
+
+
 def _load_as[Model](
     kind: type[Model],
     spark: SparkSession,

@@ -9,7 +9,7 @@ from tabvote.errors import InvalidInputError
 from tabvote.features.encode import Assemble, OneHot
 from tabvote.models import growth, shared_networks, shared_trees, training_set
 from tabvote.models.binning import find_binnings
-from tabvote.models.classifiers import UNLIMITED_DEPTH, Perceptron, RandomForest
+from tabvote.models.classifiers import UNLIMITED_DEPTH, BoostedTrees, Perceptron, RandomForest
 from tabvote.models.storage import load_model, save_model
 from tabvote.models.training_set import TrainingSet
 from tests.support.compare import physical_plan
@@ -118,3 +118,13 @@ def test_the_stored_forest_is_the_one_that_validation_judges(rows, treat_as_larg
     for scored in (rows, rows.withColumn("a", F.col("a") * 1.5)):
         assert _scores(scored, stages) == pytest.approx(_scores(scored, judged), abs=1e-12)
     _assert_stores_and_scores_in_place(rows, stages, tmp_path)
+
+
+def test_stored_boosting_on_cells_equals_spark_mls(rows, treat_as_large, tmp_path, monkeypatch):
+    member = BoostedTrees(3, 3, learning_rate=0.3)
+    expected = _scores(rows, member.fit(_training_set(rows), "model"))
+    treat_as_large()
+    monkeypatch.setattr(shared_trees, "ROWS_PER_BLOCK", 200)
+    stages = member.fit(_training_set(rows), "model")
+    assert _scores(rows, stages) == pytest.approx(expected, abs=1e-9)
+    _assert_stores_and_scores_in_place(rows, stages, tmp_path)
