@@ -128,3 +128,21 @@ def test_stored_boosting_on_cells_equals_spark_mls(rows, treat_as_large, tmp_pat
     stages = member.fit(_training_set(rows), "model")
     assert _scores(rows, stages) == pytest.approx(expected, abs=1e-9)
     _assert_stores_and_scores_in_place(rows, stages, tmp_path)
+
+
+def test_a_grid_of_networks_takes_one_pass_per_iteration(rows, treat_as_large, monkeypatch):
+    members = {"flat": Perceptron((6,), 4, "gd", 0.5), "deep": Perceptron((4, 3), 3, "gd", 0.1)}
+    sets = [_training_set(rows.where(part)) for part in ("id < 2048", "id >= 512")]
+    expected = [_scores(rows, fit, members) for fit in Perceptron().fit_family(members, sets)]
+    passes, summed = [], shared_networks._summed
+
+    def counted(blocks, requests):
+        passes.append(len(requests))
+        return summed(blocks, requests)
+
+    for name, value in {"_summed": counted, "MIN_VECTORS_PER_TASK": 150, "FAN_IN": 2}.items():
+        monkeypatch.setattr(shared_networks, name, value)
+    treat_as_large()
+    for stages, scores in zip(Perceptron().fit_family(members, sets), expected, strict=True):
+        assert _scores(rows, stages, members) == pytest.approx(scores, abs=1e-12)
+    assert passes == [4, 4, 4, 2]
