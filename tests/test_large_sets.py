@@ -146,3 +146,28 @@ def test_a_grid_of_networks_takes_one_pass_per_iteration(rows, treat_as_large, m
     for stages, scores in zip(Perceptron().fit_family(members, sets), expected, strict=True):
         assert _scores(rows, stages, members) == pytest.approx(scores, abs=1e-12)
     assert passes == [4, 4, 4, 2]
+
+
+def _scores_by_level_and_by_tree(rows, members, sets, monkeypatch):
+    """The scores when tasks share out the cells, and when no level may take a job of its own."""
+
+    def scores():
+        fitted = next(iter(members.values())).fit_family(members, sets)
+        return np.array([_scores(rows, stages, members) for stages in fitted])
+
+    with monkeypatch.context() as many_cells:
+        for name, value in {"ROWS_PER_BLOCK": 200, "BLOCKS_PER_FOREST_PART": 1}.items():
+            many_cells.setattr(shared_trees, name, value)
+        by_level = scores()
+    monkeypatch.delattr(shared_trees, "_answer")
+    monkeypatch.setattr(shared_trees, "ROWS_PER_BLOCK", 200)
+    monkeypatch.setattr(growth, "_BINS_AT_ONCE", 70)
+    return by_level, scores()
+
+
+def test_forests_on_few_cells_take_no_job_per_level(rows, monkeypatch):
+    members = {"deep": RandomForest(13, UNLIMITED_DEPTH), "flat": RandomForest(9, 2, 0.6)}
+    # The two shares of the features give the same trees in the first set, and not in the second.
+    narrow = TrainingSet(rows, "id", "y", Assemble(["a", "kind_slot"]), N_ROWS)
+    sets = [_training_set(rows), narrow]
+    assert np.array_equal(*_scores_by_level_and_by_tree(rows, members, sets, monkeypatch))
