@@ -171,3 +171,10 @@ def test_forests_on_few_cells_take_no_job_per_level(rows, monkeypatch):
     narrow = TrainingSet(rows, "id", "y", Assemble(["a", "kind_slot"]), N_ROWS)
     sets = [_training_set(rows), narrow]
     assert np.array_equal(*_scores_by_level_and_by_tree(rows, members, sets, monkeypatch))
+
+
+def test_boosting_on_few_cells_takes_no_job_per_level(rows, monkeypatch):
+    members = {"long": BoostedTrees(4, 2, learning_rate=0.3), "deep": BoostedTrees(2, 4)}
+    sets = [_training_set(rows), _training_set(rows.where("id >= 512"))]
+    by_level, by_tree = _scores_by_level_and_by_tree(rows, members, sets, monkeypatch)
+    assert by_tree == pytest.approx(by_level, abs=1e-12)
