@@ -200,3 +200,18 @@ def test_a_gradient_is_the_same_with_powers_shared_between_vectors(hidden, large
     assert found == pytest.approx(summed(weights, None), rel=1e-11, abs=1e-11)
     rise = summed(weights + 1e-6 * way, None)[0] - summed(weights - 1e-6 * way, None)[0]
     assert found[1:] @ way == pytest.approx(rise / 2e-6, rel=1e-6)
+
+
+def test_a_grid_of_networks_scores_in_batches_as_the_stored_ones_do(rows, treat_as_large):
+    members = {"flat": Perceptron((100,), 3), "deep": Perceptron((50, 50), 3, "gd")}
+    members["plain"] = Perceptron((), 3)
+    data = _training_set(rows)
+    treat_as_large()
+    [stages] = Perceptron().fit_family(members, [data])
+    plan = physical_plan(PipelineModel([ASSEMBLE, *stages]).transform(rows).drop("features"))
+    assert "UDF(" not in plan and "ArrowEvalPython" in plan
+
+    found = _scores(rows.repartition(5), stages, members)
+    stored = [stage for name, member in members.items() for stage in member.fit(data, name)]
+    assert found == pytest.approx(_scores(rows, stored, members), abs=1e-12)
+    assert np.array_equal(found[N_VECTORS:], found[:-N_VECTORS])
