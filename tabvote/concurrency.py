@@ -1,7 +1,7 @@
 """Submit independent Spark jobs side by side, so that one's idle executors serve another."""
 
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -46,3 +46,16 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of several actions that take no argument, in order."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+class SharedResults:
+    """Results that are computed once. Threads that ask for one together wait for the first."""
+
+    def __init__(self):
+        self._locks, self._results = {}, {}
+
+    def get(self, key: Hashable, compute: Callable[[], Result]) -> Result:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]

@@ -29,10 +29,15 @@ class Binning(NamedTuple):
 def find_binnings(sets: Sequence[TrainingSet], max_bins: int) -> list[Binning]:
     """A bin per category and per value, or per quantile of a number with over ``max_bins`` values.
 
-    Thresholds lie half-way between neighbouring values, as in Spark ML.
+    Thresholds lie half-way between neighbouring values, as in Spark ML. They are found once for
+    all models that ask for them.
     """
-    thresholds = _thresholds(sets, max_bins)
-    return [_binning(data, thresholds[number]) for number, data in enumerate(sets)]
+
+    def find() -> list[Binning]:
+        thresholds = _thresholds(sets, max_bins)
+        return [_binning(data, thresholds[number]) for number, data in enumerate(sets)]
+
+    return sets[0].shared.get((find_binnings, max_bins, *sets[1:]), find)
 
 
 def _thresholds(sets: Sequence[TrainingSet], max_bins: int) -> dict[int, dict[str, list[float]]]:

@@ -6,13 +6,13 @@ spares a lost executor from going back to the source. No form changes a value.
 """
 
 import math
-import threading
 from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabvote.concurrency import SharedResults
 from tabvote.errors import InvalidInputError
 from tabvote.features.encode import FEATURES, Assemble
 from tabvote.functions.numbers import finite_or_null
@@ -41,10 +41,7 @@ def _computed_once(method: Callable) -> Callable:
 
     @wraps(method)
     def cached(self):
-        with self._locks.setdefault(method, threading.Lock()):
-            if method not in self._results:
-                self._results[method] = method(self)
-            return self._results[method]
+        return self.shared.get(method, lambda: method(self))
 
     return cached
 
@@ -66,7 +63,7 @@ class TrainingSet:
         self.block_widths = assemble.block_widths(self.rows)
         self.width = sum(self.block_widths.values())
         self._assemble = assemble
-        self._locks, self._results = {}, {}
+        self.shared = SharedResults()
 
     @property
     def is_large(self) -> bool:

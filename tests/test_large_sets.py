@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tabvote.concurrency import map_concurrently
 from tabvote.errors import InvalidInputError
 from tabvote.features.encode import Assemble, OneHot
 from tabvote.models import growth, shared_networks, shared_trees, training_set
@@ -215,3 +216,13 @@ def test_a_grid_of_networks_scores_in_batches_as_the_stored_ones_do(rows, treat_
     stored = [stage for name, member in members.items() for stage in member.fit(data, name)]
     assert found == pytest.approx(_scores(rows, stored, members), abs=1e-12)
     assert np.array_equal(found[N_VECTORS:], found[:-N_VECTORS])
+
+
+def test_models_on_the_same_rows_share_one_search_for_bins(spark, rows):
+    data = _training_set(rows)
+    [first], [second], [coarse] = map_concurrently(
+        spark, lambda max_bins: find_binnings([data], max_bins), [32, 32, 4]
+    )
+    assert first is second
+    assert len(coarse.thresholds) < len(first.thresholds)
+    assert len(find_binnings([data, _training_set(rows.where("a > 0"))], 32)) == 2
