@@ -111,6 +111,26 @@ class BinnedScores(Transformer):
         return with_each_output(scored, self.names, F.col("_all")).drop(*codes)
 
 
+def sharing_bins(stages: Sequence[Transformer]) -> list[Transformer]:
+    """The stages, with those that score by the same bins made one, which joins its rows once."""
+    groups, others = defaultdict(list), []
+    for one in stages:
+        (groups[id(one.binning)] if isinstance(one, BinnedScores) else others).append(one)
+    merged = [
+        BinnedScores(
+            [name for one in group for name in one.names],
+            group[0].binning,
+            partial(_stacked_scores, [one.score for one in group]),
+        )
+        for group in groups.values()
+    ]
+    return [*merged, *others]
+
+
+def _stacked_scores(scorers: Sequence[Callable], codes: np.ndarray) -> np.ndarray:
+    return np.vstack([score(codes) for score in scorers])
+
+
 def boost_together(
     models: Mapping[str, Boosting], sets: Sequence[TrainingSet], max_bins: int
 ) -> list[BinnedScores]:

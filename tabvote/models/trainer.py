@@ -15,6 +15,7 @@ from tabvote.features.recipe import Recipe
 from tabvote.features.summary import Summary, summarize_by_fold
 from tabvote.models.classifiers import Classifier
 from tabvote.models.scores import Vote, each_output
+from tabvote.models.shared_trees import sharing_bins
 from tabvote.models.training_set import TrainingSet
 from tabvote.operators.folds import FOLD, Folds
 from tabvote.operators.metrics import evaluate
@@ -87,7 +88,7 @@ class Trainer:
         last = _vote_stage(members, vote)
         parts = [f"{name}_{part}" for name in _names(members, vote) for part in _OUTPUTS]
         outputs = union_all(
-            PipelineModel([*stages, *last])
+            PipelineModel([*sharing_bins(stages), *last])
             .transform(self._folds[fold].held_out)
             .select(self.key, self.label, FOLD, *parts)
             for fold, stages in self._fit_on_folds(members).items()

@@ -226,3 +226,10 @@ def test_models_on_the_same_rows_share_one_search_for_bins(spark, rows):
     assert first is second
     assert len(coarse.thresholds) < len(first.thresholds)
     assert len(find_binnings([data, _training_set(rows.where("a > 0"))], 32)) == 2
+
+
+def test_boosted_trees_and_forests_are_scored_through_one_join(rows):
+    data, members = _training_set(rows), {"gbt": BoostedTrees(2, 2), "rf": RandomForest(3, 2)}
+    apart = [one.fit_family({name: one}, [data])[0][0] for name, one in members.items()]
+    [merged] = shared_trees.sharing_bins(apart)
+    assert np.array_equal(_scores(rows, [merged], members), _scores(rows, apart, members))
