@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from tabvote.jobs import service
+from tabvote.jobs.inputs import with_decision
 from tabvote.passengers import KEY, LABEL, SUBMISSION
+from tabvote.plans import submissions
 from tabvote.sources.csv import read_csv, write_sorted_csv
 
 
@@ -25,3 +28,16 @@ def test_a_sorted_export_computes_each_row_once(spark, tmp_path):
     written = read_csv(spark, str(tmp_path), SUBMISSION).collect()
     assert written == [(key, (key + 1) % 2) for key in range(500)]
     assert n_seen.value == 500
+
+
+def test_an_ensemble_scores_once_for_its_files_and_its_result(
+    spark, odd, odd_dir, small_models, monkeypatch
+):
+    counted, n_seen = _counting(spark)
+
+    def decide(model, passengers):
+        return with_decision(model, passengers).withColumn(LABEL, counted(LABEL))
+
+    monkeypatch.setattr(service, "with_decision", decide)
+    found = submissions.ensemble_predict_job(spark, odd_dir).collect()
+    assert n_seen.value == len(found) == len(odd["passengers_test"])
