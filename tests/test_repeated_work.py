@@ -1,9 +1,13 @@
 """Work that grows with the rows, such as parsing or scoring them, is done once per job."""
 
+from unittest.mock import Mock
+
 from pyspark.sql import functions as F
 
+from tabvote import presets
 from tabvote.jobs import service
 from tabvote.jobs.inputs import with_decision
+from tabvote.models.classifiers import LinearSvm, PriorBaseline
 from tabvote.passengers import KEY, LABEL, SUBMISSION
 from tabvote.plans import submissions
 from tabvote.sources.csv import read_csv, write_sorted_csv
@@ -41,3 +45,14 @@ def test_an_ensemble_scores_once_for_its_files_and_its_result(
     monkeypatch.setattr(service, "with_decision", decide)
     found = submissions.ensemble_predict_job(spark, odd_dir).collect()
     assert n_seen.value == len(found) == len(odd["passengers_test"])
+
+
+def test_classifiers_share_one_reading_of_each_input(spark, odd, odd_dir, monkeypatch):
+    classifiers = {"svm": LinearSvm(max_iterations=3), "prior": PriorBaseline()}
+    monkeypatch.setattr(presets, "CLASSIFIERS", classifiers)
+    expected = {"load_labelled": 1, "load_unlabelled": 1, "Trainer": 1, "train": 2, "predict": 2}
+    for name in expected:
+        monkeypatch.setattr(service, name, Mock(wraps=getattr(service, name)))
+    found = submissions.train_any_classifier(spark, odd_dir)
+    assert found.count() == 2 * len(odd["passengers_test"])
+    assert {name: getattr(service, name).call_count for name in expected} == expected
