@@ -15,6 +15,10 @@ def _any_of(tokens: Sequence[str]) -> str:
     return f"(?=[{starts}])(?:{'|'.join(map(re.escape, tokens))})"
 
 
+def _as_replacement(literal: str) -> str:
+    return re.sub(r"[\\$]", r"\\\g<0>", literal)
+
+
 def contains_any(text: Column, tokens: Sequence[str]) -> Column:
     """Whether any of the tokens occurs anywhere in the text."""
     return reduce(operator.or_, map(text.contains, tokens))
@@ -22,7 +26,8 @@ def contains_any(text: Column, tokens: Sequence[str]) -> Column:
 
 def default_if_empty(text: Column, default: str) -> Column:
     """The default in place of empty text."""
-    return F.when(text == "", default).otherwise(text)
+    # A condition would name the text twice, and Spark would then work it out twice.
+    return F.regexp_replace(text, r"\A\z", _as_replacement(default))
 
 
 def first_token(text: Column, tokens: Sequence[str], fallback: str) -> Column:
@@ -37,8 +42,7 @@ def rewrite_by_first_rule(text: Column, rules: Mapping[str, Sequence[str]]) -> C
     """
     rewritten = text
     for replacement, tokens in reversed(list(rules.items())):
-        literal = re.sub(r"[\\$]", r"\\\g<0>", replacement)
-        replaced = F.regexp_replace(text, _any_of(tokens), literal)
+        replaced = F.regexp_replace(text, _any_of(tokens), _as_replacement(replacement))
         rewritten = F.when(contains_any(text, tokens), replaced).otherwise(rewritten)
     return rewritten
 

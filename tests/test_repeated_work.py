@@ -5,12 +5,14 @@ from unittest.mock import Mock
 from pyspark.sql import functions as F
 
 from tabvote import presets
+from tabvote.functions.text import default_if_empty
 from tabvote.jobs import service
 from tabvote.jobs.inputs import with_decision
 from tabvote.models.classifiers import LinearSvm, PriorBaseline
-from tabvote.passengers import KEY, LABEL, SUBMISSION
+from tabvote.passengers import KEY, LABEL, SUBMISSION, normalized_title
 from tabvote.plans import submissions
 from tabvote.sources.csv import read_csv, write_sorted_csv
+from tests.support.compare import physical_plan
 
 
 def _counting(spark):
@@ -56,3 +58,10 @@ def test_classifiers_share_one_reading_of_each_input(spark, odd, odd_dir, monkey
     found = submissions.train_any_classifier(spark, odd_dir)
     assert found.count() == 2 * len(odd["passengers_test"])
     assert {name: getattr(service, name).call_count for name in expected} == expected
+
+
+def test_a_name_is_searched_for_its_title_once(spark):
+    names = spark.createDataFrame([("",), ("\n",), (None,), ("Mlle. A",)], "full_name string")
+    assert physical_plan(names.select(normalized_title().alias("t"))).count("regexp_extract") == 1
+    filled = names.select(default_if_empty(F.col("full_name"), "$1\\")).collect()
+    assert filled == [("$1\\",), ("\n",), (None,), ("Mlle. A",)]
