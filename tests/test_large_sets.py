@@ -1,5 +1,7 @@
 """Large training sets are merged first, and must give the models that their single rows give."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -233,3 +235,12 @@ def test_boosted_trees_and_forests_are_scored_through_one_join(rows):
     apart = [one.fit_family({name: one}, [data])[0][0] for name, one in members.items()]
     [merged] = shared_trees.sharing_bins(apart)
     assert np.array_equal(_scores(rows, [merged], members), _scores(rows, apart, members))
+
+
+def test_first_weights_are_drawn_once_per_shape_and_seed(rows, monkeypatch):
+    networks = [Perceptron((3,), 1, "gd", step, seed) for seed in (1, 2) for step in (0.1, 0.5)]
+    monkeypatch.setattr(shared_networks, "_model", Mock(wraps=shared_networks._model))
+    first, second = shared_networks.train_together(networks, [_training_set(rows)] * 2)
+    assert shared_networks._model.call_count == 2
+    assert np.array_equal(first, second)
+    assert len(np.unique(first, axis=0)) == 4
