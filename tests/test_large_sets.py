@@ -244,3 +244,10 @@ def test_first_weights_are_drawn_once_per_shape_and_seed(rows, monkeypatch):
     assert shared_networks._model.call_count == 2
     assert np.array_equal(first, second)
     assert len(np.unique(first, axis=0)) == 4
+
+
+def test_a_linear_models_passes_are_not_cut_into_tiny_tasks(spark):
+    rows = spark.range(100_000).withColumns({"a": F.col("id") % 50_000, "y": F.col("id") % 2})
+    distinct = TrainingSet(rows, "id", "y", Assemble(["a"]), 100_000).distinct_rows()
+    assert distinct.rdd.getNumPartitions() == 1
+    assert distinct.agg(F.count("*"), F.sum(training_set.WEIGHT)).first() == (50_000, 100_000)
