@@ -1,5 +1,6 @@
 """Work that grows with the rows, such as parsing or scoring them, is done once per job."""
 
+import threading
 from unittest.mock import Mock
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tabvote.functions.text import default_if_empty
 from tabvote.jobs import service
 from tabvote.jobs.inputs import with_decision
 from tabvote.models.classifiers import LinearSvm, PriorBaseline
+from tabvote.operators.uploads import UploadedFiles
 from tabvote.passengers import KEY, LABEL, SUBMISSION, normalized_title
 from tabvote.plans import submissions
 from tabvote.sources.csv import read_csv, write_sorted_csv
@@ -65,3 +67,19 @@ def test_a_name_is_searched_for_its_title_once(spark):
     assert physical_plan(names.select(normalized_title().alias("t"))).count("regexp_extract") == 1
     filled = names.select(default_if_empty(F.col("full_name"), "$1\\")).collect()
     assert filled == [("$1\\",), ("\n",), (None,), ("Mlle. A",)]
+
+
+def test_uploads_are_parsed_while_the_ensemble_is_fitted(spark, odd_dir, monkeypatch):
+    both_started = threading.Barrier(2, timeout=60)
+
+    def meet(result):
+        both_started.wait()
+        return result
+
+    records = spark.createDataFrame([(1, None), (2, "missing key")], "line_no int, reason string")
+    monkeypatch.setattr(UploadedFiles, "staged_records", lambda _: meet(records))
+    monkeypatch.setattr(submissions, "_stored_ensemble", lambda *_: meet("model"))
+    monkeypatch.setattr(submissions, "evaluate_model", Mock())
+    submissions.evaluate_job(spark, odd_dir)
+    model_path, good, _ = submissions.evaluate_model.call_args.args
+    assert (model_path, good.collect()) == ("model", [(1, None)])
